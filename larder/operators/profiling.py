@@ -27,18 +27,20 @@ def duplicated_key_count(df: DataFrame, keys: list[str], where=None) -> DataFram
     return dup.agg(F.count(F.lit(1)).cast("bigint").alias("failed"))
 
 
-def column_statistics(df: DataFrame, table_name: str) -> DataFrame:
-    """Row count, NULL count and exact distinct count for every column of a table.
+def column_statistics(df: DataFrame, table_name: str, approximate: bool = False) -> DataFrame:
+    """Row count, NULL count and distinct count for every column of a table.
 
     One aggregation pass: ``count(col)`` gives non-NULL counts and
     ``count(DISTINCT col)`` exact distinct values, compared by value (case
-    and white space matter).
+    and white space matter).  With ``approximate`` the distinct counts come
+    from fixed-size HyperLogLog++ sketches instead, as planner statistics do.
     """
     cols = df.columns
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(cols):
         aggs.append(F.count(F.col(c)).alias(f"__nn{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"__nd{i}"))
+        distinct = F.approx_count_distinct(F.col(c), 0.02) if approximate else F.count_distinct(F.col(c))
+        aggs.append(distinct.alias(f"__nd{i}"))
     wide = df.agg(*aggs)
     entries = ", ".join(f"'{c}', __rows - __nn{i}, __nd{i}" for i, c in enumerate(cols))
     long = wide.selectExpr(
