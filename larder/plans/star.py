@@ -170,7 +170,8 @@ def customer_version_at_sale(spark: SparkSession, source_dir: str) -> DataFrame:
 def surrogate_key_assignment(spark: SparkSession, source_dir: str, start_after: int = 1000) -> DataFrame:
     """Consecutive keys after ``start_after`` for every customer, in customer-id order."""
     c = Extracts(spark, source_dir).customers.select("customer_id").distinct()
-    return keys.assign_surrogate_keys(c, "customer_key", ["customer_id"], start_after=start_after)
+    return (keys.assign_surrogate_keys(c, "customer_key", ["customer_id"], start_after=start_after)
+            .select("customer_id", "customer_key"))
 
 
 # Facts ------------------------------------------------------------------------

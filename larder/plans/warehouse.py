@@ -87,6 +87,7 @@ class Warehouse:
             "run_audit": RUN_AUDIT_SCHEMA,
             "etl_run_log": schemas.ETL_RUN_LOG,
             "table_statistics": STATISTICS_SCHEMA,
+            "staged_sales_clean": schemas.STAGED_SALES,
         }[name]
         if isinstance(schema, str):
             schema = self.spark.createDataFrame([], schema).schema
