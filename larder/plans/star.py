@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.dates import date_from_key, utc_date
 from larder.operators import calendar, checks, dimensions, facts, keys, scd2
-from larder.plans.warehouse import Warehouse, nightly_refresh, refresh_summary
+from larder.plans.warehouse import Warehouse, daily_replay, nightly_refresh, refresh_summary
 from larder.session import shared_dir
 from larder.sources import schemas
 from larder.sources.extracts import Extracts
@@ -192,6 +192,13 @@ def fact_sales_incremental_load(spark: SparkSession, source_dir: str) -> DataFra
     return built_warehouse(spark, source_dir).table("fact_sales")
 
 
+def fact_sales_daily_replay(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The fact after replaying the nightly load day by day with the customer history of each night."""
+    wh = fresh_warehouse(spark, "replay")
+    daily_replay(wh, Extracts(spark, source_dir), as_of)
+    return wh.table("fact_sales")
+
+
 def unresolved_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batch lines the fact load could not resolve to a store, product or customer version."""
     return (built_warehouse(spark, source_dir).table("unresolved_sales_lines")

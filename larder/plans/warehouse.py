@@ -61,6 +61,7 @@ class FactLoadResult:
     high_water_mark: dt.datetime
     added: DataFrame
     unresolved: DataFrame
+    per_night: dict = dataclasses.field(default_factory=dict)
 
 
 class Warehouse:
@@ -205,7 +206,8 @@ class Warehouse:
                    lookback: dt.timedelta = dt.timedelta(0),
                    until: dt.datetime | None = None,
                    now: dt.datetime | None = None,
-                   step: str = "load_fact_sales") -> FactLoadResult:
+                   step: str = "load_fact_sales",
+                   nights: list[dt.date] | None = None) -> FactLoadResult:
         """Load completed lines after the mark into ``fact_sales``.
 
         Lines already in the fact are skipped; lines that no store, current
@@ -222,9 +224,13 @@ class Warehouse:
                                "failed")
             raise
         finished = dt.datetime.now(dt.timezone.utc)
-        result.run_id = self._append_audit(step, started, finished, result.rows_read,
-                                           result.rows_loaded, result.rows_rejected, "success")
-        self._append_run_log(result.run_id, started, finished)
+        if nights:
+            result.run_id = self._append_night_audits(step, started, finished, nights,
+                                                      result.per_night)
+        else:
+            result.run_id = self._append_audit(step, started, finished, result.rows_read,
+                                               result.rows_loaded, result.rows_rejected, "success")
+        self._append_run_log(result.rows_loaded, started, finished)
         return result
 
     def _load_facts(self, orders, lines, lookback, until, now) -> FactLoadResult:
@@ -234,14 +240,15 @@ class Warehouse:
                                       self.table("dim_customer"))
         fact = self.table("fact_sales")
         # Pinned once so facts, unresolved lines, mark and counts see one batch.
-        pinned = (facts.not_yet_loaded(resolved, fact)
-                  .withColumn("__in_batch", F.lit(True))).checkpoint(eager=True)
-        counts = pinned.agg(
+        pinned = facts.not_yet_loaded(resolved, fact).checkpoint(eager=True)
+        nightly = pinned.groupBy(F.col("sale_date").alias("d")).agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(F.col("unresolved_reason").isNull()).alias("ok"),
-            F.unix_micros(F.max("order_ts")).alias("latest")).first()
-        rows_new, rows_ok = int(counts["n"]), int(counts["ok"])
-        latest = counts["latest"]
+            F.unix_micros(F.max("order_ts")).alias("latest")).collect()
+        per_night = {r["d"]: (int(r["n"]), int(r["ok"])) for r in nightly}
+        rows_new = sum(n for n, _ in per_night.values())
+        rows_ok = sum(ok for _, ok in per_night.values())
+        latest = max((r["latest"] for r in nightly), default=None)
         if latest is None:
             # Every batch line may already be loaded (a rerun); the mark still
             # follows the batch.
@@ -250,27 +257,27 @@ class Warehouse:
         new_mark = mark if latest is None else max(
             mark, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest))
 
-        added = assign_surrogate_keys(facts.fact_rows(pinned), "sales_key", ["order_line_id"],
-                                      start_after=max_key(fact, "sales_key", ignore=()))
-        added = added.select(*facts.FACT_COLUMNS)
         unresolved = facts.unresolved_lines(pinned)
-        known_unresolved = self.table("unresolved_sales_lines").select("order_line_id")
-        new_unresolved = unresolved.join(known_unresolved, "order_line_id", "left_anti")
-        dead = self._dead_letters(new_unresolved, now)
         mark_df = self.spark.createDataFrame([(new_mark,)], "high_water_mark timestamp")
 
         changes = []
         if rows_ok:
-            changes.append((FACT_TABLE, "", APPEND, self.catalog.stage(FACT_TABLE, added)))
+            added = assign_surrogate_keys(facts.fact_rows(pinned), "sales_key", ["order_line_id"],
+                                          start_after=max_key(fact, "sales_key", ignore=()))
+            changes.append((FACT_TABLE, "", APPEND,
+                            self.catalog.stage(FACT_TABLE, added.select(*facts.FACT_COLUMNS))))
         if rows_new - rows_ok:
+            known_unresolved = self.table("unresolved_sales_lines").select("order_line_id")
+            new_unresolved = unresolved.join(known_unresolved, "order_line_id", "left_anti")
             changes.append(("unresolved_sales_lines", "", APPEND,
                             self.catalog.stage("unresolved_sales_lines", new_unresolved)))
-            changes.append(("dead_letter", "", APPEND, self.catalog.stage("dead_letter", dead)))
+            changes.append(("dead_letter", "", APPEND,
+                            self.catalog.stage("dead_letter", self._dead_letters(new_unresolved, now))))
         changes.append(self._stage_replace("etl_control", self._control_with(FACT_TABLE, mark_df)))
         self.catalog.commit(changes)
         return FactLoadResult(0, rows_new, rows_ok, rows_new - rows_ok, new_mark,
                               self._staged(changes, FACT_TABLE, schemas.FACT_SALES),
-                              unresolved)
+                              unresolved, per_night)
 
     def _staged(self, changes, table, schema) -> DataFrame:
         for t, _, _, path in changes:
@@ -290,10 +297,27 @@ class Warehouse:
         keyed = assign_surrogate_keys(rows, "dead_letter_id", ["order_line_id"], start_after=start)
         return keyed.select(*schemas.DEAD_LETTER.fieldNames())
 
-    def _append_run_log(self, run_id: int, started: dt.datetime, finished: dt.datetime) -> None:
-        total = self.table("fact_sales").count()
+    def _append_night_audits(self, step: str, started: dt.datetime, finished: dt.datetime,
+                             nights: list[dt.date], per_night: dict) -> int:
+        """One audit row per night of a load that covered several nights."""
+        audit = self.table("run_audit")
+        first_id = max_key(audit, "run_id", ignore=()) + 1
+        rows = []
+        for i, night in enumerate(nights):
+            n, ok = per_night.get(night, (0, 0))
+            rows.append((first_id + i, step, started, finished, n, ok, n - ok, "success"))
+        self.catalog.append("run_audit", self.spark.createDataFrame(rows, RUN_AUDIT_SCHEMA))
+        return first_id + len(nights) - 1
+
+    def _append_run_log(self, loaded: int, started: dt.datetime, finished: dt.datetime) -> None:
+        """Run log row with the fact's resulting row count (previous total + rows loaded)."""
         log = self.table("etl_run_log")
-        log_id = max_key(log, "run_id", ignore=()) + 1
+        last = (log.filter(F.col("table_name") == FACT_TABLE).orderBy(F.col("run_id").desc())
+                .select("run_id", "rows_loaded").limit(1).collect())
+        if last:
+            log_id, total = int(last[0]["run_id"]) + 1, int(last[0]["rows_loaded"] or 0) + loaded
+        else:
+            log_id, total = max_key(log, "run_id", ignore=()) + 1, self.table("fact_sales").count()
         row = self.spark.createDataFrame(
             [(log_id, FACT_TABLE, started, finished, total, "success")], schemas.ETL_RUN_LOG)
         self.catalog.append("etl_run_log", row)
@@ -341,6 +365,42 @@ def nightly_refresh(wh: Warehouse, x: Extracts, as_of: dt.date,
     return result
 
 
+def daily_replay(wh: Warehouse, x: Extracts, as_of: dt.date,
+                 first_night: dt.date | None = None, last_night: dt.date | None = None) -> None:
+    """Replay the nightly load for every UTC day of the order span, in order.
+
+    Night D applies the snapshots dated on or before D not applied yet, then
+    loads completed lines with ``mark < order_ts < D + 1 day``; a line left
+    unresolved on its night is not retried.  Nights between two snapshot
+    dates see the same dimensions, so their loads run as one batch (the
+    result equals loading them one by one); each night still gets its own
+    audit row.  The span defaults to the first and last UTC order date.
+    """
+    start, end = calendar.calendar_span(x.orders)
+    wh.load_calendar(start, end)
+    wh.load_stores(x.stores)
+    wh.load_products(x.products, x.orders, x.order_lines, as_of)
+    wh.load_promotions(x.promotions)
+    wh.load_customers_initial(x.customers, x.orders)
+    if first_night is None or last_night is None:
+        row = x.orders.agg(F.unix_micros(F.min("order_ts")), F.unix_micros(F.max("order_ts"))).first()
+        if row[0] is None:
+            return
+        epoch = dt.date(1970, 1, 1)
+        first_night = first_night or epoch + dt.timedelta(days=row[0] // 86_400_000_000)
+        last_night = last_night or epoch + dt.timedelta(days=row[1] // 86_400_000_000)
+    snapshot_dates = sorted(r[0] for r in x.customer_snapshots.select("snapshot_date").distinct()
+                            .filter(F.col("snapshot_date") <= F.lit(last_night)).collect())
+    change_nights = sorted({max(d, first_night) for d in snapshot_dates})
+    starts = sorted({first_night, *change_nights})
+    for i, night in enumerate(starts):
+        stop = starts[i + 1] if i + 1 < len(starts) else last_night + dt.timedelta(days=1)
+        wh.apply_customer_snapshots(x.customer_snapshots, x.orders, through=night)
+        nights = [night + dt.timedelta(days=k) for k in range((stop - night).days)]
+        until = dt.datetime(stop.year, stop.month, stop.day, tzinfo=dt.timezone.utc)
+        wh.load_facts(x.orders, x.order_lines, until=until, nights=nights)
+
+
 def refresh_summary(wh: Warehouse) -> DataFrame:
     """One row of totals describing the warehouse after a load.
 
