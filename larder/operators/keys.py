@@ -44,6 +44,18 @@ def assign_surrogate_keys(df: DataFrame, key_name: str, order_by, start_after: i
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(max(n, 1), *order).sortWithinPartitions(*order)
     pinned = ranged.checkpoint(eager=True)
+    return number_rows(pinned, key_name, start_after)
+
+
+def number_rows(pinned: DataFrame, key_name: str, start_after: int = 0) -> DataFrame:
+    """Add consecutive keys after ``start_after`` in the frame's partition order.
+
+    For keys that must be unique but need no particular order (fact rows,
+    dead letters).  ``pinned`` must be a narrow transformation (filter,
+    projection) of a checkpointed frame or of files, so that a recomputation
+    sees the same rows in the same partitions.  No shuffle: one small count
+    per partition gives each partition's offset.
+    """
     tagged = pinned.withColumn("__rowid", F.monotonically_increasing_id())
     partition = F.shiftright(F.col("__rowid"), _POSITION_BITS)
     position = F.col("__rowid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
@@ -54,11 +66,12 @@ def assign_surrogate_keys(df: DataFrame, key_name: str, order_by, start_after: i
         offsets.append(running)
         running += counts.get(p, 0)
     if not offsets:
-        return pinned.withColumn(key_name, F.lit(None).cast("bigint")).limit(0)
+        return pinned.withColumn(key_name, F.lit(None).cast("bigint")).limit(0).select(
+            key_name, *pinned.columns)
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]),
                           (partition + 1).cast("int"))
     key = (F.lit(start_after).cast("bigint") + offset + position + 1).alias(key_name)
-    return tagged.select(key, *[F.col(c) for c in df.columns])
+    return tagged.select(key, *[F.col(c) for c in pinned.columns])
 
 
 def max_key(df: DataFrame, key_name: str, ignore: tuple[int, ...] = (-1,)) -> int:

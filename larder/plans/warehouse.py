@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from larder.functions.dates import utc_timestamp
 from larder.functions.rows import row_to_json
 from larder.operators import calendar, dimensions, facts, profiling, scd2
-from larder.operators.keys import assign_surrogate_keys, max_key
+from larder.operators.keys import assign_surrogate_keys, max_key, number_rows
 from larder.sources import schemas
 from larder.sources.catalog import APPEND, REPLACE, TableCatalog
 from larder.sources.extracts import Extracts
@@ -112,95 +112,132 @@ class Warehouse:
         return (table, "", REPLACE, self.catalog.stage(table, df))
 
     # Dimensions -----------------------------------------------------------
+    #
+    # Each ``next_*`` method returns the change a step would publish (or None
+    # when there is nothing to do); ``load_*`` publishes it on its own, and
+    # ``load_dimensions`` publishes all of them in one commit.
 
-    def load_calendar(self, start: dt.date, end: dt.date) -> int:
-        """Add calendar days in ``[start, end]`` that are missing; returns days added."""
+    def next_calendar(self, start: dt.date, end: dt.date):
         existing = self.table("dim_date")
+        row = existing.agg(F.min("full_date"), F.max("full_date"), F.count(F.lit(1))).first()
+        if row[2] and row[0] <= start and row[1] >= end and row[2] == (row[1] - row[0]).days + 1:
+            return None
         wanted = calendar.date_dimension(self.spark, start, end)
         missing = wanted.join(existing.select("date_key"), "date_key", "left_anti")
-        added = missing.count()
-        if added:
-            self.catalog.replace("dim_date", existing.unionByName(missing))
-        return added
+        return ("dim_date", REPLACE, existing.unionByName(missing))
 
-    def load_stores(self, stores: DataFrame, overwrite: bool = False) -> None:
-        """Insert stores not yet present; with ``overwrite``, also rewrite changed ones."""
+    def next_stores(self, stores: DataFrame, overwrite: bool = False):
         dim = self.table("dim_store")
-        if not overwrite:
-            if stores.join(dim.select("store_id"), "store_id", "left_anti").limit(1).count() == 0:
-                return
-        self.catalog.replace("dim_store", dimensions.store_dimension(dim, stores, overwrite))
+        if not overwrite and stores.join(dim.select("store_id"), "store_id",
+                                         "left_anti").limit(1).count() == 0:
+            return None
+        return ("dim_store", REPLACE, dimensions.store_dimension(dim, stores, overwrite))
 
-    def load_products(self, products: DataFrame, orders: DataFrame, lines: DataFrame,
-                      as_of: dt.date) -> None:
+    def next_products(self, products: DataFrame, orders: DataFrame, lines: DataFrame,
+                      as_of: dt.date):
         dim = self.table("dim_product")
         current = dim.filter("is_current").select("product_id")
         if products.join(current, "product_id", "left_anti").limit(1).count() == 0:
-            return
+            return None
         firsts = dimensions.first_product_order_dates(orders, lines)
         added = dimensions.product_dimension_additions(dim, products, firsts, as_of)
-        self.catalog.append("dim_product", added.select(*dim.columns))
+        return ("dim_product", APPEND, added.select(*dim.columns))
 
-    def load_promotions(self, promotions: DataFrame) -> None:
-        """Type 1: rewrite the promotion dimension when anything differs."""
+    def next_promotions(self, promotions: DataFrame):
+        """Type 1: the next promotion dimension when anything differs."""
         dim = self.table("dim_promotion")
         nxt = dimensions.promotion_dimension(dim, promotions)
         cols = dim.columns
         if (nxt.select(*cols).exceptAll(dim.select(*cols)).limit(1).count() == 0
                 and dim.select(*cols).exceptAll(nxt.select(*cols)).limit(1).count() == 0):
-            return
-        self.catalog.replace("dim_promotion", nxt)
+            return None
+        return ("dim_promotion", REPLACE, nxt)
 
-    def load_customers_initial(self, customers: DataFrame, orders: DataFrame) -> None:
-        """First version of every customer without a current version."""
+    def next_customers(self, customers: DataFrame, snapshots: DataFrame | None,
+                       orders: DataFrame, through: dt.date | None = None,
+                       only: dt.date | None = None):
+        """First versions of new customers, then snapshots not applied yet.
+
+        Returns the changes (next ``dim_customer`` and, after snapshots, the
+        next control table with the last applied snapshot date).
+        """
         dim = self.table("dim_customer")
-        current = dim.filter("is_current").select("customer_id")
-        if customers.join(current, "customer_id", "left_anti").limit(1).count() == 0:
-            return
         firsts = dimensions.first_customer_order_dates(orders)
-        added = dimensions.customer_initial_additions(dim, customers, firsts)
-        self.catalog.append("dim_customer", added.select(*dim.columns))
+        changed = False
+        if customers is not None:
+            current = dim.filter("is_current").select("customer_id")
+            if customers.join(current, "customer_id", "left_anti").limit(1).count():
+                added = dimensions.customer_initial_additions(dim, customers, firsts)
+                dim = dim.unionByName(added.select(*dim.columns))
+                changed = True
+        control = None
+        if snapshots is not None:
+            applied = self.mark(CUSTOMER_SNAPSHOT_MARK)
+            pending = snapshots.filter(F.col("snapshot_date") > F.lit(applied.date()))
+            if through is not None:
+                pending = pending.filter(F.col("snapshot_date") <= F.lit(through))
+            if only is not None:
+                pending = pending.filter(F.col("snapshot_date") == F.lit(only))
+            last = pending.agg(F.max("snapshot_date")).first()[0]
+            if last is not None:
+                dim = scd2.apply_snapshots(dim, pending, firsts)
+                mark_df = self.spark.createDataFrame([(utc_timestamp(last),)],
+                                                     "high_water_mark timestamp")
+                control = ("etl_control", REPLACE,
+                           self._control_with(CUSTOMER_SNAPSHOT_MARK, mark_df))
+                changed = True
+        if not changed:
+            return []
+        return [("dim_customer", REPLACE, dim)] + ([control] if control else [])
+
+    def publish(self, changes: list) -> None:
+        """Stage every ``(table, mode, frame)`` change and publish them in one commit."""
+        changes = [c for c in changes if c is not None]
+        if changes:
+            self.catalog.commit([(t, "", mode, self.catalog.stage(t, df)) for t, mode, df in changes])
+
+    def load_calendar(self, start: dt.date, end: dt.date) -> None:
+        self.publish([self.next_calendar(start, end)])
+
+    def load_stores(self, stores: DataFrame, overwrite: bool = False) -> None:
+        """Insert stores not yet present; with ``overwrite``, also rewrite changed ones."""
+        self.publish([self.next_stores(stores, overwrite)])
+
+    def load_products(self, products: DataFrame, orders: DataFrame, lines: DataFrame,
+                      as_of: dt.date) -> None:
+        self.publish([self.next_products(products, orders, lines, as_of)])
+
+    def load_promotions(self, promotions: DataFrame) -> None:
+        self.publish([self.next_promotions(promotions)])
+
+    def load_customers_initial(self, customers: DataFrame, orders: DataFrame) -> None:
+        """First version of every customer without a current version."""
+        self.publish(self.next_customers(customers, None, orders))
 
     def apply_customer_snapshots(self, snapshots: DataFrame, orders: DataFrame,
                                  through: dt.date | None = None,
-                                 only: dt.date | None = None) -> int:
+                                 only: dt.date | None = None) -> None:
         """Apply snapshots not applied yet (up to ``through``, or just ``only``).
 
         The last applied snapshot date is kept as a mark, so a rerun applies
-        nothing.  Returns the number of snapshot dates applied.
+        nothing.
         """
-        applied = self.mark(CUSTOMER_SNAPSHOT_MARK)
-        pending = snapshots.filter(F.col("snapshot_date") > F.lit(applied.date()))
-        if through is not None:
-            pending = pending.filter(F.col("snapshot_date") <= F.lit(through))
-        if only is not None:
-            pending = pending.filter(F.col("snapshot_date") == F.lit(only))
-        row = pending.agg(F.count_distinct("snapshot_date"), F.max("snapshot_date")).first()
-        n_dates, last = row[0], row[1]
-        if not n_dates:
-            return 0
-        dim = self.table("dim_customer")
-        firsts = dimensions.first_customer_order_dates(orders)
-        nxt = scd2.apply_snapshots(dim, pending, firsts)
-        mark_df = self.spark.createDataFrame(
-            [(utc_timestamp(last),)], "high_water_mark timestamp")
-        self.catalog.commit([
-            self._stage_replace("dim_customer", nxt),
-            self._stage_replace("etl_control", self._control_with(CUSTOMER_SNAPSHOT_MARK, mark_df)),
-        ])
-        return n_dates
+        self.publish(self.next_customers(None, snapshots, orders, through, only))
 
     # Facts ----------------------------------------------------------------
 
+    def _audit_rows(self, step: str, started: dt.datetime, finished: dt.datetime | None,
+                    read: int | None, loaded: int | None, rejected: int | None,
+                    status: str) -> list[tuple]:
+        run_id = max_key(self.table("run_audit"), "run_id", ignore=()) + 1
+        return [(run_id, step, started, finished, read, loaded, rejected, status)]
+
     def _append_audit(self, step: str, started: dt.datetime, finished: dt.datetime | None,
                       read: int | None, loaded: int | None, rejected: int | None,
                       status: str) -> int:
-        audit = self.table("run_audit")
-        run_id = max_key(audit, "run_id", ignore=()) + 1
-        row = self.spark.createDataFrame(
-            [(run_id, step, started, finished, read, loaded, rejected, status)], RUN_AUDIT_SCHEMA)
-        self.catalog.append("run_audit", row)
-        return run_id
+        rows = self._audit_rows(step, started, finished, read, loaded, rejected, status)
+        self.catalog.append("run_audit", self.spark.createDataFrame(rows, RUN_AUDIT_SCHEMA))
+        return rows[0][0]
 
     def load_facts(self, orders: DataFrame, lines: DataFrame,
                    lookback: dt.timedelta = dt.timedelta(0),
@@ -218,19 +255,23 @@ class Warehouse:
         """
         started = dt.datetime.now(dt.timezone.utc)
         try:
-            result = self._load_facts(orders, lines, lookback, until, now or started)
+            result, changes = self._load_facts(orders, lines, lookback, until, now or started)
+            finished = dt.datetime.now(dt.timezone.utc)
+            if nights:
+                audit_rows = self._night_audit_rows(step, started, finished, nights, result.per_night)
+            else:
+                audit_rows = self._audit_rows(step, started, finished, result.rows_read,
+                                              result.rows_loaded, result.rows_rejected, "success")
+            result.run_id = audit_rows[-1][0]
+            changes.append(("run_audit", "", APPEND, self.catalog.stage(
+                "run_audit", self.spark.createDataFrame(audit_rows, RUN_AUDIT_SCHEMA))))
+            changes.append(("etl_run_log", "", APPEND, self.catalog.stage(
+                "etl_run_log", self._run_log_row(result.rows_loaded, started, finished))))
+            self.catalog.commit(changes)
         except Exception:
             self._append_audit(step, started, dt.datetime.now(dt.timezone.utc), None, None, None,
                                "failed")
             raise
-        finished = dt.datetime.now(dt.timezone.utc)
-        if nights:
-            result.run_id = self._append_night_audits(step, started, finished, nights,
-                                                      result.per_night)
-        else:
-            result.run_id = self._append_audit(step, started, finished, result.rows_read,
-                                               result.rows_loaded, result.rows_rejected, "success")
-        self._append_run_log(result.rows_loaded, started, finished)
         return result
 
     def _load_facts(self, orders, lines, lookback, until, now) -> FactLoadResult:
@@ -262,8 +303,8 @@ class Warehouse:
 
         changes = []
         if rows_ok:
-            added = assign_surrogate_keys(facts.fact_rows(pinned), "sales_key", ["order_line_id"],
-                                          start_after=max_key(fact, "sales_key", ignore=()))
+            added = number_rows(facts.fact_rows(pinned), "sales_key",
+                                start_after=max_key(fact, "sales_key", ignore=()))
             changes.append((FACT_TABLE, "", APPEND,
                             self.catalog.stage(FACT_TABLE, added.select(*facts.FACT_COLUMNS))))
         if rows_new - rows_ok:
@@ -274,10 +315,9 @@ class Warehouse:
             changes.append(("dead_letter", "", APPEND,
                             self.catalog.stage("dead_letter", self._dead_letters(new_unresolved, now))))
         changes.append(self._stage_replace("etl_control", self._control_with(FACT_TABLE, mark_df)))
-        self.catalog.commit(changes)
         return FactLoadResult(0, rows_new, rows_ok, rows_new - rows_ok, new_mark,
                               self._staged(changes, FACT_TABLE, schemas.FACT_SALES),
-                              unresolved, per_night)
+                              unresolved, per_night), changes
 
     def _staged(self, changes, table, schema) -> DataFrame:
         for t, _, _, path in changes:
@@ -297,19 +337,17 @@ class Warehouse:
         keyed = assign_surrogate_keys(rows, "dead_letter_id", ["order_line_id"], start_after=start)
         return keyed.select(*schemas.DEAD_LETTER.fieldNames())
 
-    def _append_night_audits(self, step: str, started: dt.datetime, finished: dt.datetime,
-                             nights: list[dt.date], per_night: dict) -> int:
+    def _night_audit_rows(self, step: str, started: dt.datetime, finished: dt.datetime,
+                          nights: list[dt.date], per_night: dict) -> list[tuple]:
         """One audit row per night of a load that covered several nights."""
-        audit = self.table("run_audit")
-        first_id = max_key(audit, "run_id", ignore=()) + 1
+        first_id = max_key(self.table("run_audit"), "run_id", ignore=()) + 1
         rows = []
         for i, night in enumerate(nights):
             n, ok = per_night.get(night, (0, 0))
             rows.append((first_id + i, step, started, finished, n, ok, n - ok, "success"))
-        self.catalog.append("run_audit", self.spark.createDataFrame(rows, RUN_AUDIT_SCHEMA))
-        return first_id + len(nights) - 1
+        return rows
 
-    def _append_run_log(self, loaded: int, started: dt.datetime, finished: dt.datetime) -> None:
+    def _run_log_row(self, loaded: int, started: dt.datetime, finished: dt.datetime) -> DataFrame:
         """Run log row with the fact's resulting row count (previous total + rows loaded)."""
         log = self.table("etl_run_log")
         last = (log.filter(F.col("table_name") == FACT_TABLE).orderBy(F.col("run_id").desc())
@@ -318,31 +356,40 @@ class Warehouse:
             log_id, total = int(last[0]["run_id"]) + 1, int(last[0]["rows_loaded"] or 0) + loaded
         else:
             log_id, total = max_key(log, "run_id", ignore=()) + 1, self.table("fact_sales").count()
-        row = self.spark.createDataFrame(
+        return self.spark.createDataFrame(
             [(log_id, FACT_TABLE, started, finished, total, "success")], schemas.ETL_RUN_LOG)
-        self.catalog.append("etl_run_log", row)
 
     # Statistics -------------------------------------------------------------
 
-    def compute_statistics(self, tables: tuple[str, ...] = ("fact_sales",)) -> None:
-        """Store row, NULL and (approximate) distinct counts of ``tables``."""
+    def compute_statistics(self, columns: dict[str, tuple[str, ...]] | None = None) -> None:
+        """Store row, NULL and approximate distinct counts of the join-key columns.
+
+        These are the figures a planner needs to size joins; the distinct
+        counts come from fixed-size sketches.
+        """
+        columns = columns or {"fact_sales": ("date_key", "customer_key", "product_key",
+                                             "store_key", "promotion_key", "order_id")}
         stats = None
-        for t in tables:
-            s = profiling.column_statistics(self.table(t), t, approximate=True)
+        for t, cols in columns.items():
+            s = profiling.column_statistics(self.table(t).select(*cols), t, approximate=True)
             stats = s if stats is None else stats.unionByName(s)
         self.catalog.replace("table_statistics", stats)
 
 
 def load_dimensions(wh: Warehouse, x: Extracts, as_of: dt.date,
                     calendar_range: tuple[dt.date, dt.date] | None = None) -> None:
-    """Calendar, store, product, promotion and customer dimensions (with history)."""
+    """Calendar, store, product, promotion and customer dimensions (with history).
+
+    All changes are staged first and published in one commit.
+    """
     start, end = calendar_range or calendar.calendar_span(x.orders)
-    wh.load_calendar(start, end)
-    wh.load_stores(x.stores)
-    wh.load_products(x.products, x.orders, x.order_lines, as_of)
-    wh.load_promotions(x.promotions)
-    wh.load_customers_initial(x.customers, x.orders)
-    wh.apply_customer_snapshots(x.customer_snapshots, x.orders)
+    wh.publish([
+        wh.next_calendar(start, end),
+        wh.next_stores(x.stores),
+        wh.next_products(x.products, x.orders, x.order_lines, as_of),
+        wh.next_promotions(x.promotions),
+        *wh.next_customers(x.customers, x.customer_snapshots, x.orders),
+    ])
 
 
 def nightly_refresh(wh: Warehouse, x: Extracts, as_of: dt.date,
@@ -377,11 +424,13 @@ def daily_replay(wh: Warehouse, x: Extracts, as_of: dt.date,
     audit row.  The span defaults to the first and last UTC order date.
     """
     start, end = calendar.calendar_span(x.orders)
-    wh.load_calendar(start, end)
-    wh.load_stores(x.stores)
-    wh.load_products(x.products, x.orders, x.order_lines, as_of)
-    wh.load_promotions(x.promotions)
-    wh.load_customers_initial(x.customers, x.orders)
+    wh.publish([
+        wh.next_calendar(start, end),
+        wh.next_stores(x.stores),
+        wh.next_products(x.products, x.orders, x.order_lines, as_of),
+        wh.next_promotions(x.promotions),
+        *wh.next_customers(x.customers, None, x.orders),
+    ])
     if first_night is None or last_night is None:
         row = x.orders.agg(F.unix_micros(F.min("order_ts")), F.unix_micros(F.max("order_ts"))).first()
         if row[0] is None:
