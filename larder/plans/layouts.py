@@ -184,3 +184,26 @@ def monthly_region_revenue_refresh(spark: SparkSession, source_dir: str,
     catalog = TableCatalog(spark, root or shared_dir(spark, "dashboards"))
     catalog.replace("mv_monthly_region_revenue", agg)
     return catalog.read("mv_monthly_region_revenue", agg.schema).orderBy("month", "region")
+
+
+def synthetic_oltp_generation(spark: SparkSession, source_dir: str, root: str | None = None,
+                              seed: int = 7) -> DataFrame:
+    """Generate synthetic operational tables sized like the extracts; report rows per table.
+
+    The customer, order and product counts are read from the extracts, so the
+    generated data grows with them.  The five tables are published together.
+    """
+    from larder.sources import generate
+
+    x = Extracts(spark, source_dir)
+    sizes = profiling.row_counts({"customers": x.customers, "purchase_orders": x.orders,
+                                  "products": x.products}).first()
+    tables = generate.generate(spark, max(int(sizes["customers"]), 1),
+                               max(int(sizes["purchase_orders"]), 1),
+                               max(int(sizes["products"]), 1), seed)
+    catalog = TableCatalog(spark, root or shared_dir(spark, "synthetic"))
+    catalog.commit([(t, "", "replace", catalog.stage(t, df)) for t, df in tables.items()])
+    written = {t: catalog.read(t, df.schema) for t, df in tables.items()}
+    return profiling.row_counts(written).selectExpr(
+        "stack(5, 'stores', stores, 'products', products, 'customers', customers, "
+        "'purchase_orders', purchase_orders, 'order_lines', order_lines) as (table_name, row_count)")
