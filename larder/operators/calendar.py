@@ -26,38 +26,49 @@ HOLIDAYS = (
 FISCAL_START_MONTH = 2
 
 
+# Calendar columns that a stored calendar may lack and that are derived from ``full_date``.
+BACKFILLED_COLUMNS = ("month_short", "quarter_name", "year_month", "day_of_year", "week_of_year",
+                      "fiscal_year", "fiscal_quarter", "is_holiday")
+
+
+def calendar_columns(d, fiscal_start_month: int = FISCAL_START_MONTH,
+                     holidays=HOLIDAYS) -> dict:
+    """Every calendar column as an expression of the date column ``d``."""
+    holiday = F.lit(None).cast("string")
+    for month, day, name in reversed(holidays):
+        holiday = F.when((F.month(d) == month) & (F.dayofmonth(d) == day), F.lit(name)).otherwise(holiday)
+    return {
+        "date_key": date_key(d),
+        "full_date": d,
+        "year": F.year(d),
+        "quarter": F.quarter(d),
+        "month": F.month(d),
+        "month_name": F.date_format(d, "MMMM"),
+        "month_short": F.date_format(d, "MMM"),
+        "quarter_name": F.concat(F.lit("Q"), F.quarter(d).cast("string")),
+        "year_month": F.date_format(d, "yyyy-MM"),
+        "day_of_month": F.dayofmonth(d),
+        "day_of_year": F.dayofyear(d),
+        "week_of_year": F.weekofyear(d),
+        "day_of_week": iso_weekday(d),
+        "day_name": F.date_format(d, "EEEE"),
+        "is_weekend": iso_weekday(d) >= 6,
+        "fiscal_year": fiscal_year(d, fiscal_start_month),
+        "fiscal_quarter": fiscal_quarter(d, fiscal_start_month),
+        "is_holiday": holiday.isNotNull(),
+        "holiday_name": holiday,
+    }
+
+
 def date_dimension(spark: SparkSession, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END,
                    fiscal_start_month: int = FISCAL_START_MONTH,
                    holidays=HOLIDAYS) -> DataFrame:
     """One row per day from ``start`` to ``end``, both included."""
     days = (end - start).days + 1
-    d = F.col("full_date")
     base = spark.range(0, max(days, 0)).select(
         F.date_add(F.lit(start), F.col("id").cast("int")).alias("full_date"))
-    holiday = F.lit(None).cast("string")
-    for month, day, name in reversed(holidays):
-        holiday = F.when((F.month(d) == month) & (F.dayofmonth(d) == day), F.lit(name)).otherwise(holiday)
-    return base.select(
-        date_key(d).alias("date_key"),
-        d,
-        F.year(d).alias("year"),
-        F.quarter(d).alias("quarter"),
-        F.month(d).alias("month"),
-        F.date_format(d, "MMMM").alias("month_name"),
-        F.date_format(d, "MMM").alias("month_short"),
-        F.concat(F.lit("Q"), F.quarter(d).cast("string")).alias("quarter_name"),
-        F.date_format(d, "yyyy-MM").alias("year_month"),
-        F.dayofmonth(d).alias("day_of_month"),
-        F.dayofyear(d).alias("day_of_year"),
-        F.weekofyear(d).alias("week_of_year"),
-        iso_weekday(d).alias("day_of_week"),
-        F.date_format(d, "EEEE").alias("day_name"),
-        (iso_weekday(d) >= 6).alias("is_weekend"),
-        fiscal_year(d, fiscal_start_month).alias("fiscal_year"),
-        fiscal_quarter(d, fiscal_start_month).alias("fiscal_quarter"),
-        holiday.isNotNull().alias("is_holiday"),
-        holiday.alias("holiday_name"),
-    )
+    cols = calendar_columns(F.col("full_date"), fiscal_start_month, holidays)
+    return base.select(*[expr.alias(name) for name, expr in cols.items()])
 
 
 def calendar_span(orders: DataFrame, start: dt.date = DEFAULT_START,

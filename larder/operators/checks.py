@@ -22,7 +22,7 @@ PASS = "PASS"
 FAIL = "FAIL"
 
 
-def _named(check_name: str, failed: DataFrame) -> DataFrame:
+def named(check_name: str, failed: DataFrame) -> DataFrame:
     return failed.select(F.lit(check_name).alias("check_name"),
                          F.col("failed").cast("bigint").alias("failed"))
 
@@ -68,12 +68,12 @@ def future_dates(fact: DataFrame, as_of: dt.date) -> DataFrame:
 def quality_report(fact: DataFrame, dim_customer: DataFrame, as_of: dt.date) -> DataFrame:
     """Four publish checks, worst first, then by name."""
     report = stack([
-        _named("fact_sales.no_orphan_customers",
+        named("fact_sales.no_orphan_customers",
                orphan_count(fact, "customer_key", dim_customer)),
-        _named("dim_customer.one_current_per_id",
+        named("dim_customer.one_current_per_id",
                duplicated_key_count(dim_customer, ["customer_id"], F.col("is_current"))),
-        _named("fact_sales.amount_consistency", amount_mismatch(fact)),
-        _named("fact_sales.no_future_dates", future_dates(fact, as_of)),
+        named("fact_sales.amount_consistency", amount_mismatch(fact)),
+        named("fact_sales.no_future_dates", future_dates(fact, as_of)),
     ])
     return with_status(report).orderBy(F.col("failed").desc(), F.col("check_name"))
 
@@ -86,15 +86,15 @@ def publishable(report: DataFrame) -> bool:
 def unique_key_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Duplicated keys of every warehouse table, one row per check."""
     return with_status(stack([
-        _named("dim_date.date_key", duplicated_key_count(tables["dim_date"], ["date_key"])),
-        _named("dim_store.store_id", duplicated_key_count(tables["dim_store"], ["store_id"])),
-        _named("dim_product.current_product_id",
+        named("dim_date.date_key", duplicated_key_count(tables["dim_date"], ["date_key"])),
+        named("dim_store.store_id", duplicated_key_count(tables["dim_store"], ["store_id"])),
+        named("dim_product.current_product_id",
                duplicated_key_count(tables["dim_product"], ["product_id"], F.col("is_current"))),
-        _named("dim_customer.one_current_per_id",
+        named("dim_customer.one_current_per_id",
                duplicated_key_count(tables["dim_customer"], ["customer_id"], F.col("is_current"))),
-        _named("dim_promotion.promotion_id",
+        named("dim_promotion.promotion_id",
                duplicated_key_count(tables["dim_promotion"], ["promotion_id"])),
-        _named("fact_sales.order_line_id",
+        named("fact_sales.order_line_id",
                duplicated_key_count(tables["fact_sales"], ["order_line_id"])),
     ]))
 
@@ -111,5 +111,5 @@ FACT_REFERENCES = (
 def fact_foreign_key_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Fact rows per key column that point at no dimension row."""
     fact = tables["fact_sales"]
-    return stack([_named(f"fact_sales.{col}", orphan_count(fact, col, tables[dim]))
+    return stack([named(f"fact_sales.{col}", orphan_count(fact, col, tables[dim]))
                   for col, dim in FACT_REFERENCES])

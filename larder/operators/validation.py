@@ -3,8 +3,9 @@
 Each staged row is labelled with the first rule it breaks, in a fixed order;
 NULL fails every rule, a zero price or amount passes, and amounts are not
 compared with quantity x price.  Reference lookups use the operational
-extracts (distinct keys), as left joins whose skewed keys - the NULLs of
-anonymous sales and busy house accounts - AQE splits across tasks.
+extracts (distinct keys) as left joins.  NULL keys of anonymous sales are
+salted across many shuffle keys; a busy non-NULL key (a house account) is
+split across tasks by AQE's skew-join handling.
 """
 
 from __future__ import annotations
@@ -31,17 +32,33 @@ STAGED_COLUMNS = ["order_id", "order_line_id", "sale_ts", "customer_id", "produc
                   "quantity", "unit_price", "line_amount", "received_at"]
 
 
-def _known(parent: DataFrame, key: str, flag: str) -> DataFrame:
-    return parent.select(key).filter(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+# NULL lookup keys are spread over this many shuffle keys (they never match).
+NULL_KEY_SPREAD = 64
+
+
+def flag_known(df: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
+    """Left-join a ``flag`` that is true where ``df.key`` exists in ``parent``.
+
+    A NULL key never matches, but a plain join would still send every NULL
+    row to one shuffle partition.  NULL rows are given one of
+    ``NULL_KEY_SPREAD`` salts, which the parent side (salt 0) never carries,
+    so they spread over many tasks and still find no match.
+    """
+    known = (parent.select(key).filter(F.col(key).isNotNull()).distinct()
+             .select(F.lit(0).alias("__salt"), F.col(key).alias("__key"), F.lit(True).alias(flag)))
+    salt = F.when(F.col(key).isNull(),
+                  1 + F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_SPREAD))
+                  ).otherwise(F.lit(0))
+    salted = df.withColumn("__salt", salt).withColumn("__key", F.coalesce(F.col(key), F.lit(0)))
+    return salted.join(known, ["__salt", "__key"], "left").drop("__salt", "__key")
 
 
 def classify(staged: DataFrame, customers: DataFrame, products: DataFrame,
              stores: DataFrame) -> DataFrame:
     """Every staged row (repeats kept) plus ``violation``, NULL for a clean row."""
-    looked_up = (staged
-                 .join(_known(customers, "customer_id", "__c"), "customer_id", "left")
-                 .join(_known(products, "product_id", "__p"), "product_id", "left")
-                 .join(_known(stores, "store_id", "__s"), "store_id", "left"))
+    looked_up = flag_known(staged, customers, "customer_id", "__c")
+    looked_up = flag_known(looked_up, products, "product_id", "__p")
+    looked_up = flag_known(looked_up, stores, "store_id", "__s")
     checks: list[tuple[str, Column]] = [
         ("quantity_not_positive", F.col("quantity").isNull() | (F.col("quantity") <= 0)),
         ("unit_price_invalid", F.col("unit_price").isNull() | (F.col("unit_price") < 0)),
@@ -71,14 +88,21 @@ def dead_letter_rows(classified: DataFrame, rejected_at: dt.datetime,
         *STAGED_COLUMNS)
 
 
+# Tie-break after ``received_at`` when two rows of one line id arrive at the same instant.
+LATEST_ORDER = ["received_at", "order_id", "sale_ts", "customer_id", "product_id", "store_id",
+                "quantity", "unit_price", "line_amount"]
+
+
 def latest_line_rows(classified: DataFrame) -> DataFrame:
     """Per ``order_line_id`` the row with the latest ``received_at``.
 
-    Rows tied on it are exact copies, so the pick among them is immaterial.
+    Rows tied on it should be exact copies; if they are not, the row that is
+    largest column by column (NULL lowest) wins, so the pick is deterministic.
     ``max_by`` combines map-side, so a line id repeated many times is one row
     per task before the shuffle.
     """
     cols = [c for c in classified.columns if c != "order_line_id"]
+    order = F.struct(*[F.col(c) for c in LATEST_ORDER])
     latest = classified.groupBy("order_line_id").agg(
-        F.max_by(F.struct(*cols), F.col("received_at")).alias("__r"))
+        F.max_by(F.struct(*cols), order).alias("__r"))
     return latest.select("order_line_id", *[F.col("__r")[c].alias(c) for c in cols])

@@ -1,4 +1,5 @@
--- The latest row of each line id counts when it breaks no validation rule.
+-- The latest row of each line id counts when it breaks no validation rule;
+-- rows tied on received_at are ordered by their columns, NULL lowest.
 WITH classified AS (
     SELECT s.*,
            (s.quantity > 0 AND s.unit_price >= 0 AND s.line_amount >= 0
@@ -6,13 +7,18 @@ WITH classified AS (
             AND EXISTS (SELECT 1 FROM products p WHERE p.product_id = s.product_id)
             AND EXISTS (SELECT 1 FROM stores t WHERE t.store_id = s.store_id)) AS ok
     FROM staged_sales s
-), latest AS (
-    SELECT order_line_id, arg_max(classified, received_at) AS r FROM classified GROUP BY order_line_id
+), ranked AS (
+    SELECT *, ROW_NUMBER() OVER (
+        PARTITION BY order_line_id
+        ORDER BY received_at DESC, order_id DESC NULLS LAST, sale_ts DESC NULLS LAST,
+                 customer_id DESC NULLS LAST, product_id DESC NULLS LAST, store_id DESC NULLS LAST,
+                 quantity DESC NULLS LAST, unit_price DESC NULLS LAST, line_amount DESC NULLS LAST) AS rn
+    FROM classified
 )
-SELECT r.store_id AS store_id,
-       timezone('UTC', date_trunc('hour', timezone('UTC', r.sale_ts))) AS window_start,
-       CAST(SUM(r.line_amount) AS DECIMAL(22,2)) AS revenue,
+SELECT store_id,
+       timezone('UTC', date_trunc('hour', timezone('UTC', sale_ts))) AS window_start,
+       CAST(SUM(line_amount) AS DECIMAL(22,2)) AS revenue,
        CAST(COUNT(*) AS BIGINT) AS lines
-FROM latest
-WHERE r.ok
+FROM ranked
+WHERE rn = 1 AND ok
 GROUP BY 1, 2

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.dates import utc_timestamp
 from larder.functions.rows import row_to_json
-from larder.operators import calendar, dimensions, facts, profiling, scd2
+from larder.operators import calendar, checks, dimensions, evolve, facts, profiling, scd2
 from larder.operators.keys import assign_surrogate_keys, max_key, number_rows
 from larder.sources import schemas
 from larder.sources.catalog import APPEND, REPLACE, TableCatalog
@@ -118,13 +118,23 @@ class Warehouse:
     # ``load_dimensions`` publishes all of them in one commit.
 
     def next_calendar(self, start: dt.date, end: dt.date):
+        """Missing days of ``[start, end]``; a calendar stored with fewer columns is evolved.
+
+        Columns a stored calendar lacks (or holds NULL in) are added and
+        backfilled from ``full_date``, then required to be non-NULL.
+        """
         existing = self.table("dim_date")
         row = existing.agg(F.min("full_date"), F.max("full_date"), F.count(F.lit(1))).first()
-        if row[2] and row[0] <= start and row[1] >= end and row[2] == (row[1] - row[0]).days + 1:
+        complete = row[2] and row[2] == (row[1] - row[0]).days + 1
+        if complete and row[0] <= start and row[1] >= end:
             return None
         wanted = calendar.date_dimension(self.spark, start, end)
+        derived = calendar.calendar_columns(F.col("full_date"))
+        evolved = evolve.evolve_and_backfill(existing, {
+            c: derived[c] for c in calendar.BACKFILLED_COLUMNS})
+        evolve.require_not_null(evolved, list(calendar.BACKFILLED_COLUMNS))
         missing = wanted.join(existing.select("date_key"), "date_key", "left_anti")
-        return ("dim_date", REPLACE, existing.unionByName(missing))
+        return ("dim_date", REPLACE, evolved.select(*wanted.columns).unionByName(missing))
 
     def next_stores(self, stores: DataFrame, overwrite: bool = False):
         dim = self.table("dim_store")
@@ -274,7 +284,24 @@ class Warehouse:
             raise
         return result
 
+    def require_unique_dimension_keys(self) -> None:
+        """Fail before a fact load when a lookup key would fan out the fact join."""
+        report = checks.stack([
+            checks.named("dim_store.store_id",
+                         profiling.duplicated_key_count(self.table("dim_store"), ["store_id"])),
+            checks.named("dim_product.current_product_id",
+                         profiling.duplicated_key_count(self.table("dim_product"), ["product_id"],
+                                                        F.col("is_current"))),
+            checks.named("dim_customer.one_current_per_id",
+                         profiling.duplicated_key_count(self.table("dim_customer"), ["customer_id"],
+                                                        F.col("is_current"))),
+        ])
+        failed = {r.check_name: r.failed for r in report.collect() if r.failed}
+        if failed:
+            raise evolve.RuleViolation(f"duplicated dimension keys: {failed}")
+
     def _load_facts(self, orders, lines, lookback, until, now) -> FactLoadResult:
+        self.require_unique_dimension_keys()
         mark = self.mark(FACT_TABLE)
         batch = facts.extract_batch(orders, lines, mark, lookback, until)
         resolved = facts.resolve_keys(batch, self.table("dim_store"), self.table("dim_product"),

@@ -31,7 +31,10 @@ from larder.sources.extracts import Extracts
 
 LINE_ROWS_TABLE = "staged_line_rows"
 LINE_ROWS_SCHEMA = ("order_line_id bigint, received_at timestamp, store_id bigint, "
-                    "window_start timestamp, line_amount decimal(12,2), counted boolean")
+                    "window_start timestamp, line_amount decimal(12,2), counted boolean, "
+                    "arrival struct<received_at: timestamp, order_id: bigint, sale_ts: timestamp, "
+                    "customer_id: bigint, product_id: bigint, store_id: bigint, quantity: int, "
+                    "unit_price: decimal(10,2), line_amount: decimal(12,2)>")
 
 
 def staged_stream(spark: SparkSession, landing_dir: str, glob: str = "staged_sales*.parquet",
@@ -69,7 +72,8 @@ def track_latest_lines(stream: DataFrame, wh: Warehouse, customers: DataFrame,
         latest = validation.latest_line_rows(classified).select(
             "order_line_id", "received_at", "store_id",
             utc_hour_start("sale_ts").alias("window_start"), "line_amount",
-            F.col("violation").isNull().alias("counted"))
+            F.col("violation").isNull().alias("counted"),
+            F.struct(*[F.col(c) for c in validation.LATEST_ORDER]).alias("arrival"))
         wh.catalog.replace(LINE_ROWS_TABLE, latest, part=f"epoch-{epoch_id}")
 
     _run(stream, handle, checkpoint_dir)
@@ -79,7 +83,7 @@ def hourly_store_revenue(line_rows: DataFrame) -> DataFrame:
     """Revenue and line count per (store, UTC hour) over the latest valid row of each line."""
     latest = line_rows.groupBy("order_line_id").agg(
         F.max_by(F.struct("store_id", "window_start", "line_amount", "counted"),
-                 F.col("received_at")).alias("r"))
+                 F.col("arrival")).alias("r"))
     counted = latest.filter(F.col("r.counted")).select("r.store_id", "r.window_start",
                                                        "r.line_amount")
     return counted.groupBy("store_id", "window_start").agg(

@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.operators import calendar, checks, sales, validation
 from larder.operators.keys import assign_surrogate_keys
@@ -121,7 +122,7 @@ def test_dead_letter_json_round_trip(spark):
     classified = staged.withColumn("violation", F.lit("quantity_not_positive"))
     dead = validation.dead_letter_rows(classified, ts(2025, 4, 1)).first()
     parsed = spark.createDataFrame([(dead.raw_row,)], "j string").select(
-        F.from_json("j", schemas.STAGED_SALES.add("violation", "string"),
+        F.from_json("j", T.StructType(schemas.STAGED_SALES.fields + [T.StructField("violation", T.StringType())]),
                     {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}).alias("r")).first().r
     original = staged.first()
     assert tuple(parsed)[:10] == tuple(original)

@@ -11,6 +11,7 @@ from conftest import duck
 from compare import assert_same
 from larder.plans import layouts, monitoring, star, validation
 from larder.plans import sql as reference_sql
+from larder.streaming import staged_sales as streams
 
 JOBS = {
     "staged_sales_classification": validation.staged_sales_classification,
@@ -26,6 +27,8 @@ JOBS = {
     "incremental_extract_lookback": star.incremental_extract_lookback,
     "scd2_change_set": star.scd2_change_set,
     "fact_sales_totals": star.fact_sales_totals,
+    "staged_sales_stream_validation": streams.staged_sales_stream_validation,
+    "staged_sales_stream_store_hourly_revenue": streams.staged_sales_stream_store_hourly_revenue,
 }
 
 
