@@ -4,12 +4,14 @@ The batch is the lines of completed orders after the high-water mark.  The
 mark is a literal in the filter, so the bound reaches the Parquet scan of
 orders (a join to a control table would not be pushed down).
 
-Key resolution avoids skew on hot customers: the customer version is looked
-up once per distinct (customer, sale date) pair - a customer holding a third
-of all lines is then one row per day - and the result joins back on the pair,
-which spreads that customer over as many shuffle keys as it has sale days.
+Keys are resolved at order grain and avoid skew on hot customers: the
+customer version is looked up once per distinct (customer, sale date) pair -
+a customer holding a third of all lines is then one row per day - and joins
+back to orders on the pair, which spreads that customer over as many shuffle
+keys as it has sale days.  Lines then join their order on ``order_id``.
 Store and current-product lookups join small dimensions that Catalyst and AQE
-broadcast from their measured size.
+broadcast from their measured size.  Insert-if-absent checks the batch
+against the fact's line ids from the batch's first possible sale day on.
 """
 
 from __future__ import annotations
@@ -47,33 +49,59 @@ def extract_batch(orders: DataFrame, lines: DataFrame, mark: dt.datetime,
             .select(*BATCH_COLUMNS))
 
 
-def resolve_keys(batch: DataFrame, dim_store: DataFrame, dim_product: DataFrame,
-                 dim_customer: DataFrame) -> DataFrame:
-    """Batch lines with their dimension keys (NULL where unresolved) and a reason.
+def resolve_batch(orders: DataFrame, lines: DataFrame, mark: dt.datetime,
+                  dim_store: DataFrame, dim_product: DataFrame, dim_customer: DataFrame,
+                  lookback: dt.timedelta = dt.timedelta(0),
+                  until: dt.datetime | None = None) -> DataFrame:
+    """The batch after ``mark`` with its dimension keys, resolved at order grain.
 
-    The customer version is the one with ``valid_from <= UTC date < valid_to``;
-    the product is its current version, whose price becomes the fact price.
+    Customer version and store are looked up once per order (the customer
+    version once per distinct (customer, sale date) pair, so a hot customer
+    spreads over its days); lines then join their order on ``order_id`` and
+    the small current-product dimension.  Lines are read once.
     """
-    dated = batch.withColumn("sale_date", utc_date("order_ts"))
-    pairs = dated.select("customer_id", "sale_date").distinct()
+    cond = (F.col("status") == F.lit(COMPLETED)) & (F.col("order_ts") > ts_literal(mark - lookback))
+    if until is not None:
+        cond = cond & (F.col("order_ts") < ts_literal(until))
+    picked = (orders.filter(cond)
+              .select("order_id", "order_ts", "customer_id", "store_id",
+                      utc_date("order_ts").alias("sale_date")))
     versions = dim_customer.select(F.col("customer_id").alias("v_customer_id"), "customer_key",
                                    "valid_from", "valid_to")
+    pairs = picked.select("customer_id", "sale_date").distinct()
     pair_keys = (pairs.join(versions,
                             (F.col("customer_id") == F.col("v_customer_id"))
                             & (F.col("sale_date") >= F.col("valid_from"))
                             & (F.col("sale_date") < F.col("valid_to")))
                  .select("customer_id", "sale_date", "customer_key"))
-    stores = dim_store.select("store_id", "store_key")
+    keyed_orders = (picked.join(pair_keys, ["customer_id", "sale_date"], "left")
+                    .join(dim_store.select("store_id", "store_key"), "store_id", "left"))
     products = dim_product.filter("is_current").select("product_id", "product_key", "unit_price")
-    joined = (dated.join(stores, "store_id", "left")
-              .join(products, "product_id", "left")
-              .join(pair_keys, ["customer_id", "sale_date"], "left"))
+    joined = (lines.select("order_line_id", "order_id", "product_id", "quantity", "line_amount")
+              .join(keyed_orders, "order_id")
+              .join(products, "product_id", "left"))
     reason = (F.when(F.col("store_key").isNull(), F.lit(UNKNOWN_STORE))
               .when(F.col("product_key").isNull(), F.lit(NO_CURRENT_PRODUCT))
               .when(F.col("customer_key").isNull(), F.lit(NO_CUSTOMER_VERSION)))
     return joined.withColumn("unresolved_reason", reason)
 
 
+def loaded_keys(fact: DataFrame, mark: dt.datetime, lookback: dt.timedelta = dt.timedelta(0),
+                stable_order_dates: bool = True) -> DataFrame:
+    """Line ids of the fact that a batch after ``mark - lookback`` could repeat.
+
+    A loaded line carries its order's sale date, so when an order's timestamp
+    never changes only facts dated on or after the batch's first possible day
+    need checking; the bound is a literal, so old fact files are skipped by
+    their min/max statistics.  ``stable_order_dates=False`` checks every fact.
+    """
+    if not stable_order_dates:
+        return fact.select("order_line_id")
+    first_day = (mark - lookback).astimezone(dt.timezone.utc).date()
+    return fact.filter(F.col("date_key") >= F.lit(int(first_day.strftime("%Y%m%d")))).select(
+        "order_line_id")
+
+
 def fact_rows(resolved: DataFrame, promotion_key: int = -1) -> DataFrame:
     """Fact rows (without ``sales_key``) of the resolved lines."""
     return resolved.filter(F.col("unresolved_reason").isNull()).select(
@@ -87,11 +115,6 @@ def unresolved_lines(resolved: DataFrame) -> DataFrame:
         *BATCH_COLUMNS, "unresolved_reason")
 
 
-def not_yet_loaded(rows: DataFrame, fact: DataFrame, key: str = "order_line_id") -> DataFrame:
-    """Rows whose ``key`` the fact does not hold yet (insert-if-absent)."""
-    return rows.join(fact.select(key), key, "left_anti")
-
-
 def next_mark(batch: DataFrame, mark: dt.datetime) -> DataFrame:
     """One row: the later of the old mark and the batch's latest ``order_ts``."""
     return batch.agg(F.greatest(F.max("order_ts"), ts_literal(mark)).alias("high_water_mark"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import validation
-from larder.operators.keys import assign_surrogate_keys, max_key
+from larder.operators.keys import assign_surrogate_keys
 from larder.plans.warehouse import Warehouse
 from larder.session import shared_dir
 from larder.sources import schemas
@@ -48,7 +48,7 @@ def keyed_dead_letters(wh: Warehouse, classified: DataFrame, rejected_at: dt.dat
                        source_table: str = "staged_sales") -> DataFrame:
     """Dead-letter rows with ids after the largest id already stored."""
     rows = validation.dead_letter_rows(classified, rejected_at, source_table)
-    start = max_key(wh.table("dead_letter"), "dead_letter_id", ignore=())
+    start = wh.max_of("dead_letter", "dead_letter_id")
     order = [F.col(c) for c in validation.STAGED_COLUMNS]
     keyed = assign_surrogate_keys(rows, "dead_letter_id", order, start_after=start)
     return keyed.select(*schemas.DEAD_LETTER.fieldNames())

@@ -32,6 +32,11 @@ from larder.sources.catalog import APPEND, REPLACE, TableCatalog
 from larder.sources.extracts import Extracts
 
 FACT_TABLE = "fact_sales"
+
+
+def _micros(ts: dt.datetime) -> int:
+    delta = ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
 CUSTOMER_SNAPSHOT_MARK = "dim_customer"
 INITIAL_MARK = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -71,6 +76,29 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.catalog = TableCatalog(spark, root)
+        # Control values this writer has read or written, each valid for the
+        # table version (its folder list) it was taken from.
+        self._known: dict[tuple, tuple] = {}
+
+    def _version(self, table: str) -> tuple:
+        return tuple(self.catalog.paths(table))
+
+    def _remember(self, key: tuple, table: str, value) -> None:
+        self._known[key] = (self._version(table), value)
+
+    def _recall(self, key: tuple, table: str, compute):
+        version = self._version(table)
+        hit = self._known.get(key)
+        if hit is not None and hit[0] == version:
+            return hit[1]
+        value = compute()
+        self._known[key] = (version, value)
+        return value
+
+    def max_of(self, table: str, column: str) -> int:
+        """Largest key of ``table`` (placeholders below 0 ignored); 0 when empty."""
+        return self._recall(("max", table, column), table,
+                            lambda: max_key(self.table(table), column, ignore=(-1,)))
 
     # Tables ---------------------------------------------------------------
 
@@ -96,11 +124,15 @@ class Warehouse:
 
     def mark(self, table: str = FACT_TABLE, default: dt.datetime = INITIAL_MARK) -> dt.datetime:
         """Stored high-water mark of ``table`` (one control row, read as epoch micros)."""
-        row = (self.table("etl_control").filter(F.col("table_name") == table)
-               .agg(F.unix_micros(F.max("high_water_mark"))).first())
-        if row is None or row[0] is None:
+        def read():
+            row = (self.table("etl_control").filter(F.col("table_name") == table)
+                   .agg(F.unix_micros(F.max("high_water_mark"))).first())
+            return None if row is None else row[0]
+
+        micros = self._recall(("mark", table), "etl_control", read)
+        if micros is None:
             return default
-        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=row[0])
+        return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
 
     def _control_with(self, table: str, mark_df: DataFrame) -> DataFrame:
         """Next control table with ``table``'s mark taken from the one-row ``mark_df``."""
@@ -129,6 +161,8 @@ class Warehouse:
         if complete and row[0] <= start and row[1] >= end:
             return None
         wanted = calendar.date_dimension(self.spark, start, end)
+        if not row[2]:
+            return ("dim_date", REPLACE, wanted)
         derived = calendar.calendar_columns(F.col("full_date"))
         evolved = evolve.evolve_and_backfill(existing, {
             c: derived[c] for c in calendar.BACKFILLED_COLUMNS})
@@ -239,7 +273,7 @@ class Warehouse:
     def _audit_rows(self, step: str, started: dt.datetime, finished: dt.datetime | None,
                     read: int | None, loaded: int | None, rejected: int | None,
                     status: str) -> list[tuple]:
-        run_id = max_key(self.table("run_audit"), "run_id", ignore=()) + 1
+        run_id = self.max_of("run_audit", "run_id") + 1
         return [(run_id, step, started, finished, read, loaded, rejected, status)]
 
     def _append_audit(self, step: str, started: dt.datetime, finished: dt.datetime | None,
@@ -247,6 +281,7 @@ class Warehouse:
                       status: str) -> int:
         rows = self._audit_rows(step, started, finished, read, loaded, rejected, status)
         self.catalog.append("run_audit", self.spark.createDataFrame(rows, RUN_AUDIT_SCHEMA))
+        self._remember(("max", "run_audit", "run_id"), "run_audit", rows[0][0])
         return rows[0][0]
 
     def load_facts(self, orders: DataFrame, lines: DataFrame,
@@ -277,15 +312,29 @@ class Warehouse:
                 "run_audit", self.spark.createDataFrame(audit_rows, RUN_AUDIT_SCHEMA))))
             changes.append(("etl_run_log", "", APPEND, self.catalog.stage(
                 "etl_run_log", self._run_log_row(result.rows_loaded, started, finished))))
+            sales_start = self.max_of(FACT_TABLE, "sales_key")
+            dead_start = self.max_of("dead_letter", "dead_letter_id")
             self.catalog.commit(changes)
         except Exception:
             self._append_audit(step, started, dt.datetime.now(dt.timezone.utc), None, None, None,
                                "failed")
             raise
+        self._remember(("max", FACT_TABLE, "sales_key"), FACT_TABLE, sales_start + result.rows_loaded)
+        self._remember(("max", "run_audit", "run_id"), "run_audit", result.run_id)
+        self._remember(("mark", FACT_TABLE), "etl_control", _micros(result.high_water_mark))
+        if not any(t == "dead_letter" for t, *_ in changes):
+            self._remember(("max", "dead_letter", "dead_letter_id"), "dead_letter", dead_start)
+        self._remember(("run_log",), "etl_run_log", self._pending_log)
         return result
 
     def require_unique_dimension_keys(self) -> None:
-        """Fail before a fact load when a lookup key would fan out the fact join."""
+        """Fail before a fact load when a lookup key would fan out the fact join.
+
+        A dimension version that already passed is not checked again.
+        """
+        version = tuple(self._version(t) for t in ("dim_store", "dim_product", "dim_customer"))
+        if self._known.get(("unique_dims",)) == (version, True):
+            return
         report = checks.stack([
             checks.named("dim_store.store_id",
                          profiling.duplicated_key_count(self.table("dim_store"), ["store_id"])),
@@ -299,16 +348,17 @@ class Warehouse:
         failed = {r.check_name: r.failed for r in report.collect() if r.failed}
         if failed:
             raise evolve.RuleViolation(f"duplicated dimension keys: {failed}")
+        self._known[("unique_dims",)] = (version, True)
 
     def _load_facts(self, orders, lines, lookback, until, now) -> FactLoadResult:
         self.require_unique_dimension_keys()
         mark = self.mark(FACT_TABLE)
-        batch = facts.extract_batch(orders, lines, mark, lookback, until)
-        resolved = facts.resolve_keys(batch, self.table("dim_store"), self.table("dim_product"),
-                                      self.table("dim_customer"))
-        fact = self.table("fact_sales")
+        resolved = facts.resolve_batch(orders, lines, mark, self.table("dim_store"),
+                                       self.table("dim_product"), self.table("dim_customer"),
+                                       lookback, until)
+        loaded = facts.loaded_keys(self.table("fact_sales"), mark, lookback)
         # Pinned once so facts, unresolved lines, mark and counts see one batch.
-        pinned = facts.not_yet_loaded(resolved, fact).checkpoint(eager=True)
+        pinned = resolved.join(loaded, "order_line_id", "left_anti").checkpoint(eager=True)
         nightly = pinned.groupBy(F.col("sale_date").alias("d")).agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(F.col("unresolved_reason").isNull()).alias("ok"),
@@ -320,8 +370,8 @@ class Warehouse:
         if latest is None:
             # Every batch line may already be loaded (a rerun); the mark still
             # follows the batch.
-            row = batch.agg(F.unix_micros(F.max("order_ts"))).first()
-            latest = row[0]
+            batch = facts.extract_batch(orders, lines, mark, lookback, until)
+            latest = batch.agg(F.unix_micros(F.max("order_ts"))).first()[0]
         new_mark = mark if latest is None else max(
             mark, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest))
 
@@ -331,7 +381,7 @@ class Warehouse:
         changes = []
         if rows_ok:
             added = number_rows(facts.fact_rows(pinned), "sales_key",
-                                start_after=max_key(fact, "sales_key", ignore=()))
+                                start_after=self.max_of(FACT_TABLE, "sales_key"))
             changes.append((FACT_TABLE, "", APPEND,
                             self.catalog.stage(FACT_TABLE, added.select(*facts.FACT_COLUMNS))))
         if rows_new - rows_ok:
@@ -354,7 +404,7 @@ class Warehouse:
 
     def _dead_letters(self, unresolved: DataFrame, now: dt.datetime) -> DataFrame:
         existing = self.table("dead_letter")
-        start = max_key(existing, "dead_letter_id", ignore=())
+        start = self.max_of("dead_letter", "dead_letter_id")
         rows = unresolved.select(
             F.lit(utc_timestamp(now)).cast("timestamp").alias("rejected_at"),
             F.lit("order_lines").alias("source_table"),
@@ -367,7 +417,7 @@ class Warehouse:
     def _night_audit_rows(self, step: str, started: dt.datetime, finished: dt.datetime,
                           nights: list[dt.date], per_night: dict) -> list[tuple]:
         """One audit row per night of a load that covered several nights."""
-        first_id = max_key(self.table("run_audit"), "run_id", ignore=()) + 1
+        first_id = self.max_of("run_audit", "run_id") + 1
         rows = []
         for i, night in enumerate(nights):
             n, ok = per_night.get(night, (0, 0))
@@ -376,13 +426,21 @@ class Warehouse:
 
     def _run_log_row(self, loaded: int, started: dt.datetime, finished: dt.datetime) -> DataFrame:
         """Run log row with the fact's resulting row count (previous total + rows loaded)."""
-        log = self.table("etl_run_log")
-        last = (log.filter(F.col("table_name") == FACT_TABLE).orderBy(F.col("run_id").desc())
-                .select("run_id", "rows_loaded").limit(1).collect())
-        if last:
-            log_id, total = int(last[0]["run_id"]) + 1, int(last[0]["rows_loaded"] or 0) + loaded
+        def last_entry():
+            log = self.table("etl_run_log")
+            last = (log.filter(F.col("table_name") == FACT_TABLE).orderBy(F.col("run_id").desc())
+                    .select("run_id", "rows_loaded").limit(1).collect())
+            if last:
+                return int(last[0]["run_id"]), int(last[0]["rows_loaded"] or 0)
+            return max_key(log, "run_id", ignore=()), None
+
+        prev_id, prev_total = self._recall(("run_log",), "etl_run_log", last_entry)
+        if prev_total is None:
+            total = self.table("fact_sales").count()
         else:
-            log_id, total = max_key(log, "run_id", ignore=()) + 1, self.table("fact_sales").count()
+            total = prev_total + loaded
+        log_id = prev_id + 1
+        self._pending_log = (log_id, total)
         return self.spark.createDataFrame(
             [(log_id, FACT_TABLE, started, finished, total, "success")], schemas.ETL_RUN_LOG)
 
