@@ -55,10 +55,17 @@ def store_dimension(dim: DataFrame, stores: DataFrame, overwrite: bool = False)
                     .select("store_key", "store_id",
                             F.coalesce("store_name", "__n").alias("store_name"),
                             F.coalesce("region", "__r").alias("region")))
+    keyed = store_additions(dim, stores)
+    return existing.unionByName(keyed.select(*existing.columns))
+
+
+def store_additions(dim: DataFrame, stores: DataFrame) -> DataFrame:
+    """Stores not in ``dim`` yet, with new keys."""
+    source = one_per_key(stores.select("store_id", "store_name", "region"), "store_id")
     new = source.join(dim.select("store_id"), "store_id", "left_anti")
     keyed = assign_surrogate_keys(new, "store_key", hashed_order("store_id"),
                                   start_after=max_key(dim, "store_key"))
-    return existing.unionByName(keyed.select(*existing.columns))
+    return keyed.select("store_key", "store_id", "store_name", "region")
 
 
 # Products -------------------------------------------------------------------

@@ -171,29 +171,40 @@ class Warehouse:
         return ("dim_date", REPLACE, evolved.select(*wanted.columns).unionByName(missing))
 
     def next_stores(self, stores: DataFrame, overwrite: bool = False):
+        """New stores (insert-only), or the rewritten dimension with ``overwrite``.
+
+        New members are keyed on a checkpointed frame, so testing it for
+        emptiness is a cheap read rather than another join.
+        """
         dim = self.table("dim_store")
-        if not overwrite and stores.join(dim.select("store_id"), "store_id",
-                                         "left_anti").limit(1).count() == 0:
-            return None
-        return ("dim_store", REPLACE, dimensions.store_dimension(dim, stores, overwrite))
+        if overwrite:
+            return ("dim_store", REPLACE, dimensions.store_dimension(dim, stores, overwrite))
+        added = dimensions.store_additions(dim, stores)
+        return None if added.isEmpty() else ("dim_store", APPEND, added.select(*dim.columns))
 
     def next_products(self, products: DataFrame, orders: DataFrame, lines: DataFrame,
                       as_of: dt.date):
         dim = self.table("dim_product")
-        current = dim.filter("is_current").select("product_id")
-        if products.join(current, "product_id", "left_anti").limit(1).count() == 0:
-            return None
         firsts = dimensions.first_product_order_dates(orders, lines)
         added = dimensions.product_dimension_additions(dim, products, firsts, as_of)
-        return ("dim_product", APPEND, added.select(*dim.columns))
+        return None if added.isEmpty() else ("dim_product", APPEND, added.select(*dim.columns))
 
     def next_promotions(self, promotions: DataFrame):
-        """Type 1: the next promotion dimension when anything differs."""
+        """Type 1: the next promotion dimension when anything differs.
+
+        Old and new contents are compared by row count and an order-independent
+        checksum of their rows.
+        """
         dim = self.table("dim_promotion")
         nxt = dimensions.promotion_dimension(dim, promotions)
         cols = dim.columns
-        if (nxt.select(*cols).exceptAll(dim.select(*cols)).limit(1).count() == 0
-                and dim.select(*cols).exceptAll(nxt.select(*cols)).limit(1).count() == 0):
+
+        def fingerprint(df: DataFrame):
+            return tuple(df.agg(F.count(F.lit(1)),
+                                F.sum(F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)"))
+                                ).first())
+
+        if fingerprint(nxt.select(*cols)) == fingerprint(dim.select(*cols)):
             return None
         return ("dim_promotion", REPLACE, nxt)
 
@@ -209,9 +220,8 @@ class Warehouse:
         firsts = dimensions.first_customer_order_dates(orders)
         changed = False
         if customers is not None:
-            current = dim.filter("is_current").select("customer_id")
-            if customers.join(current, "customer_id", "left_anti").limit(1).count():
-                added = dimensions.customer_initial_additions(dim, customers, firsts)
+            added = dimensions.customer_initial_additions(dim, customers, firsts)
+            if not added.isEmpty():
                 dim = dim.unionByName(added.select(*dim.columns))
                 changed = True
         control = None
