@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.dates import ts_literal, utc_date
 from larder.operators import profiling, sales
+from larder.sources import schemas
 from larder.sources.extracts import Extracts
 
 
@@ -121,18 +122,35 @@ def customers_in_segments(spark: SparkSession, source_dir: str,
     return c.filter(F.col("segment").isin(list(segments))).select("customer_id", "full_name", "segment")
 
 
-def customer_order_lookup(spark: SparkSession, source_dir: str, customer_id: int = 1) -> DataFrame:
-    """All orders of one customer; the equality filter reaches the Parquet scan."""
-    o = Extracts(spark, source_dir).orders
+def _orders(spark: SparkSession, source_dir: str, orders_dir: str | None) -> DataFrame:
+    """Orders from the extract, or from a clustered copy of it (see ``layouts``)."""
+    if orders_dir:
+        return spark.read.schema(schemas.PURCHASE_ORDERS).parquet(orders_dir)
+    return Extracts(spark, source_dir).orders
+
+
+def customer_order_lookup(spark: SparkSession, source_dir: str, customer_id: int = 1,
+                          orders_dir: str | None = None) -> DataFrame:
+    """All orders of one customer; the equality filter reaches the Parquet scan.
+
+    On a copy clustered by customer (``orders_dir``) the filter skips every
+    row group whose customer range misses the id.
+    """
+    o = _orders(spark, source_dir, orders_dir)
     return o.filter(F.col("customer_id") == F.lit(customer_id)).select(
         "order_id", "customer_id", "store_id", "order_ts", "status")
 
 
 def store_month_order_count(spark: SparkSession, source_dir: str, store_id: int = 3,
                             start: dt.datetime | str = "2025-01-01T00:00:00",
-                            end: dt.datetime | str = "2025-02-01T00:00:00") -> DataFrame:
-    """Orders of one store with ``start <= order_ts < end`` (bounds in UTC)."""
-    o = Extracts(spark, source_dir).orders
+                            end: dt.datetime | str = "2025-02-01T00:00:00",
+                            orders_dir: str | None = None) -> DataFrame:
+    """Orders of one store with ``start <= order_ts < end`` (bounds in UTC).
+
+    On a copy clustered by (store, time) (``orders_dir``) only the row groups
+    of that store and month are read.
+    """
+    o = _orders(spark, source_dir, orders_dir)
     hit = o.filter((F.col("store_id") == F.lit(store_id))
                    & (F.col("order_ts") >= ts_literal(start))
                    & (F.col("order_ts") < ts_literal(end)))

@@ -71,3 +71,16 @@ def test_approx_quantiles_rank_bounds(spark, sf_mid):
             hi = sum(1 for v in vs if v <= got)
             assert lo <= hi, "quantile is not one of the values"
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_lookups_on_clustered_layouts(spark, sf_mid, tmp_path):
+    from larder.plans import layouts
+
+    root = str(tmp_path / "layouts")
+    layouts.clustered_order_layout(spark, sf_mid, root=root).collect()
+    by_customer = f"{root}/purchase_orders_by_customer"
+    by_store = f"{root}/purchase_orders_by_store_time"
+    assert (sorted(map(tuple, reports.customer_order_lookup(spark, sf_mid, orders_dir=by_customer).collect()))
+            == sorted(map(tuple, reports.customer_order_lookup(spark, sf_mid).collect())))
+    assert (reports.store_month_order_count(spark, sf_mid, orders_dir=by_store).first()
+            == reports.store_month_order_count(spark, sf_mid).first())
