@@ -68,14 +68,6 @@ def ts_literal(value: dt.datetime | dt.date | str) -> Column:
     return F.lit(utc_timestamp(value)).cast("timestamp")
 
 
-def to_date_value(value: dt.date | str) -> dt.date:
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(value)
-
-
 def iso_weekday(d: Column | str) -> Column:
     """ISO weekday, Monday = 1 to Sunday = 7."""
     return (F.weekday(_col(d)) + 1).cast("int")

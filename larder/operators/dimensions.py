@@ -95,14 +95,6 @@ def product_dimension_additions(dim: DataFrame, products: DataFrame, first_order
                                  start_after=max_key(dim, "product_key"))
 
 
-def product_dimension(dim: DataFrame, products: DataFrame, first_orders: DataFrame,
-                      as_of: dt.date) -> DataFrame:
-    added = product_dimension_additions(dim, products, first_orders, as_of)
-    return dim.unionByName(added.select(*dim.columns))
-
-
-# Promotions -----------------------------------------------------------------
-
 def promotion_dimension(dim: DataFrame, promotions: DataFrame) -> DataFrame:
     """Next Type 1 ``dim_promotion``: attributes overwritten on the same key.
 

@@ -113,8 +113,3 @@ def fact_rows(resolved: DataFrame, promotion_key: int = -1) -> DataFrame:
 def unresolved_lines(resolved: DataFrame) -> DataFrame:
     return resolved.filter(F.col("unresolved_reason").isNotNull()).select(
         *BATCH_COLUMNS, "unresolved_reason")
-
-
-def next_mark(batch: DataFrame, mark: dt.datetime) -> DataFrame:
-    """One row: the later of the old mark and the batch's latest ``order_ts``."""
-    return batch.agg(F.greatest(F.max("order_ts"), ts_literal(mark)).alias("high_water_mark"))

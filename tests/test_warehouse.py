@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import dimensions, scd2
 from larder.plans import layouts, star
-from larder.plans.warehouse import Warehouse, load_dimensions, nightly_refresh, refresh_summary
+from larder.plans.warehouse import Warehouse, nightly_refresh, refresh_summary
 from larder.sources import schemas
 from larder.sources.extracts import Extracts
 from larder.streaming import staged_sales as streams
@@ -198,3 +198,19 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf_small):
     assert clean == expected
     dead = wh.table("dead_letter").count()
     assert dead + len(clean) == staged.num_rows
+
+
+def test_split_load_equals_one_load(spark, sf_small):
+    x = Extracts(spark, sf_small)
+    whole = {r.order_line_id: tuple(r)[1:] for r in star.fact_sales_incremental_load(spark, sf_small).collect()}
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="larder-test-"))
+    from larder.plans.warehouse import load_dimensions
+    load_dimensions(wh, x, star.AS_OF)
+    split = dt.datetime(2025, 1, 15, 12, 30, tzinfo=UTC)
+    first = wh.load_facts(x.orders, x.order_lines, until=split)
+    assert wh.mark() < split
+    second = wh.load_facts(x.orders, x.order_lines)
+    rows = wh.table("fact_sales").collect()
+    assert {r.order_line_id: tuple(r)[1:] for r in rows} == whole
+    assert len({r.sales_key for r in rows}) == len(rows)
+    assert first.rows_loaded + second.rows_loaded == len(whole)
