@@ -214,3 +214,29 @@ def test_split_load_equals_one_load(spark, sf_small):
     assert {r.order_line_id: tuple(r)[1:] for r in rows} == whole
     assert len({r.sales_key for r in rows}) == len(rows)
     assert first.rows_loaded + second.rows_loaded == len(whole)
+
+
+def test_failed_fact_commit_leaves_nothing_half_visible(spark, sf_small):
+    x = Extracts(spark, sf_small)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="larder-test-"))
+    from larder.plans.warehouse import load_dimensions
+    load_dimensions(wh, x, star.AS_OF)
+    real_commit = wh.catalog.commit
+
+    def failing_commit(changes):
+        if any(t == "fact_sales" for t, *_ in changes):
+            raise RuntimeError("executor lost during publish")
+        return real_commit(changes)
+
+    wh.catalog.commit = failing_commit
+    try:
+        wh.load_facts(x.orders, x.order_lines)
+        raise AssertionError("the load should have failed")
+    except RuntimeError:
+        pass
+    wh.catalog.commit = real_commit
+    assert wh.table("fact_sales").count() == 0 and wh.mark().year == 1900
+    assert [r.status for r in wh.table("run_audit").collect()] == ["failed"]
+    wh.load_facts(x.orders, x.order_lines)
+    clean = {r.order_line_id: tuple(r)[1:] for r in star.fact_sales_incremental_load(spark, sf_small).collect()}
+    assert {r.order_line_id: tuple(r)[1:] for r in wh.table("fact_sales").collect()} == clean
