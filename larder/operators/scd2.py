@@ -145,3 +145,22 @@ def with_type1_names(dim: DataFrame, latest: DataFrame) -> DataFrame:
         F.when(F.col("__hit"), F.col("__name")).otherwise(F.col("full_name")).alias("full_name"),
         F.when(F.col("__hit"), F.col("__email")).otherwise(F.col("email")).alias("email"),
         "city", "segment", "valid_from", "valid_to", "is_current")
+
+
+def segment_migrations(dim: DataFrame) -> DataFrame:
+    """Customers moving between segments, per month of the change.
+
+    Consecutive versions of one customer (by ``valid_from``) whose segment
+    differs count one move from the old to the new segment, in the month the
+    new version starts.  The window holds one customer's versions, bounded by
+    the number of snapshots.
+    """
+    w = Window.partitionBy("customer_id").orderBy("valid_from", "customer_key")
+    moves = (dim.select("customer_id", "customer_key", "segment", "valid_from")
+             .withColumn("from_segment", F.lag("segment").over(w))
+             .filter(F.col("from_segment").isNotNull()
+                     & ~F.col("from_segment").eqNullSafe(F.col("segment"))))
+    return (moves.groupBy(F.trunc("valid_from", "month").alias("month"), "from_segment",
+                          F.col("segment").alias("to_segment"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
+            .orderBy("month", "from_segment", "to_segment"))

@@ -141,6 +141,11 @@ def customer_history_type1_names(spark: SparkSession, source_dir: str) -> DataFr
     return wh.catalog.read("dim_customer_type1_names", history.schema)
 
 
+def customer_segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers moving between segments per month, from the Type 2 history."""
+    return scd2.segment_migrations(built_warehouse(spark, source_dir).table("dim_customer"))
+
+
 def customer_versions_at(events: DataFrame, dim_customer: DataFrame, ts: str) -> DataFrame:
     """Each event with the customer version covering the UTC date of ``ts``.
 

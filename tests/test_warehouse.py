@@ -240,3 +240,20 @@ def test_failed_fact_commit_leaves_nothing_half_visible(spark, sf_small):
     wh.load_facts(x.orders, x.order_lines)
     clean = {r.order_line_id: tuple(r)[1:] for r in star.fact_sales_incremental_load(spark, sf_small).collect()}
     assert {r.order_line_id: tuple(r)[1:] for r in wh.table("fact_sales").collect()} == clean
+
+
+def test_segment_migrations_against_versions(spark, sf_small):
+    dim = star.customer_history_replay(spark, sf_small).collect()
+    by_customer = {}
+    for r in dim:
+        by_customer.setdefault(r.customer_id, []).append(r)
+    expected = {}
+    for versions in by_customer.values():
+        versions.sort(key=lambda r: (r.valid_from, r.customer_key))
+        for old, new in zip(versions, versions[1:]):
+            if old.segment != new.segment:
+                key = (new.valid_from.replace(day=1), old.segment, new.segment)
+                expected[key] = expected.get(key, 0) + 1
+    got = {(r.month, r.from_segment, r.to_segment): r.customers
+           for r in star.customer_segment_migration(spark, sf_small).collect()}
+    assert got == expected and got
