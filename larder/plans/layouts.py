@@ -4,7 +4,7 @@
   folders.  Rows are spread over write tasks by (partition value, hash
   bucket), so the busiest store or year is written by several tasks instead
   of one.
-* The clustered order layout replaces the source's indexes: range-partitioned
+* The clustered order layouts stand in for indexes: range-partitioned
   and sorted files whose Parquet min/max statistics let selective filters skip
   row groups.
 * CSV export, table statistics and the source rule report are written next
@@ -65,7 +65,7 @@ def clustered_write(df: DataFrame, path: str, columns: list[str],
      .write.mode("errorifexists").parquet(path))
 
 
-# The layouts that replace the source's indexes: table, layout name, sort columns.
+# Clustered layouts that stand in for indexes: table, layout name, sort columns.
 ORDER_LAYOUTS = (
     ("purchase_orders", "by_customer", ["customer_id", "order_ts"]),
     ("purchase_orders", "by_store_time", ["store_id", "order_ts"]),
