@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import checks, profiling, sales
+from larder.operators import checks, profiling, sales, validation
 from larder.plans.star import built_warehouse
 from larder.session import shared_dir
 from larder.sources import schemas
@@ -123,38 +123,53 @@ REGIONS = ("North", "South", "East", "West")
 STATUSES = ("completed", "cancelled", "returned")
 
 
-def source_rule_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violations of the source's key, check and reference rules, one row per rule."""
-    duplicated_key_count = profiling.duplicated_key_count
+def table_rule_counts(table_name: str, df: DataFrame, key: str, row_rules: dict,
+                      references: dict) -> DataFrame:
+    """Violations of one table's rules in one pass, one row per rule.
 
-    def rule(table: str, name: str, failed: DataFrame) -> DataFrame:
-        return failed.select(F.lit(table).alias("table_name"), F.lit(name).alias("rule_name"),
-                             F.col("failed").cast("bigint").alias("failed"))
+    Rows are grouped on the table's key: the group sizes give duplicated key
+    values (``pk_unique``), and the same aggregation sums each row rule and
+    each reference rule (a non-NULL value missing from its parent), so the
+    table is scanned once.  A rule on a NULL value passes.
+    """
+    flagged = df
+    failures = {"pk_unique": None}
+    for name, (column, parent) in references.items():
+        flagged = validation.flag_known(flagged, parent, column, f"__{name}")
+        failures[name] = F.col(column).isNotNull() & F.col(f"__{name}").isNull()
+    for name, broken in row_rules.items():
+        failures[name] = F.coalesce(broken, F.lit(False))
+    rules = [n for n in failures if n != "pk_unique"]
+    per_key = flagged.groupBy(key).agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[F.count_if(failures[n]).alias(n) for n in rules])
+    totals = per_key.agg(
+        F.count_if(F.col(key).isNotNull() & (F.col("__rows") > 1)).alias("pk_unique"),
+        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in rules])
+    names = ["pk_unique", *rules]
+    stacked = ", ".join(f"'{n}', cast({n} as bigint)" for n in names)
+    return totals.selectExpr(f"stack({len(names)}, {stacked}) as (rule_name, failed)").select(
+        F.lit(table_name).alias("table_name"), "rule_name", "failed")
 
-    def not_in(child: DataFrame, key: str, parent: DataFrame) -> DataFrame:
-        return checks.orphan_count(child.filter(F.col(key).isNotNull()), key, parent)
 
+def source_rule_report(tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations of the source's key, check and reference rules, one row per rule."""
     c, s, p = tables["customers"], tables["stores"], tables["products"]
     o, ol = tables["purchase_orders"], tables["order_lines"]
     return checks.stack([
-        rule("customers", "pk_unique", duplicated_key_count(c, ["customer_id"])),
-        rule("customers", "segment_allowed",
-             checks.count_where(c, ~F.col("segment").isin(list(SEGMENTS)))),
-        rule("stores", "pk_unique", duplicated_key_count(s, ["store_id"])),
-        rule("stores", "region_allowed", checks.count_where(s, ~F.col("region").isin(list(REGIONS)))),
-        rule("products", "pk_unique", duplicated_key_count(p, ["product_id"])),
-        rule("products", "unit_price_nonnegative", checks.count_where(p, F.col("unit_price") < 0)),
-        rule("purchase_orders", "pk_unique", duplicated_key_count(o, ["order_id"])),
-        rule("purchase_orders", "customer_exists", not_in(o, "customer_id", c)),
-        rule("purchase_orders", "store_exists", not_in(o, "store_id", s)),
-        rule("purchase_orders", "status_allowed",
-             checks.count_where(o, ~F.col("status").isin(list(STATUSES)))),
-        rule("order_lines", "pk_unique", duplicated_key_count(ol, ["order_line_id"])),
-        rule("order_lines", "order_exists", not_in(ol, "order_id", o)),
-        rule("order_lines", "product_exists", not_in(ol, "product_id", p)),
-        rule("order_lines", "quantity_positive", checks.count_where(ol, F.col("quantity") <= 0)),
-        rule("order_lines", "line_amount_nonnegative",
-             checks.count_where(ol, F.col("line_amount") < 0)),
+        table_rule_counts("customers", c, "customer_id",
+                          {"segment_allowed": ~F.col("segment").isin(list(SEGMENTS))}, {}),
+        table_rule_counts("stores", s, "store_id",
+                          {"region_allowed": ~F.col("region").isin(list(REGIONS))}, {}),
+        table_rule_counts("products", p, "product_id",
+                          {"unit_price_nonnegative": F.col("unit_price") < 0}, {}),
+        table_rule_counts("purchase_orders", o, "order_id",
+                          {"status_allowed": ~F.col("status").isin(list(STATUSES))},
+                          {"customer_exists": ("customer_id", c), "store_exists": ("store_id", s)}),
+        table_rule_counts("order_lines", ol, "order_line_id",
+                          {"quantity_positive": F.col("quantity") <= 0,
+                           "line_amount_nonnegative": F.col("line_amount") < 0},
+                          {"order_exists": ("order_id", o), "product_exists": ("product_id", p)}),
     ])
 
 

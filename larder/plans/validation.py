@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.operators import validation
-from larder.operators.keys import assign_surrogate_keys
+from larder.operators.keys import number_rows
 from larder.plans.warehouse import Warehouse
 from larder.session import shared_dir
 from larder.sources import schemas
@@ -46,11 +46,14 @@ def staged_sales_classification(spark: SparkSession, source_dir: str) -> DataFra
 
 def keyed_dead_letters(wh: Warehouse, classified: DataFrame, rejected_at: dt.datetime,
                        source_table: str = "staged_sales") -> DataFrame:
-    """Dead-letter rows with ids after the largest id already stored."""
+    """Dead-letter rows with ids after the largest id already stored.
+
+    ``classified`` is pinned, so its rejected rows are numbered where they
+    lie, without a shuffle.
+    """
     rows = validation.dead_letter_rows(classified, rejected_at, source_table)
     start = wh.max_of("dead_letter", "dead_letter_id")
-    order = [F.col(c) for c in validation.STAGED_COLUMNS]
-    keyed = assign_surrogate_keys(rows, "dead_letter_id", order, start_after=start)
+    keyed = number_rows(rows, "dead_letter_id", start_after=start)
     return keyed.select(*schemas.DEAD_LETTER.fieldNames())
 
 
