@@ -156,8 +156,12 @@ class Warehouse:
         backfilled from ``full_date``, then required to be non-NULL.
         """
         existing = self.table("dim_date")
-        row = existing.agg(F.min("full_date"), F.max("full_date"), F.count(F.lit(1))).first()
-        complete = row[2] and row[2] == (row[1] - row[0]).days + 1
+        incomplete_rows = F.lit(False)
+        for c in calendar.BACKFILLED_COLUMNS:
+            incomplete_rows = incomplete_rows | F.col(c).isNull()
+        row = existing.agg(F.min("full_date"), F.max("full_date"), F.count(F.lit(1)),
+                           F.count_if(incomplete_rows)).first()
+        complete = row[2] and row[2] == (row[1] - row[0]).days + 1 and not row[3]
         if complete and row[0] <= start and row[1] >= end:
             return None
         wanted = calendar.date_dimension(self.spark, start, end)
@@ -210,14 +214,17 @@ class Warehouse:
 
     def next_customers(self, customers: DataFrame, snapshots: DataFrame | None,
                        orders: DataFrame, through: dt.date | None = None,
-                       only: dt.date | None = None):
+                       only: dt.date | None = None, firsts: DataFrame | None = None):
         """First versions of new customers, then snapshots not applied yet.
 
         Returns the changes (next ``dim_customer`` and, after snapshots, the
-        next control table with the last applied snapshot date).
+        next control table with the last applied snapshot date).  ``firsts``
+        (first order date per customer) may be passed in when a caller
+        applies many snapshots against the same orders.
         """
         dim = self.table("dim_customer")
-        firsts = dimensions.first_customer_order_dates(orders)
+        if firsts is None:
+            firsts = dimensions.first_customer_order_dates(orders)
         changed = False
         if customers is not None:
             added = dimensions.customer_initial_additions(dim, customers, firsts)
@@ -278,13 +285,14 @@ class Warehouse:
 
     def apply_customer_snapshots(self, snapshots: DataFrame, orders: DataFrame,
                                  through: dt.date | None = None,
-                                 only: dt.date | None = None) -> None:
+                                 only: dt.date | None = None,
+                                 firsts: DataFrame | None = None) -> None:
         """Apply snapshots not applied yet (up to ``through``, or just ``only``).
 
         The last applied snapshot date is kept as a mark, so a rerun applies
         nothing.
         """
-        self.publish(self.next_customers(None, snapshots, orders, through, only))
+        self.publish(self.next_customers(None, snapshots, orders, through, only, firsts))
 
     # Facts ----------------------------------------------------------------
 
@@ -544,9 +552,11 @@ def daily_replay(wh: Warehouse, x: Extracts, as_of: dt.date,
                             .filter(F.col("snapshot_date") <= F.lit(last_night)).collect())
     change_nights = sorted({max(d, first_night) for d in snapshot_dates})
     starts = sorted({first_night, *change_nights})
+    # First order dates depend on the orders only: computed and pinned once.
+    firsts = dimensions.first_customer_order_dates(x.orders).checkpoint(eager=True)
     for i, night in enumerate(starts):
         stop = starts[i + 1] if i + 1 < len(starts) else last_night + dt.timedelta(days=1)
-        wh.apply_customer_snapshots(x.customer_snapshots, x.orders, through=night)
+        wh.apply_customer_snapshots(x.customer_snapshots, x.orders, through=night, firsts=firsts)
         nights = [night + dt.timedelta(days=k) for k in range((stop - night).days)]
         until = dt.datetime(stop.year, stop.month, stop.day, tzinfo=dt.timezone.utc)
         wh.load_facts(x.orders, x.order_lines, until=until, nights=nights)

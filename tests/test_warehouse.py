@@ -257,3 +257,15 @@ def test_segment_migrations_against_versions(spark, sf_small):
     got = {(r.month, r.from_segment, r.to_segment): r.customers
            for r in star.customer_segment_migration(spark, sf_small).collect()}
     assert got == expected and got
+
+
+def test_calendar_stored_without_newer_columns_is_backfilled(spark):
+    from larder.operators import calendar
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="larder-test-"))
+    full = calendar.date_dimension(spark, dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+    old = full.drop(*calendar.BACKFILLED_COLUMNS)
+    wh.catalog.replace("dim_date", old)
+    wh.load_calendar(dt.date(2024, 1, 1), dt.date(2024, 12, 31))
+    assert sorted(map(tuple, wh.table("dim_date").collect())) == sorted(map(tuple, full.collect()))
+    wh.load_calendar(dt.date(2024, 6, 1), dt.date(2025, 1, 31))
+    assert wh.table("dim_date").count() == 366 + 31
