@@ -57,6 +57,20 @@ def change_set(dim: DataFrame, source: DataFrame) -> DataFrame:
 
 
 def apply_snapshots(dim: DataFrame, snapshots: DataFrame, first_orders: DataFrame) -> DataFrame:
+    """Next ``dim_customer`` after applying ``snapshots`` in snapshot-date order (see below)."""
+    out_cols = ["customer_key", "customer_id", "full_name", "email", "city", "segment",
+                "valid_from", "valid_to", "is_current"]
+    return history_with_lineage(dim, snapshots, first_orders).select(*out_cols)
+
+
+# Extra columns of ``history_with_lineage``: the snapshot date that opened a
+# version (NULL for versions that existed before) and the name and email it
+# opened with.
+LINEAGE_COLUMNS = ("opened_on", "opened_name", "opened_email")
+
+
+def history_with_lineage(dim: DataFrame, snapshots: DataFrame,
+                         first_orders: DataFrame) -> DataFrame:
     """Next ``dim_customer`` after applying ``snapshots`` in snapshot-date order.
 
     ``snapshots`` has the snapshot columns (one or many dates; copies are
@@ -94,7 +108,7 @@ def apply_snapshots(dim: DataFrame, snapshots: DataFrame, first_orders: DataFram
     closed_email = F.when(has_next, F.col("__next_email")).otherwise(F.col("email"))
     valid_to = F.when(has_next, F.col("__next_date")).otherwise(F.lit(OPEN_END))
     out_cols = ["customer_key", "customer_id", "full_name", "email", "city", "segment",
-                "valid_from", "valid_to", "is_current"]
+                "valid_from", "valid_to", "is_current", *LINEAGE_COLUMNS]
 
     # Pinned once: both the rewritten current rows and the opened versions read it.
     versions = versions.checkpoint(eager=True)
@@ -102,7 +116,9 @@ def apply_snapshots(dim: DataFrame, snapshots: DataFrame, first_orders: DataFram
     # rewriting those rows covers changed and unchanged customers alike.
     updated_state = versions.filter("phase = 0").select(
         "customer_key", "customer_id", closed_name.alias("full_name"), closed_email.alias("email"),
-        "city", "segment", "valid_from", valid_to.alias("valid_to"), (~has_next).alias("is_current"))
+        "city", "segment", "valid_from", valid_to.alias("valid_to"), (~has_next).alias("is_current"),
+        F.lit(None).cast("date").alias("opened_on"), F.col("full_name").alias("opened_name"),
+        F.col("email").alias("opened_email"))
 
     opened = (versions.filter("phase = 1")
               .join(first_orders, "customer_id", "left")
@@ -112,16 +128,39 @@ def apply_snapshots(dim: DataFrame, snapshots: DataFrame, first_orders: DataFram
                   F.when(F.col("__first"), F.least("signup_date", "first_order_date"))
                   .otherwise(F.col("snapshot_date")).alias("valid_from"),
                   valid_to.alias("valid_to"), (~has_next).alias("is_current"),
-                  "snapshot_date"))
+                  "snapshot_date", F.col("snapshot_date").alias("opened_on"),
+                  F.col("full_name").alias("opened_name"), F.col("email").alias("opened_email")))
     keyed = assign_surrogate_keys(
         opened, "customer_key",
         [F.col("snapshot_date"), F.xxhash64(F.col("customer_id")), F.col("customer_id")],
         start_after=max_key(dim, "customer_key"))
-    history = dim.filter(~F.col("is_current")).select(*out_cols)
+    history = dim.filter(~F.col("is_current")).select(
+        *out_cols[:9], F.lit(None).cast("date").alias("opened_on"),
+        F.col("full_name").alias("opened_name"), F.col("email").alias("opened_email"))
     return (history.unionByName(updated_state.select(*out_cols))
             .unionByName(keyed.select(*out_cols)))
 
 
+def history_as_of(history: DataFrame, night) -> DataFrame:
+    """The dimension as it stood after applying the snapshots dated up to ``night``.
+
+    ``history`` comes from ``history_with_lineage``; ``night`` must not be
+    earlier than the snapshots its starting dimension already held.  Versions opened later are
+    left out; versions closed later are current again, with the name and
+    email they opened with.  A projection: no shuffle.
+    """
+    night_lit = F.lit(night)
+    opened = F.col("opened_on").isNull() | (F.col("opened_on") <= night_lit)
+    closed = F.col("valid_to") <= night_lit
+    return history.filter(opened).select(
+        "customer_key", "customer_id",
+        F.when(closed, F.col("full_name")).otherwise(F.col("opened_name")).alias("full_name"),
+        F.when(closed, F.col("email")).otherwise(F.col("opened_email")).alias("email"),
+        "city", "segment", "valid_from",
+        F.when(closed, F.col("valid_to")).otherwise(F.lit(OPEN_END)).alias("valid_to"),
+        (~closed).alias("is_current"))
+
+
 def latest_source_values(customers: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each customer's latest name and email: its latest snapshot row, else its extract row."""
     base = customers.select("customer_id", "full_name", "email",

@@ -552,11 +552,25 @@ def daily_replay(wh: Warehouse, x: Extracts, as_of: dt.date,
                             .filter(F.col("snapshot_date") <= F.lit(last_night)).collect())
     change_nights = sorted({max(d, first_night) for d in snapshot_dates})
     starts = sorted({first_night, *change_nights})
-    # First order dates depend on the orders only: computed and pinned once.
-    firsts = dimensions.first_customer_order_dates(x.orders).checkpoint(eager=True)
+    # The whole history up to the last night is computed once, with the date
+    # each version was opened; each night publishes the dimension as it stood
+    # after that night's snapshots (a projection of the history).
+    applied = wh.mark(CUSTOMER_SNAPSHOT_MARK).date()
+    firsts = dimensions.first_customer_order_dates(x.orders)
+    pending = x.customer_snapshots.filter((F.col("snapshot_date") > F.lit(applied))
+                                          & (F.col("snapshot_date") <= F.lit(last_night)))
+    history = scd2.history_with_lineage(wh.table("dim_customer"), pending,
+                                        firsts).checkpoint(eager=True)
     for i, night in enumerate(starts):
         stop = starts[i + 1] if i + 1 < len(starts) else last_night + dt.timedelta(days=1)
-        wh.apply_customer_snapshots(x.customer_snapshots, x.orders, through=night, firsts=firsts)
+        newly = [d for d in snapshot_dates if applied < d <= night]
+        if newly:
+            applied = max(newly)
+            mark_df = wh.spark.createDataFrame([(utc_timestamp(applied),)],
+                                               "high_water_mark timestamp")
+            wh.publish([("dim_customer", REPLACE, scd2.history_as_of(history, night)),
+                        ("etl_control", REPLACE,
+                         wh._control_with(CUSTOMER_SNAPSHOT_MARK, mark_df))])
         nights = [night + dt.timedelta(days=k) for k in range((stop - night).days)]
         until = dt.datetime(stop.year, stop.month, stop.day, tzinfo=dt.timezone.utc)
         wh.load_facts(x.orders, x.order_lines, until=until, nights=nights)

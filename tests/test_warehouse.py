@@ -269,3 +269,18 @@ def test_calendar_stored_without_newer_columns_is_backfilled(spark):
     assert sorted(map(tuple, wh.table("dim_date").collect())) == sorted(map(tuple, full.collect()))
     wh.load_calendar(dt.date(2024, 6, 1), dt.date(2025, 1, 31))
     assert wh.table("dim_date").count() == 366 + 31
+
+
+def test_history_as_of_equals_applying_snapshots_up_to_then(spark, sf_small):
+    x = Extracts(spark, sf_small)
+    first_orders = dimensions.first_customer_order_dates(x.orders)
+    initial = dimensions.customer_initial_load(spark.createDataFrame([], schemas.DIM_CUSTOMER),
+                                               x.customers, first_orders)
+    initial = spark.createDataFrame(initial.collect(), schemas.DIM_CUSTOMER)
+    history = scd2.history_with_lineage(initial, x.customer_snapshots, first_orders)
+    history = spark.createDataFrame(history.collect(), history.schema)
+    for night in (dt.date(2024, 8, 15), dt.date(2025, 3, 1)):
+        upto = x.customer_snapshots.filter(F.col("snapshot_date") <= F.lit(night))
+        expected = scd2.apply_snapshots(initial, upto, first_orders)
+        got = scd2.history_as_of(history, night)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
