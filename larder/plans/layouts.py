@@ -23,17 +23,37 @@ from larder.sources import schemas
 from larder.sources.catalog import TableCatalog
 from larder.sources.extracts import Extracts
 
-# Rows per written file; bounds file size whatever the partition skew.
-MAX_RECORDS_PER_FILE = 5_000_000
+# Rows per write task of a partitioned copy (and per file): bounds file size
+# whatever the partition skew.
+ROWS_PER_TASK = 5_000_000
+# Above this many partition values the copy falls back to a plain hash spread.
+MAX_PARTITION_VALUES = 10_000
 
 
-def write_partitioned(df: DataFrame, path: str, column: str, buckets: int | None = None) -> None:
-    """Write ``df`` partitioned by ``column``, spreading each value over ``buckets`` tasks."""
-    n = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(n))
-    (df.repartition(n, F.col(column), spread)
+def write_partitioned(df: DataFrame, path: str, column: str,
+                      rows_per_task: int = ROWS_PER_TASK) -> None:
+    """Write ``df`` partitioned by ``column``, each value spread over as many tasks as it needs.
+
+    One small count per partition value (bounded by the number of values)
+    gives each value ``ceil(rows / rows_per_task)`` write tasks: a value holding
+    a third of all rows is written by many tasks, a small one by a single task
+    and a single file, so neither skew nor a flood of tiny files stops the write.
+    """
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n")).collect()
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    if len(counts) > MAX_PARTITION_VALUES:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        spread, tasks = F.pmod(row_hash, F.lit(n)), n
+    else:
+        shares = {r[column]: max(1, -(-int(r["n"]) // rows_per_task)) for r in counts}
+        share = F.lit(1)
+        for value, k in shares.items():
+            if k > 1:
+                share = F.when(F.col(column) == F.lit(value), F.lit(k)).otherwise(share)
+        spread, tasks = F.pmod(row_hash, share), max(1, sum(shares.values()))
+    (df.repartition(tasks, F.col(column), spread)
      .write.mode("errorifexists")
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .option("maxRecordsPerFile", rows_per_task)
      .partitionBy(column).parquet(path))
 
 

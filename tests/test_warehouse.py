@@ -284,3 +284,16 @@ def test_history_as_of_equals_applying_snapshots_up_to_then(spark, sf_small):
         expected = scd2.apply_snapshots(initial, upto, first_orders)
         got = scd2.history_as_of(history, night)
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_partitioned_write_spreads_a_hot_value(spark, tmp_path):
+    from larder.plans.layouts import write_partitioned
+    # Made-up rows: store 1 holds most of them.
+    rows = [(1, i) for i in range(900)] + [(s, i) for s in (2, 3) for i in range(50)]
+    df = spark.createDataFrame(rows, "store_key bigint, v bigint")
+    path = str(tmp_path / "copy")
+    write_partitioned(df, path, "store_key", rows_per_task=200)
+    files = {d.name: len(list(d.glob("*.parquet"))) for d in (tmp_path / "copy").iterdir() if d.is_dir()}
+    assert files["store_key=1"] >= 3 and files["store_key=2"] == 1 and files["store_key=3"] == 1
+    back = spark.read.parquet(path)
+    assert sorted(map(tuple, back.select("store_key", "v").collect())) == sorted(rows)
