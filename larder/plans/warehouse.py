@@ -315,18 +315,23 @@ class Warehouse:
                    until: dt.datetime | None = None,
                    now: dt.datetime | None = None,
                    step: str = "load_fact_sales",
-                   nights: list[dt.date] | None = None) -> FactLoadResult:
+                   nights: list[dt.date] | None = None,
+                   stable_order_dates: bool = True) -> FactLoadResult:
         """Load completed lines after the mark into ``fact_sales``.
 
         Lines already in the fact are skipped; lines that no store, current
         product or customer version resolves are kept in
         ``unresolved_sales_lines`` and the dead-letter table.  The mark moves
         to the latest ``order_ts`` of the batch, resolved or not.  A failure
-        leaves an audit row with status ``failed``.
+        leaves an audit row with status ``failed``.  With
+        ``stable_order_dates`` (orders never change their timestamp) only facts
+        from the batch's first possible day on are checked for repeats;
+        otherwise the whole fact is.
         """
         started = dt.datetime.now(dt.timezone.utc)
         try:
-            result, changes = self._load_facts(orders, lines, lookback, until, now or started)
+            result, changes = self._load_facts(orders, lines, lookback, until, now or started,
+                                               stable_order_dates)
             finished = dt.datetime.now(dt.timezone.utc)
             if nights:
                 audit_rows = self._night_audit_rows(step, started, finished, nights, result.per_night)
@@ -376,13 +381,13 @@ class Warehouse:
             raise evolve.RuleViolation(f"duplicated dimension keys: {failed}")
         self._known[("unique_dims",)] = (version, True)
 
-    def _load_facts(self, orders, lines, lookback, until, now) -> FactLoadResult:
+    def _load_facts(self, orders, lines, lookback, until, now, stable_order_dates=True):
         self.require_unique_dimension_keys()
         mark = self.mark(FACT_TABLE)
         resolved = facts.resolve_batch(orders, lines, mark, self.table("dim_store"),
                                        self.table("dim_product"), self.table("dim_customer"),
                                        lookback, until)
-        loaded = facts.loaded_keys(self.table("fact_sales"), mark, lookback)
+        loaded = facts.loaded_keys(self.table("fact_sales"), mark, lookback, stable_order_dates)
         # Pinned once so facts, unresolved lines, mark and counts see one batch.
         pinned = resolved.join(loaded, "order_line_id", "left_anti").checkpoint(eager=True)
         nightly = pinned.groupBy(F.col("sale_date").alias("d")).agg(
@@ -487,19 +492,29 @@ class Warehouse:
 
 
 def load_dimensions(wh: Warehouse, x: Extracts, as_of: dt.date,
-                    calendar_range: tuple[dt.date, dt.date] | None = None) -> None:
+                    calendar_range: tuple[dt.date, dt.date] | None = None,
+                    audit_step: str | None = None) -> None:
     """Calendar, store, product, promotion and customer dimensions (with history).
 
-    All changes are staged first and published in one commit.
+    All changes are staged first and published in one commit, together with
+    the step's audit row when ``audit_step`` is given.
     """
+    started = dt.datetime.now(dt.timezone.utc)
     start, end = calendar_range or calendar.calendar_span(x.orders)
-    wh.publish([
+    changes = [
         wh.next_calendar(start, end),
         wh.next_stores(x.stores),
         wh.next_products(x.products, x.orders, x.order_lines, as_of),
         wh.next_promotions(x.promotions),
         *wh.next_customers(x.customers, x.customer_snapshots, x.orders),
-    ])
+    ]
+    if audit_step:
+        rows = wh._audit_rows(audit_step, started, dt.datetime.now(dt.timezone.utc),
+                              None, None, None, "success")
+        changes.append(("run_audit", APPEND, wh.spark.createDataFrame(rows, RUN_AUDIT_SCHEMA)))
+    wh.publish(changes)
+    if audit_step:
+        wh._remember(("max", "run_audit", "run_id"), "run_audit", rows[0][0])
 
 
 def nightly_refresh(wh: Warehouse, x: Extracts, as_of: dt.date,
@@ -510,13 +525,11 @@ def nightly_refresh(wh: Warehouse, x: Extracts, as_of: dt.date,
     """
     started = dt.datetime.now(dt.timezone.utc)
     try:
-        load_dimensions(wh, x, as_of)
+        load_dimensions(wh, x, as_of, audit_step="load_dimensions")
     except Exception:
         wh._append_audit("load_dimensions", started, dt.datetime.now(dt.timezone.utc),
                          None, None, None, "failed")
         raise
-    wh._append_audit("load_dimensions", started, dt.datetime.now(dt.timezone.utc),
-                     None, None, None, "success")
     result = wh.load_facts(x.orders, x.order_lines, now=now)
     wh.compute_statistics()
     return result
