@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.dates import date_from_key, utc_date
 from larder.operators import calendar, checks, dimensions, facts, keys, scd2
-from larder.plans.warehouse import Warehouse, daily_replay, nightly_refresh, refresh_summary
+from larder.plans.warehouse import (Warehouse, daily_replay, nightly_refresh, refresh_summary,
+                                    replay_customer_history)
 from larder.session import shared_dir
 from larder.sources import schemas
 from larder.sources.extracts import Extracts
@@ -126,19 +127,19 @@ def customer_scd2_merge(spark: SparkSession, source_dir: str,
 
 
 def customer_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Full customer history: every snapshot applied in date order to the initial load."""
-    return built_warehouse(spark, source_dir).table("dim_customer")
+    """Full customer history: every snapshot applied in date order to the initial load,
+    with the dimension written after each snapshot."""
+    wh = fresh_warehouse(spark, "customer-history")
+    replay_customer_history(wh, Extracts(spark, source_dir))
+    return wh.table("dim_customer")
 
 
 def customer_history_type1_names(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Customer history whose versions all carry the customer's latest name and email."""
-    x = Extracts(spark, source_dir)
-    wh = built_warehouse(spark, source_dir)
-    history = wh.table("dim_customer")
-    result = scd2.with_type1_names(history, scd2.latest_source_values(x.customers,
-                                                                      x.customer_snapshots))
-    wh.catalog.replace("dim_customer_type1_names", result)
-    return wh.catalog.read("dim_customer_type1_names", history.schema)
+    """Customer history whose versions all carry the customer's latest name and email,
+    written after each snapshot."""
+    wh = fresh_warehouse(spark, "customer-history-type1")
+    replay_customer_history(wh, Extracts(spark, source_dir), type1_names=True)
+    return wh.table("dim_customer")
 
 
 def customer_segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -535,6 +535,35 @@ def nightly_refresh(wh: Warehouse, x: Extracts, as_of: dt.date,
     return result
 
 
+def replay_customer_history(wh: Warehouse, x: Extracts, type1_names: bool = False) -> None:
+    """Build customer history snapshot by snapshot, writing ``dim_customer`` after each.
+
+    First versions come from the customer extract; the history over all
+    pending snapshots is computed in one pass, and the dimension as it stood
+    after each snapshot date is published in date order (so every
+    intermediate state stays readable in the catalog).  With ``type1_names``
+    every version carries the customer's latest name and email as of that
+    snapshot.
+    """
+    wh.load_customers_initial(x.customers, x.orders)
+    applied = wh.mark(CUSTOMER_SNAPSHOT_MARK).date()
+    pending = x.customer_snapshots.filter(F.col("snapshot_date") > F.lit(applied))
+    dates = sorted(r[0] for r in pending.select("snapshot_date").distinct().collect())
+    if not dates:
+        return
+    firsts = dimensions.first_customer_order_dates(x.orders)
+    history = scd2.history_with_lineage(wh.table("dim_customer"), pending,
+                                        firsts).checkpoint(eager=True)
+    for day in dates:
+        state = scd2.history_as_of(history, day)
+        if type1_names:
+            upto = x.customer_snapshots.filter(F.col("snapshot_date") <= F.lit(day))
+            state = scd2.with_type1_names(state, scd2.latest_source_values(x.customers, upto))
+        mark_df = wh.spark.createDataFrame([(utc_timestamp(day),)], "high_water_mark timestamp")
+        wh.publish([("dim_customer", REPLACE, state),
+                    ("etl_control", REPLACE, wh._control_with(CUSTOMER_SNAPSHOT_MARK, mark_df))])
+
+
 def daily_replay(wh: Warehouse, x: Extracts, as_of: dt.date,
                  first_night: dt.date | None = None, last_night: dt.date | None = None) -> None:
     """Replay the nightly load for every UTC day of the order span, in order.

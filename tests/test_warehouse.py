@@ -297,3 +297,19 @@ def test_partitioned_write_spreads_a_hot_value(spark, tmp_path):
     assert files["store_key=1"] >= 3 and files["store_key=2"] == 1 and files["store_key=3"] == 1
     back = spark.read.parquet(path)
     assert sorted(map(tuple, back.select("store_key", "v").collect())) == sorted(rows)
+
+
+def test_history_replay_writes_each_snapshot_and_matches_the_load(spark, sf_small):
+    x = Extracts(spark, sf_small)
+    replayed = sorted(map(tuple, star.customer_history_replay(spark, sf_small).collect()))
+    loaded = sorted(map(tuple, star.built_warehouse(spark, sf_small).table("dim_customer").collect()))
+    assert replayed == loaded
+    type1 = {(r.customer_id, r.valid_from): r for r in star.customer_history_type1_names(spark, sf_small).collect()}
+    latest = {r.customer_id: (r.full_name, r.email)
+              for r in scd2.latest_source_values(x.customers, x.customer_snapshots).collect()}
+    assert len(type1) == len(replayed)
+    for (cid, _), r in type1.items():
+        assert (r.full_name, r.email) == latest[cid]
+    for r in replayed:
+        t = type1[(r[1], r[6])]
+        assert (t.customer_key, t.city, t.segment, t.valid_to, t.is_current) == (r[0], r[4], r[5], r[7], r[8])
