@@ -313,3 +313,35 @@ def test_history_replay_writes_each_snapshot_and_matches_the_load(spark, sf_smal
     for r in replayed:
         t = type1[(r[1], r[6])]
         assert (t.customer_key, t.city, t.segment, t.valid_to, t.is_current) == (r[0], r[4], r[5], r[7], r[8])
+
+
+def test_hourly_stream_restart_counts_each_line_once(spark, sf_small):
+    staged = pq.read_table(os.path.join(sf_small, "staged_sales.parquet")).sort_by("received_at")
+    landing = tempfile.mkdtemp(prefix="larder-landing-")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="larder-stream-"))
+    x = Extracts(spark, sf_small)
+    checkpoint = os.path.join(wh.root, "_checkpoint")
+    chunks = [staged.slice(i, 400) for i in range(0, staged.num_rows, 400)]
+    for stop in (len(chunks) // 2, len(chunks)):
+        for i in range(stop):
+            path = os.path.join(landing, f"staged_sales-{i:04d}.parquet")
+            if not os.path.exists(path):
+                pq.write_table(chunks[i], path)
+        streams.track_latest_lines(streams.staged_stream(spark, landing), wh, x.customers,
+                                   x.products, x.stores, checkpoint)
+    schema = spark.createDataFrame([], streams.LINE_ROWS_SCHEMA).schema
+    got = streams.hourly_store_revenue(wh.catalog.read(streams.LINE_ROWS_TABLE, schema))
+    expected = streams.staged_sales_stream_store_hourly_revenue(spark, sf_small)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_dashboard_refresh_replaces_its_contents(spark, sf_small, tmp_path):
+    from larder.sources.catalog import TableCatalog
+    root = str(tmp_path / "dashboards")
+    first = layouts.monthly_region_revenue_refresh(spark, sf_small, root=root).collect()
+    second = layouts.monthly_region_revenue_refresh(spark, sf_small, root=root).collect()
+    assert first == second
+    catalog = TableCatalog(spark, root)
+    assert len(catalog.paths("mv_monthly_region_revenue")) == 1
+    keys = [(r.region, r.month) for r in second]
+    assert len(keys) == len(set(keys))
