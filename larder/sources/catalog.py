@@ -122,3 +122,22 @@ class TableCatalog:
         path = self.stage(table, df)
         self.commit([(table, part, APPEND, path)])
         return path
+
+    def compact(self, table: str, schema: T.StructType, files: int | None = None) -> str | None:
+        """Rewrite the current segments of ``table`` as one replacement folder.
+
+        Append-only tables (facts, dead letters, audit rows) gain a folder per
+        load; compaction keeps reads to a few large files.  The rows are
+        unchanged and the swap is one commit, so readers see the old segments
+        or the new folder, never both.  ``files`` bounds the output file count.
+        """
+        if len(self.paths(table)) <= 1:
+            return None
+        current = self.read(table, schema)
+        if files:
+            current = current.repartition(files)
+        path = self.stage(table, current)
+        # The whole table moves to part "": every other part is emptied in the same commit.
+        parts = sorted({e[3] for e in self._entries() if e[2] == table} | {""})
+        self.commit([(table, part, REPLACE, path if part == "" else "") for part in parts])
+        return path

@@ -345,3 +345,19 @@ def test_dashboard_refresh_replaces_its_contents(spark, sf_small, tmp_path):
     assert len(catalog.paths("mv_monthly_region_revenue")) == 1
     keys = [(r.region, r.month) for r in second]
     assert len(keys) == len(set(keys))
+
+
+def test_compaction_keeps_rows_and_swaps_in_one_commit(spark, tmp_path):
+    from larder.sources.catalog import TableCatalog
+    catalog = TableCatalog(spark, str(tmp_path / "wh"))
+    schema = spark.createDataFrame([], "k bigint, v string").schema
+    for i in range(4):
+        catalog.append("t", spark.createDataFrame([(i, f"v{i}")], schema))
+    catalog.append("t", spark.createDataFrame([(9, "batch")], schema), part="b1")
+    before = sorted(map(tuple, catalog.read("t", schema).collect()))
+    assert len(catalog.paths("t")) == 5
+    catalog.compact("t", schema)
+    assert len(catalog.paths("t")) == 1
+    assert sorted(map(tuple, catalog.read("t", schema).collect())) == before
+    fresh = TableCatalog(spark, str(tmp_path / "wh"))
+    assert sorted(map(tuple, fresh.read("t", schema).collect())) == before
