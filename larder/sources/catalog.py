@@ -77,14 +77,7 @@ class TableCatalog:
 
     def paths(self, table: str) -> list[str]:
         """Folders that make up the current state of ``table``."""
-        by_part: dict[str, list[str]] = {}
-        for _, _, t, part, mode, path in sorted(self._entries(), key=lambda e: e[0]):
-            if t != table:
-                continue
-            if mode == REPLACE:
-                by_part[part] = [path] if path else []
-            else:
-                by_part.setdefault(part, []).append(path)
+        by_part = self.part_paths(table)
         return [p for part in sorted(by_part) for p in by_part[part]]
 
     def exists(self, table: str) -> bool:
@@ -123,21 +116,35 @@ class TableCatalog:
         self.commit([(table, part, APPEND, path)])
         return path
 
-    def compact(self, table: str, schema: T.StructType, files: int | None = None) -> str | None:
-        """Rewrite the current segments of ``table`` as one replacement folder.
+    def part_paths(self, table: str) -> dict[str, list[str]]:
+        """Current folders of ``table`` by part."""
+        by_part: dict[str, list[str]] = {}
+        for _, _, t, part, mode, path in sorted(self._entries(), key=lambda e: e[0]):
+            if t != table:
+                continue
+            if mode == REPLACE:
+                by_part[part] = [path] if path else []
+            else:
+                by_part.setdefault(part, []).append(path)
+        return by_part
+
+    def compact(self, table: str, schema: T.StructType, files: int | None = None) -> int:
+        """Rewrite each part of ``table`` that has several segments as one folder.
 
         Append-only tables (facts, dead letters, audit rows) gain a folder per
-        load; compaction keeps reads to a few large files.  The rows are
-        unchanged and the swap is one commit, so readers see the old segments
-        or the new folder, never both.  ``files`` bounds the output file count.
+        load; compaction keeps reads to a few large files.  Parts stay parts,
+        so a batch can still be replaced by its id afterwards.  The rows are
+        unchanged and all swaps are one commit: readers see the old segments
+        or the new folders, never both.  Returns the number of parts rewritten.
         """
-        if len(self.paths(table)) <= 1:
-            return None
-        current = self.read(table, schema)
-        if files:
-            current = current.repartition(files)
-        path = self.stage(table, current)
-        # The whole table moves to part "": every other part is emptied in the same commit.
-        parts = sorted({e[3] for e in self._entries() if e[2] == table} | {""})
-        self.commit([(table, part, REPLACE, path if part == "" else "") for part in parts])
-        return path
+        changes = []
+        for part, paths in sorted(self.part_paths(table).items()):
+            if len(paths) <= 1:
+                continue
+            rows = self.spark.read.schema(schema).parquet(*paths)
+            if files:
+                rows = rows.repartition(files)
+            changes.append((table, part, REPLACE, self.stage(table, rows)))
+        if changes:
+            self.commit(changes)
+        return len(changes)

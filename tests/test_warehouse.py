@@ -356,8 +356,11 @@ def test_compaction_keeps_rows_and_swaps_in_one_commit(spark, tmp_path):
     catalog.append("t", spark.createDataFrame([(9, "batch")], schema), part="b1")
     before = sorted(map(tuple, catalog.read("t", schema).collect()))
     assert len(catalog.paths("t")) == 5
-    catalog.compact("t", schema)
-    assert len(catalog.paths("t")) == 1
+    assert catalog.compact("t", schema) == 1
+    assert len(catalog.paths("t")) == 2
     assert sorted(map(tuple, catalog.read("t", schema).collect())) == before
     fresh = TableCatalog(spark, str(tmp_path / "wh"))
     assert sorted(map(tuple, fresh.read("t", schema).collect())) == before
+    # The batch part can still be replaced by its id.
+    fresh.replace("t", spark.createDataFrame([(9, "again")], schema), part="b1")
+    assert sorted(map(tuple, fresh.read("t", schema).collect())) == before[:-1] + [(9, "again")]
