@@ -122,6 +122,10 @@ class Warehouse:
             schema = self.spark.createDataFrame([], schema).schema
         return self.catalog.read(name, schema)
 
+    def compact(self, table: str, files: int | None = None) -> int:
+        """Rewrite ``table``'s appended segments into one folder per part (see the catalog)."""
+        return self.catalog.compact(table, self.table(table).schema, files)
+
     def mark(self, table: str = FACT_TABLE, default: dt.datetime = INITIAL_MARK) -> dt.datetime:
         """Stored high-water mark of ``table`` (one control row, read as epoch micros)."""
         def read():
