@@ -113,16 +113,27 @@ def clustered_order_layout(spark: SparkSession, source_dir: str, root: str | Non
     return checks.stack(reports)
 
 
+# CSV dialect of exports: a header line, fields quoted when needed, quotes doubled.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+
+
+def export_csv(df: DataFrame, target: str, files: int | None = 1) -> DataFrame:
+    """Write ``df`` as CSV with a header to ``target`` and return it read back.
+
+    Decimals are written in plain notation; text with commas or quotes is
+    quoted.  ``files`` is for small reports meant for people (one file);
+    pass None to keep the frame's partitioning for large exports.
+    """
+    out = df.coalesce(files) if files else df
+    out.write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
+    return df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(target)
+
+
 def report_csv_export(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Write revenue by region as CSV with a header and read the files back."""
     x = Extracts(spark, source_dir)
     report = sales.revenue_by_region(x.orders, x.order_lines, x.stores)
-    target = target or shared_dir(spark, "exports") + "/revenue_by_region"
-    (report.coalesce(1).write.mode("errorifexists")
-     .option("header", True).option("quote", '"').option("escape", '"')
-     .csv(target))
-    return (spark.read.schema(report.schema).option("header", True)
-            .option("quote", '"').option("escape", '"').csv(target))
+    return export_csv(report, target or shared_dir(spark, "exports") + "/revenue_by_region")
 
 
 EXTRACT_TABLES = ("customers", "stores", "products", "purchase_orders", "order_lines")

@@ -176,3 +176,17 @@ def test_surrogate_keys_ignore_partitioning(spark):
     assert a == b
     assert sorted(a.values()) == list(range(11, 2011))
     assert [a[k] for k in sorted(a)] == list(range(11, 2011))
+
+
+def test_csv_export_round_trip_with_awkward_text(spark, tmp_path):
+    from larder.plans.layouts import export_csv
+    # Made-up rows with commas, quotes and a NULL in text, and exact decimals.
+    rows = [("North, upper", 3, D("1234.50"), D("0.01")), ('The "East"', 1, D("0.00"), D("12.35")),
+            (None, 0, D("-7.25"), D("100000.00"))]
+    df = spark.createDataFrame(rows, "region string, orders bigint, revenue decimal(22,2), "
+                                     "avg_line_value decimal(38,2)")
+    back = export_csv(df, str(tmp_path / "out"))
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    text = "".join(p.read_text() for p in (tmp_path / "out").glob("*.csv"))
+    assert text.splitlines()[0] == "region,orders,revenue,avg_line_value"
+    assert '"North, upper"' in text and '"The ""East"""' in text and "100000.00" in text
