@@ -3,9 +3,8 @@
 Each staged row is labelled with the first rule it breaks, in a fixed order;
 NULL fails every rule, a zero price or amount passes, and amounts are not
 compared with quantity x price.  Reference lookups use the operational
-extracts (distinct keys) as left joins.  NULL keys of anonymous sales are
-salted across many shuffle keys; a busy non-NULL key (a house account) is
-split across tasks by AQE's skew-join handling.
+extracts (distinct keys) as left joins.  NULL keys of anonymous sales and
+busy keys (house accounts) are salted across many shuffle keys.
 """
 
 from __future__ import annotations
@@ -32,23 +31,39 @@ STAGED_COLUMNS = ["order_id", "order_line_id", "sale_ts", "customer_id", "produc
                   "quantity", "unit_price", "line_amount", "received_at"]
 
 
-# NULL lookup keys are spread over this many shuffle keys (they never match).
-NULL_KEY_SPREAD = 64
+# NULL lookup keys, and keys holding at least HOT_KEY_ROWS rows, are spread
+# over this many shuffle keys.
+KEY_SPREAD = 64
+HOT_KEY_ROWS = 1_000_000
+# At most this many hot keys are salted; any others are left to AQE's skew split.
+MAX_HOT_KEYS = 1000
 
 
-def flag_known(df: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
+def flag_known(df: DataFrame, parent: DataFrame, key: str, flag: str,
+               hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Left-join a ``flag`` that is true where ``df.key`` exists in ``parent``.
 
-    A NULL key never matches, but a plain join would still send every NULL
-    row to one shuffle partition.  NULL rows are given one of
-    ``NULL_KEY_SPREAD`` salts, which the parent side (salt 0) never carries,
-    so they spread over many tasks and still find no match.
+    Neither NULL keys nor a key holding a large share of the rows may land in
+    one shuffle partition.  NULL rows get negative salts, which the parent
+    side never carries, so they spread over ``KEY_SPREAD`` tasks and still find
+    no match.  Keys with at least ``hot_rows`` rows (found by one partially
+    aggregated count; their number is bounded by rows / ``hot_rows``) get
+    salts 0 to ``KEY_SPREAD - 1`` on this side, and their parent rows are
+    repeated once per salt; every other key joins with salt 0.
     """
-    known = (parent.select(key).filter(F.col(key).isNotNull()).distinct()
-             .select(F.lit(0).alias("__salt"), F.col(key).alias("__key"), F.lit(True).alias(flag)))
-    salt = F.when(F.col(key).isNull(),
-                  1 + F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_KEY_SPREAD))
-                  ).otherwise(F.lit(0))
+    hot = [r[0] for r in (df.filter(F.col(key).isNotNull()).groupBy(key)
+                          .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= hot_rows)
+                          .orderBy(F.col("n").desc()).limit(MAX_HOT_KEYS).collect())]
+    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
+    salt = (F.when(F.col(key).isNull(), -1 - F.pmod(row_hash, F.lit(KEY_SPREAD)))
+            .when(is_hot, F.pmod(row_hash, F.lit(KEY_SPREAD)))
+            .otherwise(F.lit(0)))
+    keys = parent.select(key).filter(F.col(key).isNotNull()).distinct()
+    parent_salt = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(KEY_SPREAD - 1)))
+                            .otherwise(F.array(F.lit(0))))
+    known = keys.select(parent_salt.alias("__salt"), F.col(key).alias("__key"),
+                        F.lit(True).alias(flag))
     salted = df.withColumn("__salt", salt).withColumn("__key", F.coalesce(F.col(key), F.lit(0)))
     return salted.join(known, ["__salt", "__key"], "left").drop("__salt", "__key")
 

@@ -190,3 +190,14 @@ def test_csv_export_round_trip_with_awkward_text(spark, tmp_path):
     text = "".join(p.read_text() for p in (tmp_path / "out").glob("*.csv"))
     assert text.splitlines()[0] == "region,orders,revenue,avg_line_value"
     assert '"North, upper"' in text and '"The ""East"""' in text and "100000.00" in text
+
+
+def test_hot_lookup_keys_are_salted_without_changing_the_result(spark):
+    import os
+    from larder.sources.extracts import Extracts
+    x = Extracts(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    staged = x.staged_sales.select("order_line_id", "received_at", "customer_id")
+    salted = validation.flag_known(staged, x.customers, "customer_id", "known", hot_rows=5)
+    plain = validation.flag_known(staged, x.customers, "customer_id", "known", hot_rows=10 ** 12)
+    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    assert salted.count() == staged.count()
