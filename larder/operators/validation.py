@@ -40,7 +40,7 @@ MAX_HOT_KEYS = 1000
 
 
 def flag_known(df: DataFrame, parent: DataFrame, key: str, flag: str,
-               hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+               hot_rows: int | None = None) -> DataFrame:
     """Left-join a ``flag`` that is true where ``df.key`` exists in ``parent``.
 
     Neither NULL keys nor a key holding a large share of the rows may land in
@@ -49,11 +49,15 @@ def flag_known(df: DataFrame, parent: DataFrame, key: str, flag: str,
     no match.  Keys with at least ``hot_rows`` rows (found by one partially
     aggregated count; their number is bounded by rows / ``hot_rows``) get
     salts 0 to ``KEY_SPREAD - 1`` on this side, and their parent rows are
-    repeated once per salt; every other key joins with salt 0.
+    repeated once per salt; every other key joins with salt 0.  The hot-key
+    count is a job of its own, so it runs only when ``hot_rows`` is given:
+    for lookups into large parents whose keys can be hot, not for small
+    reference tables that are broadcast anyway.
     """
-    hot = [r[0] for r in (df.filter(F.col(key).isNotNull()).groupBy(key)
-                          .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= hot_rows)
-                          .orderBy(F.col("n").desc()).limit(MAX_HOT_KEYS).collect())]
+    hot = [] if hot_rows is None else [
+        r[0] for r in (df.filter(F.col(key).isNotNull()).groupBy(key)
+                       .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= hot_rows)
+                       .orderBy(F.col("n").desc()).limit(MAX_HOT_KEYS).collect())]
     row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
     is_hot = F.col(key).isin(hot) if hot else F.lit(False)
     salt = (F.when(F.col(key).isNull(), -1 - F.pmod(row_hash, F.lit(KEY_SPREAD)))
@@ -71,7 +75,7 @@ def flag_known(df: DataFrame, parent: DataFrame, key: str, flag: str,
 def classify(staged: DataFrame, customers: DataFrame, products: DataFrame,
              stores: DataFrame) -> DataFrame:
     """Every staged row (repeats kept) plus ``violation``, NULL for a clean row."""
-    looked_up = flag_known(staged, customers, "customer_id", "__c")
+    looked_up = flag_known(staged, customers, "customer_id", "__c", hot_rows=HOT_KEY_ROWS)
     looked_up = flag_known(looked_up, products, "product_id", "__p")
     looked_up = flag_known(looked_up, stores, "store_id", "__s")
     checks: list[tuple[str, Column]] = [
