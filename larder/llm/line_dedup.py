@@ -16,7 +16,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm.shared import Staging, keyed_texts, read_table
@@ -145,21 +145,22 @@ def rewrite(batches):
         for text, bitmap in zip(batch.column("text").to_pylist(), batch.column("keep_bitmap").to_pylist()):
             before.append(text.count("\n") + 1)
             kept.append(text if bitmap is None else "\n".join(kept_lines(text, bitmap)))
+        rest = [c for c in batch.schema.names if c not in ("text", "keep_bitmap")]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(before, pa.int64()), batch.column("n_dropped"),
-             pa.array(kept, pa.string())], names=["doc_id", "n_lines", "n_dropped", "kept_text"])
+            [*batch.select(rest).columns, pa.array(before, pa.int64()), pa.array(kept, pa.string())],
+            names=[*rest, "n_lines", "kept_text"])
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
-    """doc_id, n_lines, n_dropped and kept_text of every row of ``docs``."""
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, *keep: Column | str) -> DataFrame:
+    """doc_id, ``keep``, n_dropped, n_lines and kept_text of every row of ``docs``."""
     bitmaps = repeated_line_bitmaps(docs, min_chars).hint("shuffle_hash")
-    joined = (keyed_texts(docs).join(bitmaps, ["doc_id", "text_key"], "left")
-              .select(F.col("doc_id").cast("long"), "text", F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"),
-                      "keep_bitmap"))
-    return joined.mapInArrow(rewrite, "doc_id long, n_lines long, n_dropped long, kept_text string")
+    rows = (keyed_texts(docs, *keep).join(bitmaps, ["doc_id", "text_key"], "left").drop("text_key")
+            .withColumn("n_dropped", F.coalesce("n_dropped", F.lit(0).cast("long"))))
+    results = {"n_lines": F.lit(0).cast("long"), "kept_text": F.lit("")}
+    return rows.mapInArrow(rewrite, rows.drop("text", "keep_bitmap").withColumns(results).schema)
 
 
 def line_dedup_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines counted and dropped per document, with the SHA-256 of the text that stays."""
     kept = drop_repeated_lines(read_table(spark, source_dir, "documents"))
-    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+    return kept.select(F.col("doc_id").cast("long").alias("doc_id"), "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -28,9 +28,9 @@ def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
+def keyed_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
     """Texts with ``text_key``, so that rows sharing a ``doc_id`` are still told apart by text."""
-    rows = texts(docs)
+    rows = texts(docs, *more)
     return rows.withColumn("text_key", F.xxhash64("text"))
 
 
