@@ -95,7 +95,7 @@ def pack_bitmaps(batches):
     for batch in batches:
         maps, counts = [], []
         for dropped in batch.column("dropped").to_pylist():
-            keep = np.ones(max(dropped) + 1, bool)
+            keep = np.ones(max(dropped) // 8 * 8 + 8, bool)  # whole bytes, so that no padding reads as dropped
             keep[dropped] = False
             maps.append(zlib.compress(np.packbits(keep).tobytes()))
             counts.append(len(dropped))
