@@ -26,7 +26,8 @@ def _rehang(edges: DataFrame, larger: bool) -> DataFrame:
     links = moved.select(F.col("b").alias("a"), F.col("least").alias("b"))
     if not larger:
         links = links.unionByName(least.select("a", F.col("least").alias("b")))
-    return links.where("a != b").distinct()
+    links = links.where("a != b")
+    return links if larger else links.distinct()
 
 
 def connected_components(edges: DataFrame, staging: Staging, name: str) -> DataFrame:

@@ -6,9 +6,10 @@ there are chunks must have a chunk with at most one difference.  So every chunk
 indexed once per symbol left out, and all pairs under that distance meet in
 some bucket.  Candidates are confirmed on their full shingle sets.
 
-A bucket is first linked through its smallest document only.  Buckets that then
-belong to one component are done, however large they are; only documents of different
-components that still share a bucket are compared with each other.
+Large groups of copies are not compared pair by pair.  Each bucket's documents are first compared with its
+smallest document, then those still apart with a random one.  Buckets that are then linked as a
+whole are done, however large they are; only documents that still share a bucket without being linked
+are compared with each other.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from larder.llm.shared import Staging, read_table, texts
 
 CHUNKS, CHUNK_SYMBOLS = 8, 5
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
-#: Pairs that differ in more symbols are not compared in full; at a similarity of 0.75 one in ten million does.
-MAX_DISTANCE = 25
+#: Pairs that differ in more symbols are not compared in full; at a similarity of 0.75 one in 25,000 does.
+MAX_DISTANCE = 21
 LANES = SYMBOLS // 4
 FACTORS = np.random.default_rng(3).integers(0, 2 ** 63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SIGNATURE = ", ".join(f"s{i} long" for i in range(LANES))
@@ -180,13 +181,15 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, words_per_shingle:
     buckets = staging.write("buckets", keys.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
                             .mapInArrow(stream_buckets, "key long, node long, first_node long, edge boolean"))
     staging.drop("keys")
-    signatures = nodes.select("node", *lanes)
-    near = signature_distance("x", "y") <= MAX_DISTANCE
+    signatures = nodes.select("node", "n_shingles", *lanes)
+    x, y = F.col("x.n_shingles"), F.col("y.n_shingles")
+    # Sets of very different sizes cannot be similar enough, whatever they share.
+    near = (signature_distance("x", "y") <= MAX_DISTANCE) & (100 * F.least(x, y) >= percent * F.greatest(x, y))
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         """The candidate pairs (a, b) confirmed on full sets, staged."""
         pairs = staging.write(f"{name}-pairs", pairs)
-        ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+        ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         wanted = staging.write(f"{name}-texts", rows.where("doc_id IS NOT NULL").join(ends, "doc_id", "left_semi"))
         both = (pairs.join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -195,32 +198,50 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, words_per_shingle:
         staging.drop(f"{name}-pairs", f"{name}-texts")
         return links
 
+    def close_pairs(pairs: DataFrame) -> DataFrame:
+        """Of pairs (node, centre), those with close signatures, as (a, b, distance)."""
+        return (pairs.join(signatures.alias("x"), F.col("x.node") == pairs["node"])
+                .join(signatures.alias("y"), F.col("y.node") == F.col("centre")).where(near)
+                .select(F.col("x.node").alias("a"), F.col("centre").alias("b"),
+                        signature_distance("x", "y").alias("distance")))
+
+    def still_open(groups: DataFrame, name: str) -> DataFrame:
+        """Bucket rows (key, node, group) of buckets that hold several groups; ``groups`` maps nodes to groups."""
+        labelled = staging.write(f"{name}-labelled", members.join(groups, "node", "left").withColumn(
+            "group", F.coalesce("group", "node")))
+        several = (labelled.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                   .where("low < high").select("key"))
+        return staging.write(name, labelled.join(several, "key"))
+
+    members = buckets.select("key", "node").distinct()
     # A bucket cut by partition bounds has several first nodes; the smallest one links them.
     cut = buckets.where("edge").select("key", F.col("first_node").alias("node")).distinct()
-    smallest = cut.groupBy("key").agg(F.min("node").alias("first_node"))
-    stars = (buckets.select("node", "first_node").unionByName(cut.join(smallest, "key").select("node", "first_node"))
-             .where("node != first_node").distinct())
-    close_stars = (stars.join(signatures.alias("x"), F.col("x.node") == stars["node"])
-                   .join(signatures.alias("y"), F.col("y.node") == F.col("first_node")).where(near)
-                   .select(F.col("x.node").alias("a"), F.col("first_node").alias("b")))
-    close_stars = staging.write("close-stars", close_stars)
-    first_links = linked(close_stars, "star-links")
-    labels = staging.write("labels", connected_components(first_links, staging, "stars"))
-
-    labelled = (buckets.select("key", "node").distinct().join(labels, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
-    labelled = staging.write("labelled", labelled)
-    open_keys = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    remaining = staging.write("remaining", labelled.join(open_keys.where("low < high").select("key"), "key")
-                              .join(signatures, "node"))
+    smallest = cut.groupBy("key").agg(F.min("node").alias("centre"))
+    stars = (buckets.select("node", F.col("first_node").alias("centre"))
+             .unionByName(cut.join(smallest, "key").select("node", "centre")).where("node != centre").distinct())
+    links = linked(close_pairs(stars).select("a", "b"), "first-links")
+    # A group is a set of nodes known to be linked; it need not be a whole component yet.
+    groups = staging.write("groups", links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("group")))
+
+    apart = still_open(groups, "apart")
+    order = F.xxhash64("key", "node")
+    centres = apart.groupBy("key").agg(F.min_by(F.struct(F.col("node").alias("centre"), F.col("group").alias("other")),
+                                                order).alias("c")).select("key", "c.*")
+    tries = close_pairs(apart.join(centres, "key").where(F.col("group") != F.col("other"))
+                        .select("node", "centre").distinct())
+    nearest = tries.groupBy("a").agg(F.min_by("b", F.struct("distance", "b")).alias("b"))
+    second = linked(nearest, "second-links")
+    joined = (second.join(groups.select(F.col("node").alias("b"), "group"), "b", "left")
+              .select(F.col("a").alias("node"), F.coalesce("group", "b").alias("group")))
+    # A node linked now takes its centre's group, if it had none before.
+    groups = staging.write("more-groups", groups.unionByName(joined.join(groups, "node", "left_anti")))
+
+    remaining = still_open(groups, "remaining").join(signatures, "node")
     crossing = (remaining.alias("x").join(remaining.alias("y"), (F.col("x.key") == F.col("y.key"))
-                                          & (F.col("x.component") < F.col("y.component")) & near)
-                .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    tried = close_stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    crossing = crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more_links = linked(crossing.join(tried, ["a", "b"], "left_anti"), "cross-links")
-    staging.drop("remaining", "labelled", "buckets")
-    final = connected_components(first_links.unionByName(more_links), staging, "all")
+                                          & (F.col("x.group") < F.col("y.group")) & near)
+                .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+    third = linked(crossing, "third-links")
+    final = connected_components(links.unionByName(second).unionByName(third), staging, "all")
 
     groups = nodes.select(*same_set, "node").join(final, "node", "left").select(
         *same_set, F.coalesce("component", "node").alias("component_id"))
