@@ -1,12 +1,14 @@
 """Exact money arithmetic.
 
-Spark's ``avg`` on decimals keeps six places and then a second ``round``
-rounds twice; these helpers divide once at full decimal precision and round
-half away from zero, as money reports expect.
+A decimal quotient is itself rounded, so rounding it again can round twice.
+These helpers find the rounded result by whole-number division instead, half
+away from zero, as money reports expect.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,17 +19,22 @@ def _col(c: Column | str) -> Column:
 
 def rounded_ratio(numerator: Column | str, denominator: Column | str, scale: int,
                   precision: int = 38) -> Column:
-    """``round(numerator / denominator, scale)`` as ``decimal(precision, scale)``.
+    """``numerator / denominator`` rounded once to ``scale`` places, as ``decimal(precision, scale)``.
 
-    NULL when the denominator is NULL or zero.
+    NULL when either is NULL or the denominator is zero.
     """
-    num = _col(numerator)
-    den = _col(denominator).cast("decimal(38,0)") if isinstance(denominator, str) else _col(denominator)
-    return F.round(F.try_divide(num, den), scale).cast(f"decimal({precision},{scale})")
+    num = _col(numerator).cast("decimal(28,2)")
+    den = _col(denominator).cast("decimal(24,2)")
+    size = F.when(den != 0, F.abs(den))
+    # round(n / d) is the whole part of (2n + d) / 2d for positive n and d.
+    doubled = F.abs(num) * F.lit(2 * 10 ** scale) + size
+    units = F.call_function("div", doubled, size * F.lit(2)).cast("decimal(20,0)")
+    sign = F.when((num < 0) != (den < 0), F.lit(-1)).otherwise(F.lit(1))
+    unit = F.lit(1).cast("decimal(1,0)") if scale == 0 else F.lit(Decimal(1).scaleb(-scale))
+    return (units * sign * unit).cast(f"decimal({precision},{scale})")
 
 
 def growth_percent(current: Column | str, previous: Column | str, scale: int = 1) -> Column:
-    """``100 * (current - previous) / previous`` rounded; NULL for a NULL or zero base."""
+    """``100 * (current - previous) / previous`` rounded once; NULL for a NULL or zero base."""
     cur, prev = _col(current), _col(previous)
-    ratio = F.try_divide((cur - prev) * F.lit(100), prev)
-    return F.when(prev != 0, F.round(ratio, scale)).cast(f"decimal(38,{scale})")
+    return rounded_ratio((cur - prev) * F.lit(100), prev, scale)

@@ -86,20 +86,10 @@ def resolve_batch(orders: DataFrame, lines: DataFrame, mark: dt.datetime,
     return joined.withColumn("unresolved_reason", reason)
 
 
-def loaded_keys(fact: DataFrame, mark: dt.datetime, lookback: dt.timedelta = dt.timedelta(0),
-                stable_order_dates: bool = True) -> DataFrame:
-    """Line ids of the fact that a batch after ``mark - lookback`` could repeat.
-
-    A loaded line carries its order's sale date, so when an order's timestamp
-    never changes only facts dated on or after the batch's first possible day
-    need checking; the bound is a literal, so old fact files are skipped by
-    their min/max statistics.  ``stable_order_dates=False`` checks every fact.
-    """
-    if not stable_order_dates:
-        return fact.select("order_line_id")
-    first_day = (mark - lookback).astimezone(dt.timezone.utc).date()
-    return fact.filter(F.col("date_key") >= F.lit(int(first_day.strftime("%Y%m%d")))).select(
-        "order_line_id")
+def flag_loaded(batch: DataFrame, fact: DataFrame) -> DataFrame:
+    """Add ``already_loaded``: whether the fact holds the batch line, under whatever sale date."""
+    loaded = fact.select("order_line_id", F.lit(True).alias("already_loaded"))
+    return batch.join(loaded, "order_line_id", "left").fillna(False, "already_loaded")
 
 
 def fact_rows(resolved: DataFrame, promotion_key: int = -1) -> DataFrame:

@@ -31,51 +31,28 @@ STAGED_COLUMNS = ["order_id", "order_line_id", "sale_ts", "customer_id", "produc
                   "quantity", "unit_price", "line_amount", "received_at"]
 
 
-# NULL lookup keys, and keys holding at least HOT_KEY_ROWS rows, are spread
-# over this many shuffle keys.
-KEY_SPREAD = 64
-HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are salted; any others are left to AQE's skew split.
-MAX_HOT_KEYS = 1000
+# Every lookup key is spread over this many shuffle keys.
+KEY_SPREAD = 16
 
 
-def flag_known(df: DataFrame, parent: DataFrame, key: str, flag: str,
-               hot_rows: int | None = None) -> DataFrame:
+def flag_known(df: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
     """Left-join a ``flag`` that is true where ``df.key`` exists in ``parent``.
 
-    Neither NULL keys nor a key holding a large share of the rows may land in
-    one shuffle partition.  NULL rows get negative salts, which the parent
-    side never carries, so they spread over ``KEY_SPREAD`` tasks and still find
-    no match.  Keys with at least ``hot_rows`` rows (found by one partially
-    aggregated count; their number is bounded by rows / ``hot_rows``) get
-    salts 0 to ``KEY_SPREAD - 1`` on this side, and their parent rows are
-    repeated once per salt; every other key joins with salt 0.  The hot-key
-    count is a job of its own, so it runs only when ``hot_rows`` is given:
-    for lookups into large parents whose keys can be hot, not for small
-    reference tables that are broadcast anyway.
+    A key may hold a large share of the rows, so every row takes one of
+    ``KEY_SPREAD`` salts and each parent key, alone without its other columns, is repeated once
+    per salt.  NULL keys are spread in the same way and match nothing.
     """
-    hot = [] if hot_rows is None else [
-        r[0] for r in (df.filter(F.col(key).isNotNull()).groupBy(key)
-                       .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= hot_rows)
-                       .orderBy(F.col("n").desc()).limit(MAX_HOT_KEYS).collect())]
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
-    salt = (F.when(F.col(key).isNull(), -1 - F.pmod(row_hash, F.lit(KEY_SPREAD)))
-            .when(is_hot, F.pmod(row_hash, F.lit(KEY_SPREAD)))
-            .otherwise(F.lit(0)))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(KEY_SPREAD))
     keys = parent.select(key).filter(F.col(key).isNotNull()).distinct()
-    parent_salt = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(KEY_SPREAD - 1)))
-                            .otherwise(F.array(F.lit(0))))
-    known = keys.select(parent_salt.alias("__salt"), F.col(key).alias("__key"),
-                        F.lit(True).alias(flag))
-    salted = df.withColumn("__salt", salt).withColumn("__key", F.coalesce(F.col(key), F.lit(0)))
-    return salted.join(known, ["__salt", "__key"], "left").drop("__salt", "__key")
+    salts = F.array(*[F.lit(i).cast("bigint") for i in range(KEY_SPREAD)])
+    known = keys.select(F.explode(salts).alias("__salt"), key, F.lit(True).alias(flag))
+    return df.withColumn("__salt", salt).join(known, ["__salt", key], "left").select(*df.columns, flag)
 
 
 def classify(staged: DataFrame, customers: DataFrame, products: DataFrame,
              stores: DataFrame) -> DataFrame:
     """Every staged row (repeats kept) plus ``violation``, NULL for a clean row."""
-    looked_up = flag_known(staged, customers, "customer_id", "__c", hot_rows=HOT_KEY_ROWS)
+    looked_up = flag_known(staged, customers, "customer_id", "__c")
     looked_up = flag_known(looked_up, products, "product_id", "__p")
     looked_up = flag_known(looked_up, stores, "store_id", "__s")
     checks: list[tuple[str, Column]] = [

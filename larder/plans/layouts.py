@@ -26,34 +26,18 @@ from larder.sources.extracts import Extracts
 # Rows per write task of a partitioned copy (and per file): bounds file size
 # whatever the partition skew.
 ROWS_PER_TASK = 5_000_000
-# Above this many partition values the copy falls back to a plain hash spread.
-MAX_PARTITION_VALUES = 10_000
 
 
 def write_partitioned(df: DataFrame, path: str, column: str,
-                      rows_per_task: int = ROWS_PER_TASK) -> None:
-    """Write ``df`` partitioned by ``column``, each value spread over as many tasks as it needs.
+                      rows_per_file: int = ROWS_PER_TASK) -> None:
+    """Write ``df`` partitioned by ``column``.
 
-    One small count per partition value (bounded by the number of values)
-    gives each value ``ceil(rows / rows_per_task)`` write tasks: a value holding
-    a third of all rows is written by many tasks, a small one by a single task
-    and a single file, so neither skew nor a flood of tiny files stops the write.
+    Rows are rebalanced on the column: Spark gathers small values into common
+    tasks and splits a value that holds a large share of the rows over several.
     """
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n")).collect()
-    row_hash = F.xxhash64(*[F.col(c) for c in df.columns])
-    if len(counts) > MAX_PARTITION_VALUES:
-        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        spread, tasks = F.pmod(row_hash, F.lit(n)), n
-    else:
-        shares = {r[column]: max(1, -(-int(r["n"]) // rows_per_task)) for r in counts}
-        share = F.lit(1)
-        for value, k in shares.items():
-            if k > 1:
-                share = F.when(F.col(column) == F.lit(value), F.lit(k)).otherwise(share)
-        spread, tasks = F.pmod(row_hash, share), max(1, sum(shares.values()))
-    (df.repartition(tasks, F.col(column), spread)
+    (df.hint("rebalance", column)
      .write.mode("errorifexists")
-     .option("maxRecordsPerFile", rows_per_task)
+     .option("maxRecordsPerFile", rows_per_file)
      .partitionBy(column).parquet(path))
 
 
@@ -113,8 +97,10 @@ def clustered_order_layout(spark: SparkSession, source_dir: str, root: str | Non
     return checks.stack(reports)
 
 
-# CSV dialect of exports: a header line, fields quoted when needed, quotes doubled.
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
+# CSV dialect of exports: a header line, fields quoted when needed, quotes doubled, white space
+# at the ends of a text and line breaks inside it kept.
+CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def export_csv(df: DataFrame, target: str, files: int | None = 1) -> DataFrame:

@@ -9,7 +9,6 @@ source folder and reused by the jobs that only read it.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +27,19 @@ AS_OF = dt.date(2025, 11, 23)
 _BUILT: dict[tuple, str] = {}
 
 
+def _source_version(spark: SparkSession, source_dir: str) -> int:
+    """Changes whenever a file under ``source_dir`` is added, removed or rewritten."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(source_dir)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hash(tuple(sorted(found)))
+
+
 def _memo_key(spark: SparkSession, source_dir: str, as_of: dt.date) -> tuple:
-    return (spark.sparkContext.applicationId, os.path.abspath(source_dir), as_of)
+    return (spark.sparkContext.applicationId, source_dir, _source_version(spark, source_dir), as_of)
 
 
 def fresh_warehouse(spark: SparkSession, label: str = "warehouse") -> Warehouse:
@@ -37,7 +47,7 @@ def fresh_warehouse(spark: SparkSession, label: str = "warehouse") -> Warehouse:
 
 
 def built_warehouse(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> Warehouse:
-    """The warehouse after one nightly refresh from empty over ``source_dir``."""
+    """The warehouse after one nightly refresh from empty over ``source_dir`` as its files are now."""
     key = _memo_key(spark, source_dir, as_of)
     if key not in _BUILT:
         wh = fresh_warehouse(spark)

@@ -198,21 +198,11 @@ class Warehouse:
         return None if added.isEmpty() else ("dim_product", APPEND, added.select(*dim.columns))
 
     def next_promotions(self, promotions: DataFrame):
-        """Type 1: the next promotion dimension when anything differs.
-
-        Old and new contents are compared by row count and an order-independent
-        checksum of their rows.
-        """
+        """Type 1: the next promotion dimension when any row differs, NULLs compared as values."""
         dim = self.table("dim_promotion")
         nxt = dimensions.promotion_dimension(dim, promotions)
-        cols = dim.columns
-
-        def fingerprint(df: DataFrame):
-            return tuple(df.agg(F.count(F.lit(1)),
-                                F.sum(F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(38,0)"))
-                                ).first())
-
-        if fingerprint(nxt.select(*cols)) == fingerprint(dim.select(*cols)):
+        old, new = dim, nxt.select(*dim.columns)
+        if old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty():
             return None
         return ("dim_promotion", REPLACE, nxt)
 
@@ -256,15 +246,10 @@ class Warehouse:
         return [("dim_customer", REPLACE, dim)] + ([control] if control else [])
 
     def publish(self, changes: list) -> None:
-        """Stage every ``(table, mode, frame)`` change and publish them in one commit.
-
-        Dimensions published here are built one row per key, so the key guard
-        of the next fact load trusts their versions instead of re-checking.
-        """
+        """Stage every ``(table, mode, frame)`` change and publish them in one commit."""
         changes = [c for c in changes if c is not None]
         if changes:
             self.catalog.commit([(t, "", mode, self.catalog.stage(t, df)) for t, mode, df in changes])
-            self._known[("unique_dims",)] = (self._dimension_versions(), True)
 
     def _dimension_versions(self) -> tuple:
         return tuple(self._version(t) for t in ("dim_store", "dim_product", "dim_customer"))
@@ -319,23 +304,19 @@ class Warehouse:
                    until: dt.datetime | None = None,
                    now: dt.datetime | None = None,
                    step: str = "load_fact_sales",
-                   nights: list[dt.date] | None = None,
-                   stable_order_dates: bool = True) -> FactLoadResult:
+                   nights: list[dt.date] | None = None) -> FactLoadResult:
         """Load completed lines after the mark into ``fact_sales``.
 
         Lines already in the fact are skipped; lines that no store, current
         product or customer version resolves are kept in
         ``unresolved_sales_lines`` and the dead-letter table.  The mark moves
-        to the latest ``order_ts`` of the batch, resolved or not.  A failure
-        leaves an audit row with status ``failed``.  With
-        ``stable_order_dates`` (orders never change their timestamp) only facts
-        from the batch's first possible day on are checked for repeats;
-        otherwise the whole fact is.
+        to the latest ``order_ts`` of the batch, whether its lines were
+        resolved, unresolved or loaded before.  A failure leaves an audit row
+        with status ``failed``.
         """
         started = dt.datetime.now(dt.timezone.utc)
         try:
-            result, changes = self._load_facts(orders, lines, lookback, until, now or started,
-                                               stable_order_dates)
+            result, changes = self._load_facts(orders, lines, lookback, until, now or started)
             finished = dt.datetime.now(dt.timezone.utc)
             if nights:
                 audit_rows = self._night_audit_rows(step, started, finished, nights, result.per_night)
@@ -385,28 +366,24 @@ class Warehouse:
             raise evolve.RuleViolation(f"duplicated dimension keys: {failed}")
         self._known[("unique_dims",)] = (version, True)
 
-    def _load_facts(self, orders, lines, lookback, until, now, stable_order_dates=True):
+    def _load_facts(self, orders, lines, lookback, until, now):
         self.require_unique_dimension_keys()
         mark = self.mark(FACT_TABLE)
         resolved = facts.resolve_batch(orders, lines, mark, self.table("dim_store"),
                                        self.table("dim_product"), self.table("dim_customer"),
                                        lookback, until)
-        loaded = facts.loaded_keys(self.table("fact_sales"), mark, lookback, stable_order_dates)
         # Pinned once so facts, unresolved lines, mark and counts see one batch.
-        pinned = resolved.join(loaded, "order_line_id", "left_anti").checkpoint(eager=True)
-        nightly = pinned.groupBy(F.col("sale_date").alias("d")).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(F.col("unresolved_reason").isNull()).alias("ok"),
+        batch = facts.flag_loaded(resolved, self.table("fact_sales")).checkpoint(eager=True)
+        pinned = batch.filter(~F.col("already_loaded")).drop("already_loaded")
+        new = ~F.col("already_loaded")
+        nightly = batch.groupBy(F.col("sale_date").alias("d")).agg(
+            F.count_if(new).alias("n"),
+            F.count_if(new & F.col("unresolved_reason").isNull()).alias("ok"),
             F.unix_micros(F.max("order_ts")).alias("latest")).collect()
         per_night = {r["d"]: (int(r["n"]), int(r["ok"])) for r in nightly}
         rows_new = sum(n for n, _ in per_night.values())
         rows_ok = sum(ok for _, ok in per_night.values())
         latest = max((r["latest"] for r in nightly), default=None)
-        if latest is None:
-            # Every batch line may already be loaded (a rerun); the mark still
-            # follows the batch.
-            batch = facts.extract_batch(orders, lines, mark, lookback, until)
-            latest = batch.agg(F.unix_micros(F.max("order_ts"))).first()[0]
         new_mark = mark if latest is None else max(
             mark, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest))
 
@@ -470,7 +447,7 @@ class Warehouse:
 
         prev_id, prev_total = self._recall(("run_log",), "etl_run_log", last_entry)
         if prev_total is None:
-            total = self.table("fact_sales").count()
+            total = self.table("fact_sales").count() + loaded
         else:
             total = prev_total + loaded
         log_id = prev_id + 1

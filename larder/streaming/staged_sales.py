@@ -39,11 +39,10 @@ LINE_ROWS_SCHEMA = ("order_line_id bigint, received_at timestamp, store_id bigin
 
 def staged_stream(spark: SparkSession, landing_dir: str, glob: str = "staged_sales*.parquet",
                   max_files_per_trigger: int = 1) -> DataFrame:
-    """Staged lines as a stream over the files landing in ``landing_dir``."""
+    """Staged lines as a stream over ``landing_dir``, whose extracts are files or folders of part files."""
     return (spark.readStream.schema(schemas.STAGED_SALES)
-            .option("pathGlobFilter", glob)
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing_dir))
+            .parquet(f"{landing_dir.rstrip('/')}/{glob}"))
 
 
 def _run(stream: DataFrame, handler, checkpoint_dir: str) -> None:

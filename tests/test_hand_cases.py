@@ -197,7 +197,7 @@ def test_hot_lookup_keys_are_salted_without_changing_the_result(spark):
     from larder.sources.extracts import Extracts
     x = Extracts(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     staged = x.staged_sales.select("order_line_id", "received_at", "customer_id")
-    salted = validation.flag_known(staged, x.customers, "customer_id", "known", hot_rows=5)
-    plain = validation.flag_known(staged, x.customers, "customer_id", "known", hot_rows=10 ** 12)
-    assert sorted(map(tuple, salted.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    salted = validation.flag_known(staged, x.customers, "customer_id", "known")
+    known = {r[0] for r in x.customers.select("customer_id").collect()}
+    assert all(bool(r.known) == (r.customer_id in known) for r in salted.collect())
     assert salted.count() == staged.count()

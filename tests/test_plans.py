@@ -43,8 +43,6 @@ def test_fact_batch_pushes_the_mark_and_prunes_the_fact(spark, sf_small):
     plan = plan_text(batch)
     assert "GreaterThan(order_ts,2025-06-01" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
-    loaded = plan_text(facts.loaded_keys(wh.table("fact_sales"), mark))
-    assert "GreaterThanOrEqual(date_key,20250601)" in loaded
 
 
 def test_partitioned_copy_prunes_partitions(spark, sf_small):

@@ -292,7 +292,7 @@ def test_partitioned_write_spreads_a_hot_value(spark, tmp_path):
     rows = [(1, i) for i in range(900)] + [(s, i) for s in (2, 3) for i in range(50)]
     df = spark.createDataFrame(rows, "store_key bigint, v bigint")
     path = str(tmp_path / "copy")
-    write_partitioned(df, path, "store_key", rows_per_task=200)
+    write_partitioned(df, path, "store_key", rows_per_file=200)
     files = {d.name: len(list(d.glob("*.parquet"))) for d in (tmp_path / "copy").iterdir() if d.is_dir()}
     assert files["store_key=1"] >= 3 and files["store_key=2"] == 1 and files["store_key=3"] == 1
     back = spark.read.parquet(path)
