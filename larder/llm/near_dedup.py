@@ -8,15 +8,19 @@ some bucket.  Candidates are confirmed on their full shingle sets.
 
 Large groups of copies are not compared pair by pair.  Each bucket's documents are first compared with its
 smallest document, then those still apart with a random one.  Buckets that are then linked as a
-whole are done, however large they are; only documents that still share a bucket without being linked
-are compared with each other.
+whole are done, however large they are.
+
+In the others, documents are told apart by how they differ from one of them, the centre.
+If x is similar to y but not to the centre, more than about half of y's differences are also x's.  So x
+must share one of the rarest half of y's differences, and only such pairs are compared.  Documents that vary a
+common text, each in its own way, thus never meet, although they have most of the text in common.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
@@ -148,6 +152,32 @@ def confirm(words_per_shingle: int, percent: int):
     return run
 
 
+def differences(words_per_shingle: int, percent: int):
+    """Arrow mapper from pairs (a, b) to the shingles that only one of them has.
+
+    ``far`` tells that a and the centre b are not similar enough.  A document that is far from b and similar to a
+    has at least one of any ``enough`` of a's differences: with sizes |a| and |b|, similar sets differ in
+    at most k (|a| + |b|) shingles, k = (100 - percent) / (100 + percent), so the two share
+    more than (differences + k (|b| - |a|)) / 2 of them.
+    """
+    schema = pa.schema([("node", pa.int64()), ("centre", pa.int64()), ("far", pa.bool_()), ("enough", pa.int64()),
+                        ("shingles", pa.list_(pa.int64()))])
+
+    def run(batches):
+        for batch in batches:
+            for a, b, *both in zip(*[batch.column(c).to_pylist() for c in ("a", "b", "text_a", "text_b")]):
+                one, centre = shingle_sets([t.encode("utf-8", "surrogatepass") for t in both], words_per_shingle)
+                apart = np.setxor1d(one, centre, assume_unique=True)
+                common = (len(one) + len(centre) - len(apart)) // 2
+                far = 100 * common < percent * (common + len(apart))
+                shared = (len(apart) * (100 + percent) + (100 - percent) * (len(centre) - len(one))) // (
+                    2 * (100 + percent))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([value], field.type) for value, field in
+                     zip((a, b, far, len(apart) - shared, apart.view(np.int64)), schema)], schema=schema)
+    return run
+
+
 def signature_distance(a: str, b: str) -> Column:
     """How many 16-bit symbols differ between the signatures of two aliased rows."""
     total = F.lit(0)
@@ -186,17 +216,21 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, words_per_shingle:
     # Sets of very different sizes cannot be similar enough, whatever they share.
     near = (signature_distance("x", "y") <= MAX_DISTANCE) & (100 * F.least(x, y) >= percent * F.greatest(x, y))
 
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
-        """The candidate pairs (a, b) confirmed on full sets, staged."""
+    def compared(pairs: DataFrame, name: str, mapper, schema: str) -> DataFrame:
+        """What ``mapper`` finds in the texts of the pairs (a, b), staged."""
         pairs = staging.write(f"{name}-pairs", pairs)
         ends = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         wanted = staging.write(f"{name}-texts", rows.where("doc_id IS NOT NULL").join(ends, "doc_id", "left_semi"))
         both = (pairs.join(wanted.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(wanted.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
                 .select("a", "b", "text_a", "text_b"))
-        links = staging.write(name, both.mapInArrow(confirm(words_per_shingle, percent), "a long, b long"))
+        found = staging.write(name, both.mapInArrow(mapper(words_per_shingle, percent), schema))
         staging.drop(f"{name}-pairs", f"{name}-texts")
-        return links
+        return found
+
+    def linked(pairs: DataFrame, name: str) -> DataFrame:
+        """The candidate pairs (a, b) confirmed on full sets, staged."""
+        return compared(pairs, name, confirm, "a long, b long")
 
     def close_pairs(pairs: DataFrame) -> DataFrame:
         """Of pairs (node, centre), those with close signatures, as (a, b, distance)."""
@@ -214,11 +248,10 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, words_per_shingle:
         return staging.write(name, labelled.join(several, "key"))
 
     members = buckets.select("key", "node").distinct()
-    # A bucket cut by partition bounds has several first nodes; the smallest one links them.
-    cut = buckets.where("edge").select("key", F.col("first_node").alias("node")).distinct()
-    smallest = cut.groupBy("key").agg(F.min("node").alias("centre"))
-    stars = (buckets.select("node", F.col("first_node").alias("centre"))
-             .unionByName(cut.join(smallest, "key").select("node", "centre")).where("node != centre").distinct())
+    # A bucket cut by partition bounds has several first nodes; all its rows go to the smallest one.
+    cut = buckets.where("edge").groupBy("key").agg(F.min("first_node").alias("smallest"))
+    stars = (buckets.join(cut, "key", "left").select("node", F.coalesce("smallest", "first_node").alias("centre"))
+             .where("node != centre").distinct())
     links = linked(close_pairs(stars).select("a", "b"), "first-links")
     # A group is a set of nodes known to be linked; it need not be a whole component yet.
     groups = staging.write("groups", links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("group")))
@@ -231,17 +264,42 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, words_per_shingle:
                         .select("node", "centre").distinct())
     nearest = tries.groupBy("a").agg(F.min_by("b", F.struct("distance", "b")).alias("b"))
     second = linked(nearest, "second-links")
-    joined = (second.join(groups.select(F.col("node").alias("b"), "group"), "b", "left")
-              .select(F.col("a").alias("node"), F.coalesce("group", "b").alias("group")))
-    # A node linked now takes its centre's group, if it had none before.
-    groups = staging.write("more-groups", groups.unionByName(joined.join(groups, "node", "left_anti")))
-
-    remaining = still_open(groups, "remaining").join(signatures, "node")
-    crossing = (remaining.alias("x").join(remaining.alias("y"), (F.col("x.key") == F.col("y.key"))
-                                          & (F.col("x.group") < F.col("y.group")) & near)
-                .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct())
+    groups = staging.write("more-groups", connected_components(links.unionByName(second), staging, "linked")
+                           .withColumnRenamed("component", "group"))
+
+    remaining = still_open(groups, "remaining")
+    # The centre is the document with most links, so that others differ from it little and each in its own way.
+    popular = links.unionByName(second).select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
+    around = remaining.join(popular, "node", "left").groupBy("key").agg(
+        F.min("node").alias("smallest"),
+        F.max_by("node", F.struct(F.coalesce("count", F.lit(0)), -F.col("node"))).alias("centre"))
+    varied = staging.write("varied", remaining.join(around, "key"))
+    # The smallest document was compared with all others at first; the rest needs two groups to be worth comparing.
+    several = (varied.where("node != smallest").groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+               .where("low < high").select("key"))
+    spokes = varied.where("node != centre").join(several, "key").select(F.col("node").alias("a"), F.col("centre").alias("b"))
+    unlike = compared(spokes.distinct(), "differences", differences,
+                      "node long, centre long, far boolean, enough long, shingles array<long>")
+    each = unlike.join(groups, "node", "left").select(
+        "node", F.coalesce("group", "node").alias("group"), "centre", "far", "enough", F.size("shingles").alias("total"),
+        F.explode("shingles").alias("shingle"))
+    # A difference that only one document has cannot be shared; it still counts among the rarest.
+    often = each.groupBy("centre", "shingle").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    document = Window.partitionBy("centre", "node")
+    shared = staging.write("shared-differences", each.join(often, ["centre", "shingle"]).withColumn(
+        "rank", F.row_number().over(document.orderBy("times", "shingle")) + F.col("total")
+        - F.count(F.lit(1)).over(document)).select("centre", "shingle", "node", "group", "far",
+                                                   F.expr("rank <= enough AS rare")))
+    meeting = staging.write("meeting", shared.where("far").alias("x").join(
+        shared.where("rare").alias("y"), ["centre", "shingle"])
+        .where("x.group != y.group AND (x.node > y.node OR NOT y.far)")
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
+    crossing = (meeting.join(signatures.alias("x"), F.col("x.node") == F.col("a"))
+                .join(signatures.alias("y"), F.col("y.node") == F.col("b")).where(near).select("a", "b"))
     third = linked(crossing, "third-links")
-    final = connected_components(links.unionByName(second).unionByName(third), staging, "all")
+    around_centres = unlike.where("NOT far").select(F.col("node").alias("a"), F.col("centre").alias("b"))
+    every = links.unionByName(second).unionByName(third).unionByName(around_centres)
+    final = connected_components(every, staging, "all")
 
     groups = nodes.select(*same_set, "node").join(final, "node", "left").select(
         *same_set, F.coalesce("component", "node").alias("component_id"))
