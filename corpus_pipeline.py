@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.language_id import UNDETERMINED, identify_languages, learn_prototypes
+from larder.llm.language_id import DIMENSIONS, UNDETERMINED, identify_languages, learn_prototypes
 from larder.llm.line_dedup import drop_repeated_lines
 from larder.llm.near_dedup import group_near_duplicates
 from larder.llm.packing import pack
@@ -33,8 +34,11 @@ def with_text(rows: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
 
 
 def drop_undetermined(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep documents in a language; those without text or letters go."""
-    found = identify_languages(docs, learn_prototypes(docs), whole_row(docs))
+    """Keep documents in a language, known or not; those without text or letters go."""
+    labelled = docs.where(F.col("lang") != UNDETERMINED)
+    # If no text has a known language, all texts with letters are as like one language without a profile.
+    prototypes = learn_prototypes(labelled) or {"unknown": np.zeros(DIMENSIONS)}
+    found = identify_languages(docs, prototypes, whole_row(docs))
     return found.where(F.col("lang_pred") != UNDETERMINED).select("document.*")
 
 

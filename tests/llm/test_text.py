@@ -8,8 +8,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from larder.llm import edit_fingerprints, packing, quality, warc
 from larder.llm.boosted_trees import fit_boosted_trees
 from larder.llm.language_id import document_languages, identify_languages
@@ -67,6 +69,12 @@ def test_languages_of_held_out_documents(spark, sf_mid, docs):
     assert {r.lang_pred for r in identify_languages(docs, {}).collect()} == {"und"}
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_documents_with_letters_need_no_language_label(spark, docs, texts, label):
+    kept = corpus_pipeline.drop_undetermined(spark, docs.withColumn("lang", F.lit(label).cast("string")), "")
+    assert {row.doc_id for row in kept.collect()} == {None, *(i for i, t in texts.items() if any(map(str.isalpha, t)))}
+
+
 def test_statistics_and_monotone_trees():
     assert quality.text_statistics("") == (0,) * 7
     assert quality.text_statistics("a b c a b c\na#\n \na#") == (8, 10, 2, 1, 6, 4, 3)
