@@ -3,7 +3,7 @@
 Each page becomes a transaction of three records: the response (or a revisit
 record if an equal payload is stored elsewhere), the request and the crawl's
 metadata.  The last two name the first as concurrent.  Reading parses the records and
-brings each transaction together again as one nested row.
+brings each transaction together again as one nested row, whichever of its records names which.
 """
 
 from __future__ import annotations
@@ -21,11 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.shared import finished_shuffles_removed, read_table
+from larder.llm.components import connected_components
+from larder.llm.shared import Staging, finished_shuffles_removed, read_table
 from larder.session import shared_dir
 
 VERSION = "WARC/1.1"
 CRLF = "\r\n"
+CONCURRENT = "warc-concurrent-to"
 CAPTURE_DATE = "2025-01-01T00:00:00Z"
 RECORD_SCHEMA = ("capture_id string, type string, record_id string, target_uri string, date string, "
                  "digest string, http_head string, payload binary, fields map<string,string>")
@@ -97,7 +99,10 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, page
 
 
 def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers (lower-case names) and block of each record of an uncompressed archive, one at a time."""
+    """Headers (lower-case names) and block of each record of an uncompressed archive, one at a time.
+
+    Only concurrent-to may be repeated; its values are joined with spaces.
+    """
     while line := stream.readline():
         if not line.strip():
             continue
@@ -106,11 +111,41 @@ def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], b
         head = {}
         while (line := stream.readline()).strip():
             name, _, value = line.decode("utf-8", "replace").partition(":")
-            head[name.strip().lower()] = value.strip()
+            name, value = name.strip().lower(), value.strip()
+            head[name] = f"{head[name]} {value}" if name == CONCURRENT and name in head else value
         yield head, stream.read(int(head["content-length"]))
 
 
-def record_row(head: dict[str, str], block: bytes) -> tuple:
+def read_archive(content: pa.Scalar) -> Iterator[tuple[dict[str, str], bytes]]:
+    """The records of one archive file, compressed or not."""
+    stream = io.BufferedReader(pa.BufferReader(pa.py_buffer(content.as_buffer())))
+    return parse_records(gzip.open(stream) if stream.peek(2)[:2] == b"\x1f\x8b" else stream)
+
+
+def transactions(content: pa.Scalar) -> tuple[dict[str, str], set[str]]:
+    """For each record id that one archive file has or names, an id that stands for its transaction; and the ids it has.
+
+    Records belong together if a chain of concurrent-to headers, in either direction, leads from one to the other.
+    """
+    parent: dict[str, str] = {}
+    present = set()
+
+    def top(one: str) -> str:
+        while (above := parent.setdefault(one, one)) != one:
+            parent[one] = parent[above]
+            one = above
+        return one
+
+    for head, _ in read_archive(content):
+        own = head["warc-record-id"]
+        present.add(own)
+        top(own)
+        for other in head.get(CONCURRENT, "").split():
+            parent[top(own)] = top(other)
+    return {one: top(one) for one in parent}, present
+
+
+def record_row(head: dict[str, str], block: bytes, capture_id: str) -> tuple:
     """One record in the columns of ``RECORD_SCHEMA``."""
     kind, http_head, payload, fields = head["warc-type"], None, None, None
     if kind == "metadata":
@@ -121,17 +156,38 @@ def record_row(head: dict[str, str], block: bytes) -> tuple:
         http_head = top.decode("utf-8", "replace")
     else:
         payload = block
-    return (head.get("warc-concurrent-to", head["warc-record-id"]), kind, head["warc-record-id"],
+    return (capture_id, kind, head["warc-record-id"],
             head.get("warc-target-uri"), head.get("warc-date"),
             head.get("warc-payload-digest", "").removeprefix("sha1:") or None, http_head, payload, fields)
 
 
+def links_between_files(files: DataFrame) -> DataFrame | None:
+    """``node`` and ``component`` of the transactions that name records outside their own file; None if there are none."""
+    def run(batches):
+        for batch in batches:
+            for content in batch.column("content"):
+                found, present = transactions(content)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.string()),
+                     pa.array([one in present for one in found], pa.bool_())], names=["a", "b", "present"])
+
+    staging = Staging(files.sparkSession, "warc-links")
+    ids = files.mapInArrow(run, "a string, b string, present boolean")
+    absent = staging.write("absent", ids.where("NOT present").select("a", "b"))
+    if absent.isEmpty():
+        return None
+    homes = ids.where("present").select("a", "b").join(absent.select("a").distinct(), "a", "left_semi")
+    return connected_components(absent.unionByName(homes), staging, "links")
+
+
 def read_captures(spark: SparkSession, path: str, records_at_once: int = 1000) -> DataFrame:
     """One nested row per capture in the archives of ``path``, compressed or not.
 
-    Columns: capture_id, capture (the response or revisit record), requests and
-    metadata (arrays of the records that name it as concurrent, possibly empty).
-    Transactions without a response or revisit record have a NULL capture.
+    Columns: capture_id, capture (the response, revisit or resource record), requests and
+    metadata (arrays of the records linked to it as concurrent, possibly empty).
+    Links count in both directions, over several steps and between files.
+    A transaction that stores several records has a row for each.
+    Transactions without a stored record have a NULL capture.
     """
     kinds = [pa.string()] * 7 + [pa.binary(), pa.map_(pa.string(), pa.string())]
     names = [column.split()[0] for column in RECORD_SCHEMA.split(", ")]
@@ -143,13 +199,10 @@ def read_captures(spark: SparkSession, path: str, records_at_once: int = 1000) -
         rows = []
         for batch in batches:
             for content in batch.column("content"):
-                data = pa.py_buffer(content.as_buffer())
-                stream = io.BufferedReader(pa.BufferReader(data))
-                if stream.peek(2)[:2] == b"\x1f\x8b":
-                    stream = gzip.open(stream)
-                for head, block in parse_records(stream):
+                capture_ids, _ = transactions(content)
+                for head, block in read_archive(content):
                     if head["warc-type"] in ("response", "revisit", "request", "metadata", "resource"):
-                        rows.append(record_row(head, block))
+                        rows.append(record_row(head, block, capture_ids[head["warc-record-id"]]))
                     if len(rows) == records_at_once:
                         yield batch_of(rows)
                         rows = []
@@ -157,12 +210,18 @@ def read_captures(spark: SparkSession, path: str, records_at_once: int = 1000) -
             yield batch_of(rows)
 
     files = spark.read.format("binaryFile").load(path).select("content")
+    records, links = files.mapInArrow(run, RECORD_SCHEMA), links_between_files(files)
+    if links is not None:
+        records = (records.join(links.withColumnRenamed("node", "capture_id"), "capture_id", "left")
+                   .withColumn("capture_id", F.coalesce("component", "capture_id")))
     one = F.struct("type", "record_id", "target_uri", "date", "digest", "http_head", "payload")
     stored = F.col("type").isin("response", "revisit", "resource")
-    return (files.mapInArrow(run, RECORD_SCHEMA).groupBy("capture_id").agg(
-        F.first(F.when(stored, one), ignorenulls=True).alias("capture"),
+    grouped = records.groupBy("capture_id").agg(
+        F.collect_list(F.when(stored, one)).alias("captures"),
         F.collect_list(F.when(F.col("type") == "request", F.struct("record_id", "http_head"))).alias("requests"),
-        F.collect_list(F.when(F.col("type") == "metadata", F.struct("record_id", "fields"))).alias("metadata")))
+        F.collect_list(F.when(F.col("type") == "metadata", F.struct("record_id", "fields"))).alias("metadata"))
+    return (grouped.select("capture_id", F.explode_outer("captures").alias("capture"), "requests", "metadata")
+            .withColumn("capture_id", F.coalesce("capture.record_id", "capture_id")))
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -111,3 +111,22 @@ def test_archives_round_trip(spark, tmp_path):
     assert bytes(captures["9"].capture.payload).decode() == pages[4][2]
     assert captures["2"].capture.digest == warc.payload_digest("<p>é</p>".encode())
     assert all(len(c.requests) == 1 for c in captures.values())
+
+
+@pytest.mark.parametrize("files", [1, 4])
+def test_records_of_a_transaction_meet_whichever_names_which(spark, tmp_path, files):
+    # Made-up records: a response names its request and a screenshot's metadata, a metadata record names the response.
+    uri, http = "http://a.example/", "application/http;msgtype="
+    names = "WARC-Concurrent-To: <q>\r\nWARC-Concurrent-To: <n>\r\n"
+    response = warc.record("response", "<r>", uri, http + "response", "HTTP/1.1 200 OK\r\n\r\nhello")
+    records = [warc.record("request", "<q>", uri, http + "request", "GET / HTTP/1.1\r\n\r\n"),
+               response.replace("Content-Type", names + "Content-Type", 1),
+               warc.record("metadata", "<m>", uri, "application/warc-fields", "a: 1\r\n", WARC_Concurrent_To="<r>"),
+               warc.record("metadata", "<n>", uri, "application/warc-fields", "b: 2\r\n"),
+               warc.record("response", "<other>", uri, http + "response", "HTTP/1.1 200 OK\r\n\r\nalone")]
+    for i in range(files):
+        (tmp_path / f"{i}.warc").write_bytes("".join(r + "\n" for r in records[i::files]).encode())
+    found = {c.capture_id: c for c in warc.read_captures(spark, str(tmp_path)).collect()}
+    assert set(found) == {"<r>", "<other>"} and bytes(found["<r>"].capture.payload) == b"hello"
+    assert [r.record_id for r in found["<r>"].requests] == ["<q>"] and not found["<other>"].requests
+    assert sorted(m.record_id for m in found["<r>"].metadata) == ["<m>", "<n>"]
