@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import math
 
 import numpy as np
@@ -29,6 +30,9 @@ CLASSES = 64
 TEXTS_AT_ONCE = 2000
 #: Below this many unfinished texts, plain loops are faster than array steps.
 FEW = 16
+#: Samples in a band, and from one band's start to the next one's.
+BAND = 8
+STEP = 4
 
 
 @functools.cache
@@ -105,25 +109,44 @@ def fingerprints(texts: list[str]) -> list[str]:
     return out
 
 
+def at_level(print_: str, level: int) -> np.ndarray:
+    """A fingerprint's digits at the places that ``level``, its own or a sparser one, samples too."""
+    own, digits = int(print_[:2], 16), np.frombuffer(print_[2:].encode(), np.uint8)
+    if own == level or not len(digits):
+        return digits
+    # A sample's place is the n-th place of its own level; keep those that the sparser level has too.
+    places = sampled_places(own, 1 << max(12, (len(digits) + 64 << own + 1).bit_length()))[:len(digits)]
+    return digits[np.searchsorted(places, places_below(level, int(places[-1]) + 1))]
+
+
 def likeness(one: str, other: str) -> float:
     """Share of equal samples (0 to 1) at the places both fingerprints sample; places past an end differ."""
     if one == other:
         return 1.0
     level = max(int(one[:2], 16), int(other[:2], 16))
-    parts = []
-    for print_ in (one, other):
-        own, digits = int(print_[:2], 16), np.frombuffer(print_[2:].encode(), np.uint8)
-        if own < level:
-            # A sample's place is the n-th place of its own level; keep those that the sparser level has too.
-            places = sampled_places(own, 1 << max(12, (len(digits) + 64 << own + 1).bit_length()))[:len(digits)]
-            wide = places_below(level, int(places[-1]) + 1) if len(places) else places
-            digits = digits[np.searchsorted(places, wide)]
-        parts.append(digits)
+    parts = [at_level(one, level), at_level(other, level)]
     shorter = min(map(len, parts))
     longer = max(map(len, parts))
     return float((parts[0][:shorter] == parts[1][:shorter]).sum() / longer) if longer else 0.0
 
 
+def bands(print_: str, width: int = BAND, step: int = STEP) -> np.ndarray:
+    """Keys of runs of ``width`` samples, at the fingerprint's own level and at the next sparser one.
+
+    Texts of nearly equal length are at most one level apart, so they share a level.
+    """
+    keys = []
+    for level in (int(print_[:2], 16), int(print_[:2], 16) + 1):
+        digits = at_level(print_, level).astype(np.int64)
+        digits = np.where(digits < 97, digits - 48, digits - 87)
+        starts = np.arange(0, max(len(digits) - width, 0) + 1, step)
+        run = np.zeros(len(starts), np.int64)
+        for k in range(min(width, len(digits))):
+            run = run << 4 | digits[starts + k]
+        keys.append(level << 56 | starts << 40 | run)
+    return np.concatenate(keys)
+
+
 def edit_towards(text: str, following: str) -> str:
     """The text with its second half replaced by as many characters from the start of ``following``."""
     half = len(text) // 2
@@ -205,34 +228,88 @@ def fingerprint_neighbours(docs: DataFrame) -> DataFrame:
             .unionByName(pairs.mapInArrow(close, RESULT_SCHEMA)))
 
 
-def find_near(queries: DataFrame, corpus: DataFrame, min_likeness: float = 0.8, digits: int = 12) -> DataFrame:
-    """Documents whose fingerprint is at least ``min_likeness`` like a query's: query_id, doc_id, likeness.
-
-    Both inputs have doc_id and fingerprint.  Fingerprints are cut into bands of ``digits`` samples.
-    Only fingerprints sharing a band with a query are verified as a whole, and equal
-    fingerprints are compared once.
+def near_in_bucket(band: int, prints: list[str], min_likeness: float) -> list[list[int]]:
+    """For each of the fingerprints that share ``band``: which others are near and share no smaller band with it."""
+    level = band >> 56
+    keys = [{key for key in bands(p).tolist() if key < band} for p in prints]
+    sharing: dict[int, list[int]] = {}
+    for i, own in enumerate(keys):
+        for key in own:
+            sharing.setdefault(key, []).append(i)
+    shared = {key: np.array(those) for key, those in sharing.items() if len(those) > 1}
+    # Two texts are compared at the sparser of their levels, which is the band's or the one below it.
+    dense = np.array([int(p[:2], 16) < level for p in prints])
+    tables = {}
+    for at in {level, level - int(dense.any())}:
+        parts = [at_level(p, at) if int(p[:2], 16) <= at else np.zeros(0, np.uint8) for p in prints]
+        sizes = np.array(list(map(len, parts)))
+        tables[at] = np.zeros((len(prints), sizes.max()), np.uint8), sizes
+        for row, part in zip(tables[at][0], parts):
+            row[:len(part)] = part
+    near: list[list[int]] = [[] for _ in prints]
+    for i in range(len(prints) - 1):
+        new = np.ones(len(prints), bool)
+        new[:i + 1] = False
+        for key in keys[i] & shared.keys():
+            new[shared[key]] = False
+        for at, those in ((level - 1, new & dense), (level, new & ~dense)) if dense[i] else ((level, new),):
+            others = np.flatnonzero(those)
+            if len(others):
+                digits, sizes = tables[at]
+                longer = np.maximum(sizes[others], sizes[i])
+                equal = ((digits[others] == digits[i]) & (digits[i] > 0)).sum(axis=1)
+                for j in others[equal >= min_likeness * longer].tolist():
+                    near[i].append(j)
+                    near[j].append(i)
+    return near
+
+
+def near_documents(prints: DataFrame, min_likeness: float = 0.8) -> DataFrame:
+    """fingerprint and near_documents: the sorted ids of all documents at least ``min_likeness`` like it, its own included.
+
+    ``prints`` has doc_id and fingerprint.  Only fingerprints that share a band are compared, each pair once, in
+    the bucket of the smallest band it shares; buckets with the same members are one.
     """
-    def bands(rows: DataFrame, name: str) -> DataFrame:
-        starts = F.sequence(F.lit(0), F.greatest(F.length(name) - 2 - digits, F.lit(0)), F.lit(digits))
-        pieces = F.transform(starts, lambda start: F.concat(
-            F.substring(name, 1, 2), start.cast("string"), F.lit(":"), F.col(name).substr(start + 3, F.lit(digits))))
-        return rows.select(name).distinct().withColumn("band", F.explode(pieces))
+    staging = Staging(prints.sparkSession, "near-fingerprints")
+    held = staging.write("prints", prints.groupBy("fingerprint").agg(F.collect_set("doc_id").alias("documents"))
+                         .withColumn("print", F.xxhash64("fingerprint")))
 
-    named = queries.select(F.col("doc_id").alias("query_id"), F.col("fingerprint").alias("asked"))
-    candidates = bands(named, "asked").join(bands(corpus, "fingerprint"), "band").select("asked", "fingerprint")
-
-    def verify(batches):
+    def cut(batches):
         for batch in batches:
-            found = [likeness(a, b) for a, b in zip(*(batch.column(c).to_pylist() for c in batch.schema.names))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())],
-                                             names=[*batch.schema.names, "likeness"])
-
-    near = (candidates.distinct().mapInArrow(verify, "asked string, fingerprint string, likeness double")
-            .where(F.col("likeness") >= min_likeness))
-    return (named.join(near, "asked").join(corpus.select("doc_id", "fingerprint"), "fingerprint")
-            .select("query_id", "doc_id", "likeness"))
+            keys = [bands(p) for p in batch.column("fingerprint").to_pylist()]
+            owners = np.repeat(batch.column("print").to_numpy(zero_copy_only=False), list(map(len, keys)))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(owners)], names=["band", "print"])
+
+    def compare(batches):
+        def rows():
+            for batch in batches:
+                yield from zip(*(batch.column(c).to_pylist() for c in ("band", "fingerprint", "documents")))
+
+        for band, members in itertools.groupby(rows(), key=lambda row: row[0]):
+            _, own, documents = zip(*members)
+            documents = [np.array(d, np.int64) for d in documents]
+            found = [(p, np.concatenate([documents[j] for j in near]))
+                     for p, near in zip(own, near_in_bucket(band, own, min_likeness)) if near]
+            for at in range(0, len(found), 500):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([p for p, _ in found[at:at + 500]], pa.string()),
+                     pa.array([d for _, d in found[at:at + 500]], pa.list_(pa.int64()))], names=["fingerprint", "near"])
+
+    buckets = (held.select("fingerprint", "print").mapInArrow(cut, "band long, print long")
+               .groupBy("band").agg(F.sort_array(F.collect_list("print")).alias("prints")).where(F.size("prints") > 1)
+               .groupBy("prints").agg(F.min("band").alias("band")))
+    members = buckets.select("band", F.explode("prints").alias("print")).join(held, "print")
+    near = (members.select("band", "fingerprint", "documents").repartition("band").sortWithinPartitions("band")
+            .mapInArrow(compare, "fingerprint string, near array<long>")
+            .groupBy("fingerprint").agg(F.flatten(F.collect_list("near")).alias("near")))
+    every = F.concat("documents", F.coalesce("near", F.array().cast("array<long>")))
+    return staging.write("near", held.join(near, "fingerprint", "left").select(
+        "fingerprint", F.array_sort(F.array_distinct(every)).alias("near_documents")))
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fingerprints of all documents, with their likeness to an edited copy and to the next document."""
-    return fingerprint_neighbours(read_table(spark, source_dir, "documents"))
+    """Fingerprints of all documents, their likeness to an edited copy and to the next document, and all near documents."""
+    found = fingerprint_neighbours(read_table(spark, source_dir, "documents"))
+    near = near_documents(found.select("doc_id", "fingerprint"))
+    others = F.filter("near_documents", lambda other: ~other.eqNullSafe(F.col("doc_id")))
+    return found.join(near, "fingerprint").select(*RESULT, others.alias("near_documents"))

@@ -99,6 +99,26 @@ def test_fingerprints_follow_edits(docs, texts):
     assert edit_fingerprints.likeness(same, near) > 0.7 > 0.3 > edit_fingerprints.likeness(same, other)
 
 
+def test_near_documents_equal_a_comparison_of_all_pairs(spark):
+    # Made-up texts around a step in sampling density, each with copies that differ in more and more places.
+    chance = random.Random(3)
+    texts = ["", "", "ab", "ab"]
+    for size in (60, 125, 505, 1015, 2700):
+        text = [chance.choice("abcdefgh ") for _ in range(size)]
+        for _ in range(12):
+            texts.append("".join(text))
+            text[chance.randrange(size)] = chance.choice(["x", "", "yz"])
+            text.extend(chance.choice("abcdefgh ") for _ in range(size // 100))
+    prints = edit_fingerprints.fingerprints(texts)
+    expected = {(i, j) for i, a in enumerate(prints) for j, b in enumerate(prints)
+                if edit_fingerprints.likeness(a, b) >= 0.8}
+    assert any(prints[i][:2] != prints[j][:2] for i, j in expected)
+    near = edit_fingerprints.near_documents(
+        spark.createDataFrame(list(enumerate(prints)), "doc_id long, fingerprint string")).collect()
+    found = {(i, j) for row in near for i in row.near_documents if prints[i] == row.fingerprint for j in row.near_documents}
+    assert found <= expected and len(found) >= 0.98 * len(expected)
+
+
 def test_archives_round_trip(spark, tmp_path):
     # Made-up pages; one holds text that looks like a record of its own.
     pages = [(5, "http://a.example/x y", "<p>é</p>"), (2, None, "<p>é</p>"), (7, "http://[b", None), (8, "u", ""),
