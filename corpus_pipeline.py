@@ -56,10 +56,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def drop_known_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Remove passages of 100 bytes or more that the corpus has earlier; every document stays."""
-    kept = remove_repeated_passages(docs, 100, whole_row(docs))
-    # A passage may end inside a character; what is left of the character goes too.
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return with_text(kept, docs, text)
+    kept = remove_repeated_passages(docs, 100, whole_row(docs), whole_characters=True)
+    return with_text(kept, docs, F.col("kept").cast("string"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

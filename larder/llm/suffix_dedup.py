@@ -130,15 +130,18 @@ def settle_by_suffixes(length: int):
     return run
 
 
-def cut_spans(batches):
-    """Texts as bytes without their repeated spans."""
+def cut_spans(batches, whole_characters: bool = False):
+    """Texts as bytes without their repeated spans, and without characters cut in part if only whole ones may stay."""
     for batch in batches:
         kept, sizes, removed, spans = [], [], [], []
         for text, starts, stops in zip(*(batch.column(c).to_pylist() for c in ("text", "starts", "stops"))):
             data = text.encode("utf-8", "surrogatepass")
             cuts = merge_spans(np.array(starts), np.minimum(stops, len(data))) if starts else []
             edges = [0, *[edge for cut in cuts for edge in cut], len(data)]
-            kept.append(b"".join([data[a:b] for a, b in zip(edges[::2], edges[1::2])]))
+            pieces = [data[a:b] for a, b in zip(edges[::2], edges[1::2])]
+            if whole_characters and cuts:
+                pieces = [piece.decode("utf-8", "ignore").encode() for piece in pieces]
+            kept.append(b"".join(pieces))
             sizes.append(len(data))
             removed.append(len(data) - len(kept[-1]))
             spans.append(len(cuts))
@@ -148,12 +151,14 @@ def cut_spans(batches):
              pa.array(kept, pa.binary())], names=[*rest, "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 100, *keep: Column | str) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 100, *keep: Column | str,
+                             whole_characters: bool = False) -> DataFrame:
     """doc_id, ``keep``, n_bytes, n_removed, n_spans and kept (the bytes that stay) of every row of ``docs``.
 
     A byte is removed if a passage of ``length`` UTF-8 bytes covering it also starts earlier: in a document with a
     smaller doc_id or earlier in the same one.  NULL and empty texts, and texts
     shorter than a passage, lose nothing, nor do rows without a doc_id.  Rows repeating a doc_id are one document.
+    With ``whole_characters``, what a removed passage leaves of a character at its edges goes too.
     """
     passages = Passages(text_bytes, window=length, run=length // 3, within=True)
     staging = Staging(docs.sparkSession, "suffix-dedup")
@@ -161,7 +166,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, *keep: Column |
     rows = keyed_texts(docs, *keep).join(spans.hint("shuffle_hash"), ["doc_id", "text_key"], "left").drop("text_key")
     counts = {"n_bytes": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "n_spans": F.lit(0).cast("long"),
               "kept": F.lit(b"")}
-    return rows.mapInArrow(cut_spans, rows.drop("text", "starts", "stops").withColumns(counts).schema)
+    return rows.mapInArrow(lambda batches: cut_spans(batches, whole_characters), rows.drop("text", "starts", "stops").withColumns(counts).schema)
 
 
 def suffix_dedup_report(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import corpus_pipeline
 from larder.llm.line_dedup import drop_repeated_lines
 from larder.llm.near_dedup import group_near_duplicates
 from larder.llm.passage_dedup import remove_known_passages
@@ -78,6 +79,15 @@ def test_suffix_arrays_remove_repeated_bytes(docs, texts, no_docs):
     assert remove_repeated_passages(no_docs).count() == 0
 
 
+def test_passages_leave_whole_characters_and_replacement_characters(spark):
+    # Made-up texts with replacement characters; the shared bytes begin and end inside characters of two bytes.
+    passage = "".join(chr(97 + i * i * 7 % 26) + str(i) for i in range(80))
+    rows = [(1, f"one \ufffd é{passage}é"), (2, f"two \ufffd ©{passage}è end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_id(corpus_pipeline.drop_known_passages(spark, docs, ""), "text")
+    assert found == {1: (rows[0][1],), 2: ("two \ufffd  end",)}
+
+
 def test_suffix_automata_remove_known_passages(docs, texts, no_docs):
     words = {i: t.encode().split() for i, t in texts.items()}
     gone = removed(words, 50, within=False)
