@@ -42,11 +42,11 @@ class Staging:
         self.root = shared_dir(spark, label)
         self._written: set[str] = set()
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a table of this run and return a frame that reads it."""
+    def write(self, name: str, df: DataFrame, *partition_by: str) -> DataFrame:
+        """Write ``df`` as a table of this run, in a folder for each value of ``partition_by``, and return it read back."""
         path = f"{self.root}/{name}"
         with finished_shuffles_removed(self.spark):
-            df.write.mode("errorifexists").parquet(path)
+            df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         self._written.add(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
