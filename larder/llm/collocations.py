@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.llm.bitmaps import empty_bitmap, in_bitmap, to_bitmap
 from larder.llm.hashing import BASE, BYTE_VALUES, LOWER, SpanHashes, blocks, mix
 from larder.llm.shared import Staging, read_table
 
 LONGEST = 5
 SHARDS = 3
-BITMAP_BITS = 25
 CHUNK_WORDS = 1 << 20
 IS_SPACE = np.isin(np.arange(256), [9, 32])
 ENDS_PIECE = np.isin(np.arange(256), [10, 11, 12, 13, *b".,;:!?"])
@@ -64,11 +64,6 @@ def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["lang", "n_words", "words"])
 
 
-def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    slots = hashes >> np.uint64(64 - BITMAP_BITS)
-    return (bitmap[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
 def extend(phrases: np.ndarray, words: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
     """Hashes of the phrases of ``size`` words at ``places``, from those one word shorter."""
     return mix(phrases[places] * np.uint64(BASE) + words[places + size - 1])
@@ -157,20 +152,9 @@ def name_phrases(listed: np.ndarray):
     return run
 
 
-def to_bitmap(phrases: DataFrame) -> np.ndarray:
-    """The bitmap of a frame's ``phrase`` hashes; its size is fixed, whatever the number of phrases."""
-    slot = F.shiftrightunsigned("phrase", 64 - BITMAP_BITS)
-    filled = phrases.groupBy(F.shiftright(slot, 6).alias("place")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(phrase, {64 - BITMAP_BITS}) & 63 as int))")).alias("bits")).toArrow()
-    bitmap = np.zeros(1 << BITMAP_BITS - 6, np.uint64)
-    bitmap[filled.column("place").to_numpy()] = filled.column("bits").to_numpy().view(np.uint64)
-    return bitmap
-
-
 def count_frequent_phrases(words: DataFrame, staging: Staging, threshold: int, shards: int) -> DataFrame:
     """lang, size, phrase and n of all phrases that occur ``threshold`` times or more."""
-    empty = np.zeros(1 << BITMAP_BITS - 6, np.uint64)
-    frequent = [empty]  # as it was before each scan
+    frequent = [empty_bitmap()]  # as it was before each scan
     counters, scan, changed = None, 0, 0
     while scan < changed + shards:
         settled = frequent[max(0, scan - shards)]
@@ -184,7 +168,7 @@ def count_frequent_phrases(words: DataFrame, staging: Staging, threshold: int, s
             F.sum("n").alias("n"), F.min("since").alias("since")).where((F.col("n") >= threshold) | (F.col("since") > scan - shards + 1)))
         if scan:
             staging.drop(f"counters-{scan - 1}")
-        bitmap = to_bitmap(counters.where((F.col("n") >= threshold) & (F.col("size") < LONGEST)))
+        bitmap = to_bitmap(counters.where((F.col("n") >= threshold) & (F.col("size") < LONGEST)), F.col("phrase"))
         scan += 1
         if (bitmap != frequent[-1]).any():
             changed = scan
@@ -236,7 +220,7 @@ def mine_collocations(docs: DataFrame, threshold: int = 100, most: int = 2000, s
     hashed = rows.mapInArrow(hash_texts, "lang string, n_words long, words binary")
     words = staging.write("words", hashed.withColumn("shard", (F.monotonically_increasing_id() % shards).cast("int")), "shard")
     found = staging.write("found", count_frequent_phrases(words, staging, threshold, shards))
-    named = rows.mapInArrow(name_phrases(to_bitmap(found.where("size > 1"))),
+    named = rows.mapInArrow(name_phrases(to_bitmap(found.where("size > 1"), F.col("phrase"))),
                             "phrase long, size int, head long, tail long, text string").distinct()
     totals = words.groupBy("lang").agg(F.sum("n_words").alias("total"))
     scored = staging.write("scored", score_phrases(found, staging.write("named", named), totals, staging))

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.bitmaps import prefilter
 from larder.llm.shared import Staging
 
 BLOCK_PAIRS = 256
@@ -50,8 +51,9 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, describe: Callable[[list[b
                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
     wanted = dealt.select(F.col("a").alias("doc_id"), "a", "b", "block").unionByName(
         leads.select(F.col("b").alias("doc_id"), "a", "b", "block"))
-    rows = (texts.join(wanted, "doc_id").select("a", "b", "block", "text")
+    wanted = staging.write(f"{name}-wanted", wanted)
+    rows = (prefilter(texts, "doc_id", wanted).join(wanted, "doc_id").select("a", "b", "block", "text")
             .repartition("b", "block").sortWithinPartitions("b", "block", F.asc_nulls_first("a")))
     found = staging.write(name, rows.mapInArrow(keep_similar(describe, percent), "a long, b long"))
-    staging.drop(f"{name}-pairs")
+    staging.drop(f"{name}-pairs", f"{name}-wanted")
     return found
