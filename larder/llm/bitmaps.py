@@ -37,10 +37,10 @@ def prefilter(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
 
     For a join of a few wide rows: most rows that match nothing are gone before the shuffle.
     """
-    bitmap = to_bitmap(wanted, F.xxhash64(column))
+    bitmap, columns = to_bitmap(wanted, F.xxhash64(column)), df.columns
 
     def keep(batches):
         for batch in batches:
             mask = in_bitmap(bitmap, batch.column("__hash").to_numpy().view(np.uint64))
-            yield batch.filter(pa.array(mask)).select(df.columns)
+            yield batch.filter(pa.array(mask)).select(columns)
     return df.withColumn("__hash", F.xxhash64(column)).mapInArrow(keep, df.schema)
