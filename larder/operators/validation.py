@@ -3,8 +3,7 @@
 Each staged row is labelled with the first rule it breaks, in a fixed order;
 NULL fails every rule, a zero price or amount passes, and amounts are not
 compared with quantity x price.  Reference lookups use the operational
-extracts (distinct keys) as left joins.  NULL keys of anonymous sales and
-busy keys (house accounts) are salted across many shuffle keys.
+extracts and look each distinct key up once.
 """
 
 from __future__ import annotations
@@ -31,22 +30,16 @@ STAGED_COLUMNS = ["order_id", "order_line_id", "sale_ts", "customer_id", "produc
                   "quantity", "unit_price", "line_amount", "received_at"]
 
 
-# Every lookup key is spread over this many shuffle keys.
-KEY_SPREAD = 16
-
-
 def flag_known(df: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
-    """Left-join a ``flag`` that is true where ``df.key`` exists in ``parent``.
+    """Add ``flag``, true where ``df.key`` exists in ``parent`` and NULL elsewhere.
 
-    A key may hold a large share of the rows, so every row takes one of
-    ``KEY_SPREAD`` salts and each parent key, alone without its other columns, is repeated once
-    per salt.  NULL keys are spread in the same way and match nothing.
+    The distinct keys of ``df`` are looked up once; only those without a parent, usually few, are joined back.  So
+    a key with a large share of the rows is one row in the lookup.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(KEY_SPREAD))
-    keys = parent.select(key).filter(F.col(key).isNotNull()).distinct()
-    salts = F.array(*[F.lit(i).cast("bigint") for i in range(KEY_SPREAD)])
-    known = keys.select(F.explode(salts).alias("__salt"), key, F.lit(True).alias(flag))
-    return df.withColumn("__salt", salt).join(known, ["__salt", key], "left").select(*df.columns, flag)
+    keys = df.select(key).filter(F.col(key).isNotNull()).distinct()
+    missing = keys.join(parent.select(key), key, "left_anti").withColumn("__missing", F.lit(True))
+    known = F.when(F.col(key).isNotNull() & F.col("__missing").isNull(), F.lit(True))
+    return df.join(missing, key, "left").select(*df.columns, known.alias(flag))
 
 
 def classify(staged: DataFrame, customers: DataFrame, products: DataFrame,

@@ -13,10 +13,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators import checks, profiling, sales, validation
+from larder.operators import checks, profiling, sales
 from larder.plans.star import built_warehouse
 from larder.session import shared_dir
 from larder.sources import schemas
@@ -140,37 +142,32 @@ REGIONS = ("North", "South", "East", "West")
 STATUSES = ("completed", "cancelled", "returned")
 
 
+# Columns that a source row may leave empty.
+OPTIONAL = {"customers": ("email",)}
+
+
 def table_rule_counts(table_name: str, df: DataFrame, key: str, row_rules: dict,
                       references: dict) -> DataFrame:
-    """Violations of one table's rules in one pass, one row per rule.
+    """Violations of one table's rules, one row per rule.
 
-    Rows are grouped on the table's key: the group sizes give duplicated key
-    values (``pk_unique``), and the same aggregation sums each row rule and
-    each reference rule (a non-NULL value missing from its parent), so the
-    table is scanned once.  A rule on a NULL value passes.
+    Rules on single rows, ``not_null`` among them, are summed in one scan.  Duplicated keys (``pk_unique``)
+    and references read their key column alone, and each distinct key is looked up once.  Except for
+    ``not_null``, a rule on a NULL value passes.
     """
-    flagged = df
-    failures = {"pk_unique": None}
-    for name, (column, parent) in references.items():
-        flagged = validation.flag_known(flagged, parent, column, f"__{name}")
-        failures[name] = F.col(column).isNotNull() & F.col(f"__{name}").isNull()
-    for name, broken in row_rules.items():
-        failures[name] = F.coalesce(broken, F.lit(False))
-    rules = [n for n in failures if n != "pk_unique"]
-    per_key = flagged.groupBy(key).agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(failures[n]).alias(n) for n in rules])
-    totals = per_key.agg(
-        F.count_if(F.col(key).isNotNull() & (F.col("__rows") > 1)).alias("pk_unique"),
-        *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in rules])
-    names = ["pk_unique", *rules]
-    stacked = ", ".join(f"'{n}', cast({n} as bigint)" for n in names)
-    return totals.selectExpr(f"stack({len(names)}, {stacked}) as (rule_name, failed)").select(
-        F.lit(table_name).alias("table_name"), "rule_name", "failed")
+    required = [F.col(c).isNull() for c in df.columns if c not in OPTIONAL.get(table_name, ())]
+    broken = {"not_null": reduce(Column.__or__, required), **row_rules}
+    counts = df.agg(*[F.count_if(F.coalesce(rule, F.lit(False))).alias(name) for name, rule in broken.items()])
+    stacked = ", ".join(f"'{name}', {name}" for name in broken)
+    parts = [counts.selectExpr(f"stack({len(broken)}, {stacked}) as (rule_name, failed)"),
+             profiling.duplicated_key_count(df, [key]).select(F.lit("pk_unique").alias("rule_name"), "failed")]
+    parts += [checks.orphan_count(df.filter(F.col(column).isNotNull()), column, parent).select(
+        F.lit(name).alias("rule_name"), "failed") for name, (column, parent) in references.items()]
+    return checks.stack(parts).select(F.lit(table_name).alias("table_name"), "rule_name",
+                                      F.col("failed").cast("bigint").alias("failed"))
 
 
 def source_rule_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violations of the source's key, check and reference rules, one row per rule."""
+    """Violations of the source's key, not-null, check and reference rules, one row per rule."""
     c, s, p = tables["customers"], tables["stores"], tables["products"]
     o, ol = tables["purchase_orders"], tables["order_lines"]
     return checks.stack([

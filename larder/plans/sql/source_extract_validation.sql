@@ -14,3 +14,8 @@ UNION ALL SELECT 'order_lines', 'order_exists', (SELECT COUNT(*) FROM order_line
 UNION ALL SELECT 'order_lines', 'product_exists', (SELECT COUNT(*) FROM order_lines l WHERE l.product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = l.product_id))::BIGINT
 UNION ALL SELECT 'order_lines', 'quantity_positive', (SELECT COUNT(*) FROM order_lines WHERE quantity <= 0)::BIGINT
 UNION ALL SELECT 'order_lines', 'line_amount_nonnegative', (SELECT COUNT(*) FROM order_lines WHERE line_amount < 0)::BIGINT
+UNION ALL SELECT 'customers', 'not_null', (SELECT COUNT(*) FROM customers WHERE customer_id IS NULL OR full_name IS NULL OR city IS NULL OR segment IS NULL OR signup_date IS NULL)::BIGINT
+UNION ALL SELECT 'stores', 'not_null', (SELECT COUNT(*) FROM stores WHERE store_id IS NULL OR store_name IS NULL OR region IS NULL)::BIGINT
+UNION ALL SELECT 'products', 'not_null', (SELECT COUNT(*) FROM products WHERE product_id IS NULL OR product_name IS NULL OR category IS NULL OR unit_price IS NULL)::BIGINT
+UNION ALL SELECT 'purchase_orders', 'not_null', (SELECT COUNT(*) FROM purchase_orders WHERE order_id IS NULL OR customer_id IS NULL OR store_id IS NULL OR order_ts IS NULL OR status IS NULL)::BIGINT
+UNION ALL SELECT 'order_lines', 'not_null', (SELECT COUNT(*) FROM order_lines WHERE order_line_id IS NULL OR order_id IS NULL OR product_id IS NULL OR quantity IS NULL OR line_amount IS NULL)::BIGINT

@@ -1,11 +1,17 @@
-"""Order-insensitive comparison of Spark results with expected rows."""
+"""Order-insensitive comparison of Spark results with expected rows, and DuckDB views to get them from."""
 
 from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
 from collections import Counter
 
+import duckdb
+
+TABLES = ["customers", "customer_snapshots", "stores", "products", "promotions",
+          "purchase_orders", "order_lines", "order_status_changes", "line_promotions", "staged_sales", "run_audit"]
+
 
 def _norm(value):
     if isinstance(value, decimal.Decimal):
@@ -51,3 +57,14 @@ def assert_same(spark_df, expected_rows, ordered_by: list[str] | None = None):
     ok, msg = same_rows(rows, expected_rows)
     assert ok, msg
     return rows
+
+
+def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
+    """A DuckDB connection with one view per extract of ``source_dir``."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(source_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con

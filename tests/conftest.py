@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, test-data folders, DuckDB views."""
+"""Shared fixtures: one local Spark session and test-data folders."""
 
 from __future__ import annotations
 
@@ -8,14 +8,10 @@ import time
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-import duckdb
 import pytest
 
 from larder.session import build_session
 
-TABLES = ["customers", "customer_snapshots", "stores", "products", "promotions",
-          "purchase_orders", "order_lines", "staged_sales", "run_audit"]
-
 
 def data_dir(name: str) -> str:
     """Folder of one data set (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
@@ -42,14 +38,3 @@ def sf_mid() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return data_dir("odd")
-
-
-def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with one view per extract of ``source_dir``."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(source_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -192,12 +192,12 @@ def test_csv_export_round_trip_with_awkward_text(spark, tmp_path):
     assert '"North, upper"' in text and '"The ""East"""' in text and "100000.00" in text
 
 
-def test_hot_lookup_keys_are_salted_without_changing_the_result(spark):
+def test_lookups_flag_known_keys(spark):
     import os
     from larder.sources.extracts import Extracts
     x = Extracts(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
     staged = x.staged_sales.select("order_line_id", "received_at", "customer_id")
-    salted = validation.flag_known(staged, x.customers, "customer_id", "known")
+    flagged = validation.flag_known(staged, x.customers, "customer_id", "known")
     known = {r[0] for r in x.customers.select("customer_id").collect()}
-    assert all(bool(r.known) == (r.customer_id in known) for r in salted.collect())
-    assert salted.count() == staged.count()
+    assert all(bool(r.known) == (r.customer_id in known) for r in flagged.collect())
+    assert flagged.count() == staged.count()

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck
-from compare import assert_same
+from compare import assert_same, duck
 from larder.plans import reports
 from larder.plans import sql as reference_sql
 

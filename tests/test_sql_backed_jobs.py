@@ -5,8 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck
-from compare import assert_same
+from compare import assert_same, duck
 from larder.plans import layouts, monitoring, star, validation
 from larder.plans import sql as reference_sql
 from larder.streaming import staged_sales as streams
