@@ -11,7 +11,7 @@ back to orders on the pair, which spreads that customer over as many shuffle
 keys as it has sale days.  Lines then join their order on ``order_id``.
 Store and current-product lookups join small dimensions that Catalyst and AQE
 broadcast from their measured size.  Insert-if-absent checks the batch
-against the fact's line ids from the batch's first possible sale day on.
+against all line ids of the fact, whatever their sale date.
 """
 
 from __future__ import annotations
@@ -66,29 +66,54 @@ def resolve_batch(orders: DataFrame, lines: DataFrame, mark: dt.datetime,
     picked = (orders.filter(cond)
               .select("order_id", "order_ts", "customer_id", "store_id",
                       utc_date("order_ts").alias("sale_date")))
-    versions = dim_customer.select(F.col("customer_id").alias("v_customer_id"), "customer_key",
+    keyed_orders = with_customer_and_store(picked, dim_store, dim_customer)
+    joined = (lines.select("order_line_id", "order_id", "product_id", "quantity", "line_amount")
+              .join(keyed_orders, "order_id"))
+    return with_product_and_reason(joined, dim_product)
+
+
+def with_customer_and_store(sales: DataFrame, dim_store: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Add the keys of the store and of the customer version on ``sale_date``, NULL where there is none.
+
+    When ``dim_customer`` tells on which date each version was opened, ``opened_on`` is added too.
+    """
+    found = ["customer_key", *[c for c in ("opened_on",) if c in dim_customer.columns]]
+    versions = dim_customer.select(F.col("customer_id").alias("v_customer_id"), *found,
                                    "valid_from", "valid_to")
-    pairs = picked.select("customer_id", "sale_date").distinct()
+    pairs = sales.select("customer_id", "sale_date").distinct()
     pair_keys = (pairs.join(versions,
                             (F.col("customer_id") == F.col("v_customer_id"))
                             & (F.col("sale_date") >= F.col("valid_from"))
                             & (F.col("sale_date") < F.col("valid_to")))
-                 .select("customer_id", "sale_date", "customer_key"))
-    keyed_orders = (picked.join(pair_keys, ["customer_id", "sale_date"], "left")
-                    .join(dim_store.select("store_id", "store_key"), "store_id", "left"))
+                 .select("customer_id", "sale_date", *found))
+    return (sales.join(pair_keys, ["customer_id", "sale_date"], "left")
+            .join(dim_store.select("store_id", "store_key"), "store_id", "left"))
+
+
+def with_product_and_reason(sales: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Add the current product's key and price, and why a line is unresolved (NULL if it is not)."""
     products = dim_product.filter("is_current").select("product_id", "product_key", "unit_price")
-    joined = (lines.select("order_line_id", "order_id", "product_id", "quantity", "line_amount")
-              .join(keyed_orders, "order_id")
-              .join(products, "product_id", "left"))
     reason = (F.when(F.col("store_key").isNull(), F.lit(UNKNOWN_STORE))
               .when(F.col("product_key").isNull(), F.lit(NO_CURRENT_PRODUCT))
               .when(F.col("customer_key").isNull(), F.lit(NO_CUSTOMER_VERSION)))
-    return joined.withColumn("unresolved_reason", reason)
+    return sales.join(products, "product_id", "left").withColumn("unresolved_reason", reason)
+
+
+def resolve_lines(lines: DataFrame, dim_store: DataFrame, dim_product: DataFrame,
+                  dim_customer: DataFrame) -> DataFrame:
+    """Lines that carry order, customer and store themselves (``BATCH_COLUMNS``), with their dimension keys."""
+    sales = lines.select(*BATCH_COLUMNS, utc_date("order_ts").alias("sale_date"))
+    return with_product_and_reason(with_customer_and_store(sales, dim_store, dim_customer), dim_product)
 
 
 def flag_loaded(batch: DataFrame, fact: DataFrame) -> DataFrame:
-    """Add ``already_loaded``: whether the fact holds the batch line, under whatever sale date."""
-    loaded = fact.select("order_line_id", F.lit(True).alias("already_loaded"))
+    """Add ``already_loaded``: whether the fact holds the batch line, under whatever sale date.
+
+    The fact's ids are first cut down to those of the batch.  A stored batch has a known size, so a small one
+    is broadcast there and the fact is not shuffled.
+    """
+    loaded = (fact.select("order_line_id").join(batch.select("order_line_id"), "order_line_id", "left_semi")
+              .distinct().withColumn("already_loaded", F.lit(True)))
     return batch.join(loaded, "order_line_id", "left").fillna(False, "already_loaded")
 
 

@@ -27,6 +27,7 @@ from larder.functions.dates import utc_timestamp
 from larder.functions.rows import row_to_json
 from larder.operators import calendar, checks, dimensions, evolve, facts, profiling, scd2
 from larder.operators.keys import max_key, number_rows
+from larder.session import shared_dir
 from larder.sources import schemas
 from larder.sources.catalog import APPEND, REPLACE, TableCatalog
 from larder.sources.extracts import Extracts
@@ -34,9 +35,14 @@ from larder.sources.extracts import Extracts
 FACT_TABLE = "fact_sales"
 
 
+SALE_MONTH = "sale_month"
+
+
 def _micros(ts: dt.datetime) -> int:
     delta = ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
 CUSTOMER_SNAPSHOT_MARK = "dim_customer"
 INITIAL_MARK = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -72,10 +78,10 @@ class FactLoadResult:
 class Warehouse:
     """Versioned warehouse tables under ``root`` and the steps that load them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, upto: int | None = None):
         self.spark = spark
         self.root = root
-        self.catalog = TableCatalog(spark, root)
+        self.catalog = TableCatalog(spark, root, upto)
         # Control values this writer has read or written, each valid for the
         # table version (its folder list) it was taken from.
         self._known: dict[tuple, tuple] = {}
@@ -122,6 +128,40 @@ class Warehouse:
             schema = self.spark.createDataFrame([], schema).schema
         return self.catalog.read(name, schema)
 
+    def pinned(self, df: DataFrame, label: str) -> DataFrame:
+        """``df`` written once as Parquet: later passes read the same rows, and only the columns they need."""
+        path = shared_dir(self.spark, label)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def stage_facts(self, rows: DataFrame, replaced: set[int] = frozenset(),
+                    nights: bool = False) -> list[tuple]:
+        """Write fact rows, one part of the fact per month of sale, and return the changes that publish them.
+
+        Months in ``replaced`` get the rows as their new contents, others gain them.  With ``nights`` the rows
+        carry ``load_night`` and each night's rows are a change of their own, led by the night.
+        """
+        folders = [SALE_MONTH, *(["load_night"] if nights else [])]
+        monthly = rows.withColumn(SALE_MONTH, F.expr("date_key div 100").cast("int"))
+        path = self.catalog.stage(FACT_TABLE, monthly.hint("rebalance", *folders), folders)
+        found = self.spark.read.schema(monthly.schema).parquet(path).select(*folders).distinct().collect()
+        changes = []
+        for row in sorted(found):
+            month = row[SALE_MONTH]
+            folder = "/".join([path, *[f"{name}={row[name]}" for name in folders]])
+            change = (FACT_TABLE, str(month), REPLACE if month in replaced else APPEND, folder)
+            changes.append((row["load_night"], change) if nights else change)
+        emptied = set(replaced) - {row[SALE_MONTH] for row in found}
+        return changes + [(FACT_TABLE, str(month), REPLACE, "") for month in sorted(emptied)]
+
+    def fact_months(self, months: set[int]) -> DataFrame:
+        """The fact's rows in the given months; other months' files are not read."""
+        parts = self.catalog.part_paths(FACT_TABLE)
+        paths = [path for month in sorted(months) for path in parts.get(str(month), [])]
+        if not paths:
+            return self.spark.createDataFrame([], schemas.FACT_SALES)
+        return self.spark.read.schema(schemas.FACT_SALES).parquet(*paths)
+
     def compact(self, table: str, files: int | None = None) -> int:
         """Rewrite ``table``'s appended segments into one folder per part (see the catalog)."""
         return self.catalog.compact(table, self.table(table).schema, files)
@@ -372,8 +412,12 @@ class Warehouse:
         resolved = facts.resolve_batch(orders, lines, mark, self.table("dim_store"),
                                        self.table("dim_product"), self.table("dim_customer"),
                                        lookback, until)
-        # Pinned once so facts, unresolved lines, mark and counts see one batch.
-        batch = facts.flag_loaded(resolved, self.table("fact_sales")).checkpoint(eager=True)
+        # Pinned so facts, unresolved lines, mark and counts see one batch.
+        batch = self.pinned(resolved, "fact-batch")
+        if self.catalog.exists(FACT_TABLE):
+            batch = self.pinned(facts.flag_loaded(batch, self.table(FACT_TABLE)), "fact-batch")
+        else:
+            batch = batch.withColumn("already_loaded", F.lit(False))
         pinned = batch.filter(~F.col("already_loaded")).drop("already_loaded")
         new = ~F.col("already_loaded")
         nightly = batch.groupBy(F.col("sale_date").alias("d")).agg(
@@ -394,8 +438,7 @@ class Warehouse:
         if rows_ok:
             added = number_rows(facts.fact_rows(pinned), "sales_key",
                                 start_after=self.max_of(FACT_TABLE, "sales_key"))
-            changes.append((FACT_TABLE, "", APPEND,
-                            self.catalog.stage(FACT_TABLE, added.select(*facts.FACT_COLUMNS))))
+            changes += self.stage_facts(added.select(*facts.FACT_COLUMNS))
         if rows_new - rows_ok:
             known_unresolved = self.table("unresolved_sales_lines").select("order_line_id")
             new_unresolved = unresolved.join(known_unresolved, "order_line_id", "left_anti")
@@ -409,9 +452,9 @@ class Warehouse:
                               unresolved, per_night), changes
 
     def _staged(self, changes, table, schema) -> DataFrame:
-        for t, _, _, path in changes:
-            if t == table:
-                return self.spark.read.schema(schema).parquet(path)
+        paths = [path for t, _, _, path in changes if t == table]
+        if paths:
+            return self.spark.read.schema(schema).parquet(*paths)
         return self.spark.createDataFrame([], schema)
 
     def _dead_letters(self, unresolved: DataFrame, now: dt.datetime) -> DataFrame:

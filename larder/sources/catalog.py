@@ -8,6 +8,9 @@ mark).  A record either *replaces* a part of a table or *appends* a segment
 to it; a part is a whole table (``""``) or one batch id, so rerunning a batch
 replaces its earlier output instead of duplicating it.
 
+A catalog opened with ``upto`` sees the tables as they were after that commit, which is how readers stay
+on a published version while loads go on.
+
 Readers resolve the current folders from the commit log and read them with
 ``spark.read.parquet``; readers never see a half-written folder because the
 folder is only named after Spark's job commit succeeded.  One writer per
@@ -20,6 +23,7 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType([
@@ -33,15 +37,18 @@ COMMIT_SCHEMA = T.StructType([
 
 REPLACE = "replace"
 APPEND = "append"
+DROP = "drop"
 
 
 class TableCatalog:
     """Versioned tables under one warehouse root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, upto: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.upto = upto
         self._log: list[tuple] | None = None
+        self._staged: set[str] = set()  # folders that this catalog wrote
 
     # Commit log -----------------------------------------------------------
 
@@ -53,8 +60,8 @@ class TableCatalog:
         """All commit records, read once and kept in step with our own commits."""
         if self._log is None:
             try:
-                rows = (self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path)
-                        .collect())
+                log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._commits_path)
+                rows = (log if self.upto is None else log.filter(F.col("commit_seq") <= self.upto)).collect()
             except Exception as exc:
                 if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                     raise
@@ -62,14 +69,23 @@ class TableCatalog:
             self._log = [tuple(r) for r in rows]
         return self._log
 
-    def _next_seq(self) -> int:
-        return max((e[0] for e in self._entries()), default=0) + 1
+    def last_commit(self) -> int:
+        """Number of the latest commit; 0 before the first."""
+        return max((e[0] for e in self._entries()), default=0)
+
+    def commit(self, *commits: list[tuple[str, str, str, str]]) -> int:
+        """Append commits naming ``(table, part, mode, path)`` changes each; returns the last one's number.
 
-    def commit(self, changes: list[tuple[str, str, str, str]]) -> int:
-        """Append one commit naming ``(table, part, mode, path)`` changes; returns its number."""
-        seq = self._next_seq()
+        Several commits given together are written at once and still numbered one by one.
+        """
+        if self.upto is not None:
+            raise PermissionError("a catalog opened at an earlier commit is read-only")
+        seq = self.last_commit()
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(seq, now, t, p, m, path) for t, p, m, path in changes]
+        rows = []
+        for changes in commits:
+            seq += 1
+            rows += [(seq, now, t, p, m, path) for t, p, m, path in changes]
         (self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self._commits_path))
         self._entries().extend(rows)
@@ -81,7 +97,11 @@ class TableCatalog:
         return [p for part in sorted(by_part) for p in by_part[part]]
 
     def exists(self, table: str) -> bool:
-        return any(e[2] == table for e in self._entries())
+        return bool(self.part_paths(table))
+
+    def tables(self) -> list[str]:
+        """Names of the tables that exist."""
+        return sorted(t for t in {e[2] for e in self._entries()} if self.exists(t))
 
     # Reads and writes -----------------------------------------------------
 
@@ -102,6 +122,7 @@ class TableCatalog:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._staged.add(path)
         return path
 
     def replace(self, table: str, df: DataFrame, part: str = "") -> str:
@@ -122,12 +143,43 @@ class TableCatalog:
         for _, _, t, part, mode, path in sorted(self._entries(), key=lambda e: e[0]):
             if t != table:
                 continue
-            if mode == REPLACE:
+            if mode == DROP:
+                by_part = {}
+            elif mode == REPLACE:
                 by_part[part] = [path] if path else []
             else:
                 by_part.setdefault(part, []).append(path)
         return by_part
 
+    def drop(self, table: str) -> None:
+        """Take ``table`` out of the catalog; its files go with the next clean-up."""
+        if self.exists(table):
+            self.commit([(table, "", DROP, "")])
+
+    def clean_up(self, keep_commits: tuple[int, ...] = ()) -> int:
+        """Delete folders that no current table names; returns their number.
+
+        Only folders that this catalog wrote itself are deleted, and none that was
+        current after one of ``keep_commits``.  Nothing is left to delete the second time.
+        """
+        used = {path for t in self.tables() for path in self.paths(t)}
+        for seq in keep_commits:
+            past = TableCatalog(self.spark, self.root, upto=seq)
+            used |= {path for t in past.tables() for path in past.paths(t)}
+        unused = {folder for folder in self._staged
+                  if not any(path == folder or path.startswith(folder + "/") for path in used)}
+        for folder in unused:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._staged -= unused
+        return len(unused)
+
+    def stored_versions(self, table: str) -> int:
+        """Folders of ``table`` on disk, current or not."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
+        files = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return len(files.listStatus(path)) if files.exists(path) else 0
+
     def compact(self, table: str, schema: T.StructType, files: int | None = None) -> int:
         """Rewrite each part of ``table`` that has several segments as one folder.
 
