@@ -78,11 +78,6 @@ def quality_report(fact: DataFrame, dim_customer: DataFrame, as_of: dt.date) ->
     return with_status(report).orderBy(F.col("failed").desc(), F.col("check_name"))
 
 
-def publishable(report: DataFrame) -> bool:
-    """True when every check of a report passed; publishing must wait otherwise."""
-    return report.filter(F.col("failed") != 0).limit(1).count() == 0
-
-
 def unique_key_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Duplicated keys of every warehouse table, one row per check."""
     return with_status(stack([

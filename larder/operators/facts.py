@@ -117,12 +117,12 @@ def flag_loaded(batch: DataFrame, fact: DataFrame) -> DataFrame:
     return batch.join(loaded, "order_line_id", "left").fillna(False, "already_loaded")
 
 
-def fact_rows(resolved: DataFrame, promotion_key: int = -1) -> DataFrame:
+def fact_rows(resolved: DataFrame, promotion_key: int = -1, also: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows (without ``sales_key``) of the resolved lines."""
     return resolved.filter(F.col("unresolved_reason").isNull()).select(
         date_key("sale_date").alias("date_key"), "customer_key", "product_key", "store_key",
         F.lit(promotion_key).cast("bigint").alias("promotion_key"), "order_id", "order_line_id",
-        "quantity", "unit_price", "line_amount")
+        "quantity", "unit_price", "line_amount", *also)
 
 
 def unresolved_lines(resolved: DataFrame) -> DataFrame:

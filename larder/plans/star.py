@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from larder.functions.dates import date_from_key, utc_date
 from larder.operators import calendar, checks, dimensions, facts, keys, scd2
+from larder.plans.publishing import POINTER_TABLE, offer_version
 from larder.plans.warehouse import (Warehouse, daily_replay, nightly_refresh, refresh_summary,
                                     replay_customer_history)
 from larder.session import shared_dir
 from larder.sources import schemas
+from larder.sources.catalog import APPEND
 from larder.sources.extracts import Extracts
 
 # Run date of the nightly load the reports describe.
@@ -56,6 +58,18 @@ def built_warehouse(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF
     return Warehouse(spark, _BUILT[key])
 
 
+def warehouse_copy(wh: Warehouse, label: str, tables: tuple[str, ...] | None = None) -> Warehouse:
+    """A new warehouse that starts from the current tables of ``wh``.
+
+    Its catalog names the same files, so nothing is copied; later writes go to folders of its own.
+    """
+    copy = fresh_warehouse(wh.spark, label)
+    tables = tables or [table for table in wh.catalog.tables() if table != POINTER_TABLE]
+    copy.catalog.commit([(table, part, APPEND, path) for table in tables
+                         for part, paths in wh.catalog.part_paths(table).items() for path in paths])
+    return copy
+
+
 # Whole load -----------------------------------------------------------------
 
 def warehouse_nightly_refresh(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF,
@@ -215,6 +229,16 @@ def fact_sales_daily_replay(spark: SparkSession, source_dir: str, as_of: dt.date
     return wh.table("fact_sales")
 
 
+def unresolved_line_retry(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Lines that a nightly retry loaded, with the night and the customer version that resolved them."""
+    wh = fresh_warehouse(spark, "replay")
+    loaded = daily_replay(wh, Extracts(spark, source_dir), as_of, retry=True)
+    versions = wh.table("dim_customer").select("customer_key", "city", "segment")
+    return (loaded.where("load_night > sale_night").join(versions, "customer_key")
+            .select("order_line_id", "order_id", "order_ts", "customer_id", "store_id", "product_id", "quantity", "unit_price",
+                    "line_amount", "city", "segment", F.col("load_night").alias("retry_date")))
+
+
 def unresolved_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Batch lines the fact load could not resolve to a store, product or customer version."""
     return (built_warehouse(spark, source_dir).table("unresolved_sales_lines")
@@ -259,13 +283,8 @@ def future_date_check(spark: SparkSession, source_dir: str,
 
 
 def warehouse_quality_report(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Four publish checks; the warehouse is marked publishable only when all pass."""
-    wh = built_warehouse(spark, source_dir)
-    report = checks.quality_report(wh.table("fact_sales"), wh.table("dim_customer"), as_of)
-    stored = wh.catalog.replace("quality_report", report)
-    if checks.publishable(spark.read.parquet(stored)):
-        wh.catalog.commit([("published", "", "replace", stored)])
-    return report
+    """Four publish checks; readers get the warehouse only when all pass."""
+    return offer_version(built_warehouse(spark, source_dir), as_of).report
 
 
 def dimension_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:

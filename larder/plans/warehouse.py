@@ -22,11 +22,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder.functions.dates import utc_timestamp
 from larder.functions.rows import row_to_json
 from larder.operators import calendar, checks, dimensions, evolve, facts, profiling, scd2
-from larder.operators.keys import max_key, number_rows
+from larder.operators.keys import assign_surrogate_keys, max_key, number_rows
 from larder.session import shared_dir
 from larder.sources import schemas
 from larder.sources.catalog import APPEND, REPLACE, TableCatalog
@@ -57,6 +58,9 @@ UNRESOLVED_SCHEMA = (
     "order_line_id bigint, order_id bigint, order_ts timestamp, customer_id bigint, "
     "store_id bigint, product_id bigint, quantity int, line_amount decimal(12,2), "
     "unresolved_reason string")
+REPLAYED_SCHEMA = ("order_line_id bigint, order_id bigint, order_ts timestamp, customer_id bigint, store_id bigint, "
+                   "product_id bigint, quantity int, unit_price decimal(10,2), line_amount decimal(12,2), "
+                   "customer_key bigint, sale_night date, load_night date")
 STATISTICS_SCHEMA = ("table_name string, column_name string, row_count bigint, "
                      "null_count bigint, distinct_count bigint")
 
@@ -72,7 +76,6 @@ class FactLoadResult:
     high_water_mark: dt.datetime
     added: DataFrame
     unresolved: DataFrame
-    per_night: dict = dataclasses.field(default_factory=dict)
 
 
 class Warehouse:
@@ -154,6 +157,13 @@ class Warehouse:
         emptied = set(replaced) - {row[SALE_MONTH] for row in found}
         return changes + [(FACT_TABLE, str(month), REPLACE, "") for month in sorted(emptied)]
 
+    def stage_each(self, table: str, rows: dict, schema: T.StructType) -> dict:
+        """Write small control rows, a tuple or a list of tuples per key, and return the folder of each key."""
+        entries = [(str(key), *row) for key, some in rows.items() for row in (some if isinstance(some, list) else [some])]
+        keyed = T.StructType([T.StructField("batch", T.StringType()), *schema.fields])
+        path = self.catalog.stage(table, self.spark.createDataFrame(entries, keyed).coalesce(1), ["batch"])
+        return {key: f"{path}/batch={key}" for key in rows}
+
     def fact_months(self, months: set[int]) -> DataFrame:
         """The fact's rows in the given months; other months' files are not read."""
         parts = self.catalog.part_paths(FACT_TABLE)
@@ -343,8 +353,7 @@ class Warehouse:
                    lookback: dt.timedelta = dt.timedelta(0),
                    until: dt.datetime | None = None,
                    now: dt.datetime | None = None,
-                   step: str = "load_fact_sales",
-                   nights: list[dt.date] | None = None) -> FactLoadResult:
+                   step: str = "load_fact_sales") -> FactLoadResult:
         """Load completed lines after the mark into ``fact_sales``.
 
         Lines already in the fact are skipped; lines that no store, current
@@ -358,11 +367,8 @@ class Warehouse:
         try:
             result, changes = self._load_facts(orders, lines, lookback, until, now or started)
             finished = dt.datetime.now(dt.timezone.utc)
-            if nights:
-                audit_rows = self._night_audit_rows(step, started, finished, nights, result.per_night)
-            else:
-                audit_rows = self._audit_rows(step, started, finished, result.rows_read,
-                                              result.rows_loaded, result.rows_rejected, "success")
+            audit_rows = self._audit_rows(step, started, finished, result.rows_read,
+                                          result.rows_loaded, result.rows_rejected, "success")
             result.run_id = audit_rows[-1][0]
             changes.append(("run_audit", "", APPEND, self.catalog.stage(
                 "run_audit", self.spark.createDataFrame(audit_rows, RUN_AUDIT_SCHEMA))))
@@ -420,14 +426,8 @@ class Warehouse:
             batch = batch.withColumn("already_loaded", F.lit(False))
         pinned = batch.filter(~F.col("already_loaded")).drop("already_loaded")
         new = ~F.col("already_loaded")
-        nightly = batch.groupBy(F.col("sale_date").alias("d")).agg(
-            F.count_if(new).alias("n"),
-            F.count_if(new & F.col("unresolved_reason").isNull()).alias("ok"),
-            F.unix_micros(F.max("order_ts")).alias("latest")).collect()
-        per_night = {r["d"]: (int(r["n"]), int(r["ok"])) for r in nightly}
-        rows_new = sum(n for n, _ in per_night.values())
-        rows_ok = sum(ok for _, ok in per_night.values())
-        latest = max((r["latest"] for r in nightly), default=None)
+        rows_new, rows_ok, latest = batch.agg(
+            F.count_if(new), F.count_if(new & F.col("unresolved_reason").isNull()), F.unix_micros(F.max("order_ts"))).first()
         new_mark = mark if latest is None else max(
             mark, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest))
 
@@ -449,7 +449,7 @@ class Warehouse:
         changes.append(self._stage_replace("etl_control", self._control_with(FACT_TABLE, mark_df)))
         return FactLoadResult(0, rows_new, rows_ok, rows_new - rows_ok, new_mark,
                               self._staged(changes, FACT_TABLE, schemas.FACT_SALES),
-                              unresolved, per_night), changes
+                              unresolved), changes
 
     def _staged(self, changes, table, schema) -> DataFrame:
         paths = [path for t, _, _, path in changes if t == table]
@@ -468,16 +468,6 @@ class Warehouse:
         keyed = number_rows(rows.checkpoint(eager=True), "dead_letter_id", start_after=start)
         return keyed.select(*schemas.DEAD_LETTER.fieldNames())
 
-    def _night_audit_rows(self, step: str, started: dt.datetime, finished: dt.datetime,
-                          nights: list[dt.date], per_night: dict) -> list[tuple]:
-        """One audit row per night of a load that covered several nights."""
-        first_id = self.max_of("run_audit", "run_id") + 1
-        rows = []
-        for i, night in enumerate(nights):
-            n, ok = per_night.get(night, (0, 0))
-            rows.append((first_id + i, step, started, finished, n, ok, n - ok, "success"))
-        return rows
-
     def _run_log_row(self, loaded: int, started: dt.datetime, finished: dt.datetime) -> DataFrame:
         """Run log row with the fact's resulting row count (previous total + rows loaded)."""
         def last_entry():
@@ -589,15 +579,17 @@ def replay_customer_history(wh: Warehouse, x: Extracts, type1_names: bool = Fals
 
 
 def daily_replay(wh: Warehouse, x: Extracts, as_of: dt.date,
-                 first_night: dt.date | None = None, last_night: dt.date | None = None) -> None:
+                 first_night: dt.date | None = None, last_night: dt.date | None = None,
+                 retry: bool = False) -> DataFrame:
     """Replay the nightly load for every UTC day of the order span, in order.
 
     Night D applies the snapshots dated on or before D not applied yet, then
-    loads completed lines with ``mark < order_ts < D + 1 day``; a line left
-    unresolved on its night is not retried.  Nights between two snapshot
-    dates see the same dimensions, so their loads run as one batch (the
-    result equals loading them one by one); each night still gets its own
-    audit row.  The span defaults to the first and last UTC order date.
+    loads completed lines with ``mark < order_ts < D + 1 day``.  Every night is a commit of its own with its facts,
+    mark and audit row.  With ``retry``, each night also loads the lines left unresolved on earlier nights
+    whose customer has arrived since; otherwise they stay unresolved.  The span defaults to the first and last UTC order date.
+
+    The work is done once for all nights: a version says on which date it was opened, so a line's first night with a
+    version for it is known.  Returns the loaded lines with their night (``load_night``).
     """
     start, end = calendar.calendar_span(x.orders)
     wh.publish([
@@ -607,39 +599,72 @@ def daily_replay(wh: Warehouse, x: Extracts, as_of: dt.date,
         wh.next_promotions(x.promotions),
         *wh.next_customers(x.customers, None, x.orders),
     ])
+    nothing = wh.spark.createDataFrame([], REPLAYED_SCHEMA)
     if first_night is None or last_night is None:
         row = x.orders.agg(F.unix_micros(F.min("order_ts")), F.unix_micros(F.max("order_ts"))).first()
         if row[0] is None:
-            return
+            return nothing
         epoch = dt.date(1970, 1, 1)
         first_night = first_night or epoch + dt.timedelta(days=row[0] // 86_400_000_000)
         last_night = last_night or epoch + dt.timedelta(days=row[1] // 86_400_000_000)
-    snapshot_dates = sorted(r[0] for r in x.customer_snapshots.select("snapshot_date").distinct()
-                            .filter(F.col("snapshot_date") <= F.lit(last_night)).collect())
-    change_nights = sorted({max(d, first_night) for d in snapshot_dates})
-    starts = sorted({first_night, *change_nights})
-    # The whole history up to the last night is computed once, with the date
-    # each version was opened; each night publishes the dimension as it stood
-    # after that night's snapshots (a projection of the history).
-    applied = wh.mark(CUSTOMER_SNAPSHOT_MARK).date()
-    firsts = dimensions.first_customer_order_dates(x.orders)
+    applied, mark = wh.mark(CUSTOMER_SNAPSHOT_MARK).date(), wh.mark(FACT_TABLE)
     pending = x.customer_snapshots.filter((F.col("snapshot_date") > F.lit(applied))
                                           & (F.col("snapshot_date") <= F.lit(last_night)))
-    history = scd2.history_with_lineage(wh.table("dim_customer"), pending,
-                                        firsts).checkpoint(eager=True)
-    for i, night in enumerate(starts):
-        stop = starts[i + 1] if i + 1 < len(starts) else last_night + dt.timedelta(days=1)
-        newly = [d for d in snapshot_dates if applied < d <= night]
+    firsts = dimensions.first_customer_order_dates(x.orders)
+    history = scd2.history_with_lineage(wh.table("dim_customer"), pending, firsts).checkpoint(eager=True)
+    wh.require_unique_dimension_keys()
+
+    stop = last_night + dt.timedelta(days=1)
+    resolved = facts.resolve_batch(x.orders, x.order_lines, mark, wh.table("dim_store"), wh.table("dim_product"), history,
+                                   until=dt.datetime(stop.year, stop.month, stop.day, tzinfo=dt.timezone.utc))
+    own_night = F.greatest("sale_date", F.lit(first_night))
+    ready = F.greatest(own_night, "opened_on")
+    too_late = ready > (F.lit(last_night) if retry else own_night)
+    batch = wh.pinned(resolved.withColumn("sale_night", own_night).withColumn(
+        "unresolved_reason", F.when(F.col("unresolved_reason").isNull() & too_late, facts.NO_CUSTOMER_VERSION)
+        .otherwise(F.col("unresolved_reason"))).withColumn("load_night", F.when(F.col("unresolved_reason").isNull(), ready)), "replay")
+    if wh.catalog.exists(FACT_TABLE):
+        batch = wh.pinned(facts.flag_loaded(batch, wh.table(FACT_TABLE)).where("NOT already_loaded"), "replay")
+
+    loaded = batch.filter(F.col("unresolved_reason").isNull())
+    rows = facts.fact_rows(loaded, also=("load_night",))
+    keyed = assign_surrogate_keys(rows, "sales_key", ["load_night", "order_line_id"], start_after=wh.max_of(FACT_TABLE, "sales_key"))
+    by_night: dict[dt.date, list] = {}
+    for night, change in wh.stage_facts(keyed, nights=True):
+        by_night.setdefault(night, []).append(change)
+    read = {r[0]: r for r in batch.groupBy("sale_night").agg(F.count(F.lit(1)), F.unix_micros(F.max("order_ts"))).collect()}
+    done = {r[0]: r for r in loaded.groupBy("load_night").agg(
+        F.count(F.lit(1)), F.count_if(F.col("load_night") > F.col("sale_night"))).collect()}
+
+    nights = [first_night + dt.timedelta(days=k) for k in range((last_night - first_night).days + 1)]
+    snapshot_dates = sorted(r[0] for r in pending.select("snapshot_date").distinct().collect())
+    now, run_id = dt.datetime.now(dt.timezone.utc), wh.max_of("run_audit", "run_id")
+    audit, control = {}, {}
+    for i, night in enumerate(nights):
+        _, n, latest = read.get(night, (night, 0, None))
+        _, ok, retried = done.get(night, (night, 0, 0))
+        if latest is not None:
+            mark = max(mark, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest))
+        applied = max([d for d in snapshot_dates if d <= night], default=applied)
+        control[night] = [(FACT_TABLE, mark), (CUSTOMER_SNAPSHOT_MARK, utc_timestamp(applied))]
+        audit[night] = (run_id + i + 1, "load_fact_sales", now, now, n + retried, ok, n + retried - ok, "success")
+    marks, audits = wh.stage_each("etl_control", control, schemas.ETL_CONTROL), wh.stage_each("run_audit", audit, RUN_AUDIT_SCHEMA)
+    commits, known = [], set()
+    for night in nights:
+        changes = by_night.get(night, [])
+        newly = {d for d in snapshot_dates if d <= night} - known
         if newly:
-            applied = max(newly)
-            mark_df = wh.spark.createDataFrame([(utc_timestamp(applied),)],
-                                               "high_water_mark timestamp")
-            wh.publish([("dim_customer", REPLACE, scd2.history_as_of(history, night)),
-                        ("etl_control", REPLACE,
-                         wh._control_with(CUSTOMER_SNAPSHOT_MARK, mark_df))])
-        nights = [night + dt.timedelta(days=k) for k in range((stop - night).days)]
-        until = dt.datetime(stop.year, stop.month, stop.day, tzinfo=dt.timezone.utc)
-        wh.load_facts(x.orders, x.order_lines, until=until, nights=nights)
+            known |= newly
+            changes.append(("dim_customer", "", REPLACE, wh.catalog.stage("dim_customer", scd2.history_as_of(history, night))))
+        changes.append(("etl_control", "", REPLACE, marks[night]))
+        changes.append(("run_audit", "", APPEND, audits[night]))
+        commits.append(changes)
+    left = facts.unresolved_lines(batch)
+    if not left.isEmpty():
+        commits[-1] += [(table, "", APPEND, wh.catalog.stage(table, rows)) for table, rows in
+                        (("unresolved_sales_lines", left), ("dead_letter", wh._dead_letters(left, now)))]
+    wh.catalog.commit(*commits)
+    return loaded
 
 
 def refresh_summary(wh: Warehouse) -> DataFrame:

@@ -65,6 +65,10 @@ RUN_AUDIT = _schema(
     ("finished_at", TS, True), ("rows_read", LONG, True), ("rows_loaded", LONG, True),
     ("rows_rejected", LONG, True), ("status", STR, False))
 
+ORDER_STATUS_CHANGES = _schema(("order_id", LONG, False), ("status", STR, False), ("changed_at", TS, False))
+
+LINE_PROMOTIONS = _schema(("order_line_id", LONG, False), ("promotion_id", LONG, False))
+
 EXTRACTS = {
     "customers": CUSTOMERS,
     "customer_snapshots": CUSTOMER_SNAPSHOTS,
@@ -73,6 +77,8 @@ EXTRACTS = {
     "promotions": PROMOTIONS,
     "purchase_orders": PURCHASE_ORDERS,
     "order_lines": ORDER_LINES,
+    "order_status_changes": ORDER_STATUS_CHANGES,
+    "line_promotions": LINE_PROMOTIONS,
     "staged_sales": STAGED_SALES,
     "run_audit": RUN_AUDIT,
 }
