@@ -30,6 +30,9 @@ FACT_COLUMNS = ["sales_key", "date_key", "customer_key", "product_key", "store_k
                 "promotion_key", "order_id", "order_line_id", "quantity", "unit_price",
                 "line_amount"]
 
+# Key of the promotion dimension's unknown member.
+NO_PROMOTION = -1
+
 # Why a batch line got no fact row, in the order the lookups are reported.
 UNKNOWN_STORE = "unknown_store"
 NO_CURRENT_PRODUCT = "no_current_product"
@@ -117,11 +120,19 @@ def flag_loaded(batch: DataFrame, fact: DataFrame) -> DataFrame:
     return batch.join(loaded, "order_line_id", "left").fillna(False, "already_loaded")
 
 
-def fact_rows(resolved: DataFrame, promotion_key: int = -1, also: tuple[str, ...] = ()) -> DataFrame:
-    """Fact rows (without ``sales_key``) of the resolved lines."""
+def with_promotions(resolved: DataFrame, line_promotions: DataFrame, dim_promotion: DataFrame) -> DataFrame:
+    """Add the key of the promotion a line was sold under, or of the unknown member."""
+    keys = (line_promotions.join(dim_promotion.select("promotion_id", "promotion_key"), "promotion_id")
+            .groupBy("order_line_id").agg(F.min("promotion_key").alias("promotion_key")))
+    return resolved.join(keys, "order_line_id", "left").fillna(NO_PROMOTION, "promotion_key")
+
+
+def fact_rows(resolved: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Fact rows (without ``sales_key``) of the resolved lines; lines without promotion keys get the unknown member."""
+    promotion = F.col("promotion_key") if "promotion_key" in resolved.columns else F.lit(NO_PROMOTION)
     return resolved.filter(F.col("unresolved_reason").isNull()).select(
         date_key("sale_date").alias("date_key"), "customer_key", "product_key", "store_key",
-        F.lit(promotion_key).cast("bigint").alias("promotion_key"), "order_id", "order_line_id",
+        promotion.cast("bigint").alias("promotion_key"), "order_id", "order_line_id",
         "quantity", "unit_price", "line_amount", *also)
 
 

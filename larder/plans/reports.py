@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.dates import ts_literal, utc_date
-from larder.operators import profiling, sales
+from larder.operators import behaviour, profiling, sales
 from larder.sources import schemas
 from larder.sources.extracts import Extracts
 
@@ -205,3 +205,14 @@ def staged_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged line ids that occur in more than one staged row."""
     s = Extracts(spark, source_dir).staged_sales
     return profiling.duplicate_keys(s.select("order_line_id"), ["order_line_id"], "row_count")
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Product pairs bought in the same completed order, with their lift."""
+    x = Extracts(spark, source_dir)
+    return behaviour.products_bought_together(x.orders, x.order_lines)
+
+
+def customer_retention_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of each first-purchase month who buy again later."""
+    return behaviour.retention_cohorts(Extracts(spark, source_dir).orders)

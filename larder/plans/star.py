@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.dates import date_from_key, utc_date
+from larder.functions.numeric import growth_percent
 from larder.operators import calendar, checks, dimensions, facts, keys, scd2
 from larder.plans.publishing import POINTER_TABLE, offer_version
 from larder.plans.warehouse import (Warehouse, daily_replay, nightly_refresh, refresh_summary,
@@ -337,6 +338,46 @@ def daily_store_sales(fact: DataFrame, dim_store: DataFrame, dim_product: DataFr
         F.sum("quantity").cast("bigint").alias("quantity"))
 
 
+def promotion_sales(fact: DataFrame, dim_promotion: DataFrame) -> DataFrame:
+    """Orders, lines and revenue of every promotion, the unknown member and unsold ones included."""
+    day = date_from_key("date_key")
+    dates = dim_promotion.select("promotion_key", "start_date", "end_date")
+    sold = fact.join(dates, "promotion_key").groupBy("promotion_key").agg(
+        F.count_distinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"), F.sum("line_amount").alias("revenue"),
+        F.count_if((day < F.col("start_date")) | (day > F.col("end_date"))).alias("lines_outside_dates"))
+    return (dim_promotion.select("promotion_key", "promotion_id", "promotion_name").join(sold, "promotion_key", "left")
+            .fillna(0, ["orders", "lines", "lines_outside_dates"])
+            .select("promotion_id", "promotion_name", "orders", "lines",
+                    F.coalesce("revenue", F.lit(0)).cast("decimal(22,2)").alias("revenue"), "lines_outside_dates"))
+
+
+def promotion_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the fact with its promotions and report the sales of each."""
+    x = Extracts(spark, source_dir)
+    dimension_tables = ("dim_store", "dim_product", "dim_promotion", "dim_customer")
+    wh = warehouse_copy(built_warehouse(spark, source_dir), "promotions", dimension_tables)
+    wh.load_facts(x.orders, x.order_lines, line_promotions=x.table("line_promotions"))
+    return promotion_sales(wh.table("fact_sales"), wh.table("dim_promotion"))
+
+
+def fiscal_quarter_revenue(fact: DataFrame, dim_date: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """Revenue per fiscal quarter and region beside that of the same quarter a fiscal year earlier."""
+    daily = fact.groupBy("date_key", "store_key").agg(F.sum("line_amount").alias("revenue"))
+    quarters = (daily.join(dim_date.select("date_key", "fiscal_year", "fiscal_quarter"), "date_key")
+                .join(dim_store.select("store_key", "region"), "store_key")
+                .groupBy("fiscal_year", "fiscal_quarter", "region").agg(F.sum("revenue").cast("decimal(22,2)").alias("revenue")))
+    before = quarters.select((F.col("fiscal_year") + 1).alias("fiscal_year"), "fiscal_quarter", "region",
+                             F.col("revenue").alias("revenue_year_before"))
+    return (quarters.join(before, ["fiscal_year", "fiscal_quarter", "region"], "left")
+            .withColumn("growth_pct", growth_percent("revenue", "revenue_year_before")))
+
+
+def fiscal_quarter_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue per fiscal quarter and region against the year before."""
+    wh = built_warehouse(spark, source_dir)
+    return fiscal_quarter_revenue(wh.table("fact_sales"), date_dimension_build(spark, source_dir), wh.table("dim_store"))
+
+
 def _refresh(wh: Warehouse, table: str, df: DataFrame) -> DataFrame:
     path = wh.catalog.replace(table, df)
     return wh.spark.read.schema(df.schema).parquet(path)

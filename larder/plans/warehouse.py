@@ -353,19 +353,21 @@ class Warehouse:
                    lookback: dt.timedelta = dt.timedelta(0),
                    until: dt.datetime | None = None,
                    now: dt.datetime | None = None,
-                   step: str = "load_fact_sales") -> FactLoadResult:
+                   step: str = "load_fact_sales",
+                   line_promotions: DataFrame | None = None) -> FactLoadResult:
         """Load completed lines after the mark into ``fact_sales``.
 
         Lines already in the fact are skipped; lines that no store, current
         product or customer version resolves are kept in
         ``unresolved_sales_lines`` and the dead-letter table.  The mark moves
         to the latest ``order_ts`` of the batch, whether its lines were
-        resolved, unresolved or loaded before.  A failure leaves an audit row
+        resolved, unresolved or loaded before.  ``line_promotions`` names the
+        promotion of each promoted line; without it all lines have none.  A failure leaves an audit row
         with status ``failed``.
         """
         started = dt.datetime.now(dt.timezone.utc)
         try:
-            result, changes = self._load_facts(orders, lines, lookback, until, now or started)
+            result, changes = self._load_facts(orders, lines, lookback, until, now or started, line_promotions)
             finished = dt.datetime.now(dt.timezone.utc)
             audit_rows = self._audit_rows(step, started, finished, result.rows_read,
                                           result.rows_loaded, result.rows_rejected, "success")
@@ -412,12 +414,14 @@ class Warehouse:
             raise evolve.RuleViolation(f"duplicated dimension keys: {failed}")
         self._known[("unique_dims",)] = (version, True)
 
-    def _load_facts(self, orders, lines, lookback, until, now):
+    def _load_facts(self, orders, lines, lookback, until, now, line_promotions):
         self.require_unique_dimension_keys()
         mark = self.mark(FACT_TABLE)
         resolved = facts.resolve_batch(orders, lines, mark, self.table("dim_store"),
                                        self.table("dim_product"), self.table("dim_customer"),
                                        lookback, until)
+        if line_promotions is not None:
+            resolved = facts.with_promotions(resolved, line_promotions, self.table("dim_promotion"))
         # Pinned so facts, unresolved lines, mark and counts see one batch.
         batch = self.pinned(resolved, "fact-batch")
         if self.catalog.exists(FACT_TABLE):

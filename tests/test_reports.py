@@ -14,7 +14,7 @@ REPORTS = [
     "customers_without_orders", "order_store_listing", "customer_contact_list",
     "customer_name_search", "customers_in_segments", "customer_order_lookup",
     "store_month_order_count", "table_row_counts", "first_order_dates", "orphan_order_lines",
-    "orders_without_lines", "staged_duplicate_keys",
+    "orders_without_lines", "staged_duplicate_keys", "products_bought_together", "customer_retention_cohorts",
 ]
 
 

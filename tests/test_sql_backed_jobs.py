@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same, duck
-from larder.plans import layouts, monitoring, star, validation
+from larder.plans import corrections, layouts, monitoring, star, validation
 from larder.plans import sql as reference_sql
 from larder.streaming import staged_sales as streams
 
@@ -32,6 +32,9 @@ JOBS = {
     "daily_store_product_sales_refresh": star.daily_store_product_sales_refresh,
     "warehouse_nightly_refresh": star.warehouse_nightly_refresh,
     "star_revenue_by_segment": star.star_revenue_by_segment,
+    "late_status_changes": corrections.late_status_changes,
+    "promotion_sales_report": star.promotion_sales_report,
+    "fiscal_quarter_comparison": star.fiscal_quarter_comparison,
     "staged_sales_stream_validation": streams.staged_sales_stream_validation,
     "staged_sales_stream_store_hourly_revenue": streams.staged_sales_stream_store_hourly_revenue,
 }
