@@ -28,6 +28,8 @@ SHARDS = 3
 CHUNK_WORDS = 1 << 20
 IS_SPACE = np.isin(np.arange(256), [9, 32])
 ENDS_PIECE = np.isin(np.arange(256), [10, 11, 12, 13, *b".,;:!?"])
+#: Phrases are named from this many growing parts of the texts before all are read.
+NAMING_STEPS = 6
 #: Candidates of one language are first ranked in this many parts.
 RANKING_PARTS = 64
 
@@ -176,6 +178,22 @@ def count_frequent_phrases(words: DataFrame, staging: Staging, threshold: int, s
     return counters.where(F.col("n") >= threshold).select("lang", "size", "phrase", "n")
 
 
+def name_frequent_phrases(rows: DataFrame, found: DataFrame, staging: Staging) -> DataFrame:
+    """phrase, size, head, tail and text of every phrase of two words or more in ``found``.
+
+    A frequent phrase is met in a small part of the texts.  So growing random parts are read, each for the phrases still
+    without a name, and all texts only for the last few.  That way a phrase is named by a few tasks, not by all.
+    """
+    left, named = found.where("size > 1").select("phrase"), None
+    for step in range(NAMING_STEPS, -1, -1):
+        part = rows.where(F.rand(step) < 4.0 ** -step) if step else rows
+        names = staging.write(f"names-{step}", part.mapInArrow(
+            name_phrases(to_bitmap(left, F.col("phrase"))), "phrase long, size int, head long, tail long, text string").distinct())
+        left = staging.write(f"left-{step}", left.join(names, "phrase", "left_anti"))
+        named = names if named is None else named.unionByName(names)
+    return named.distinct()
+
+
 def score_phrases(found: DataFrame, names: DataFrame, totals: DataFrame, staging: Staging) -> DataFrame:
     """Candidates of two words or more with their lowest-scoring cut, without those that a longer one replaces."""
     shorter = found.where("size = 1").select("phrase", "n", F.expr("array()").cast("array<long>").alias("firsts"),
@@ -220,8 +238,7 @@ def mine_collocations(docs: DataFrame, threshold: int = 100, most: int = 2000, s
     hashed = rows.mapInArrow(hash_texts, "lang string, n_words long, words binary")
     words = staging.write("words", hashed.withColumn("shard", (F.monotonically_increasing_id() % shards).cast("int")), "shard")
     found = staging.write("found", count_frequent_phrases(words, staging, threshold, shards))
-    named = rows.mapInArrow(name_phrases(to_bitmap(found.where("size > 1"), F.col("phrase"))),
-                            "phrase long, size int, head long, tail long, text string").distinct()
+    named = name_frequent_phrases(rows, found, staging)
     totals = words.groupBy("lang").agg(F.sum("n_words").alias("total"))
     scored = staging.write("scored", score_phrases(found, staging.write("named", named), totals, staging))
     order = [F.desc("score"), F.desc("a"), "phrase"]
