@@ -71,10 +71,11 @@ def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(length == 0, 1, length)
 
 
-def learn_prototypes(docs: DataFrame, per_language: int = 2000) -> dict[str, np.ndarray]:
+def learn_prototypes(docs: DataFrame, per_language: int = 1000) -> dict[str, np.ndarray]:
     """Language prototypes from at most ``per_language`` labelled texts of each language.
 
-    The texts are those with the smallest hash of their id and text, so the choice is random but stable.
+    The texts are those with the smallest hash of their id, so the choice is random but stable.  Spark limits
+    up to 1,000 rows of a language before it gathers them.
     """
     known = docs.where("lang IS NOT NULL AND text IS NOT NULL")
     order = F.xxhash64(F.lit("prototype"), "doc_id")
@@ -104,34 +105,35 @@ def learn_prototypes(docs: DataFrame, per_language: int = 2000) -> dict[str, np.
     return {language: unit(sums[language]) for language in sorted(sums)}
 
 
-def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], *keep: Column | str) -> DataFrame:
-    """doc_id, ``keep``, lang_pred and score (the cosine, at least 0) of every text.
+def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], *keep: Column | str,
+                       keep_text: bool = False) -> DataFrame:
+    """doc_id, ``keep``, lang_pred and score (the cosine, at least 0) of every text, and the text if asked for.
 
     NULL, empty and letterless texts are ``und`` with score 0, as is every text if no prototype is given.
     Ties go to the first language in alphabetical order.
     """
     rows = texts(docs, *keep)
+    dropped = () if keep_text else ("text",)
     names = np.array([*prototypes, UNDETERMINED], object)
     matrix = np.stack([*prototypes.values(), np.zeros(DIMENSIONS)]).astype(np.float32).T
 
     def predict(batches):
         for batch in batches:
-            found = batch.column("text").to_pylist()
             chosen, scores = [], []
-            for at in range(0, len(found), TEXTS_AT_ONCE):
-                vectors = text_vectors(found[at:at + TEXTS_AT_ONCE])
+            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                vectors = text_vectors(batch.column("text").slice(at, TEXTS_AT_ONCE).to_pylist())
                 cosines = unit(vectors) @ matrix
                 cosines[:, -1] = np.where(vectors.any(axis=1), -2, 2)
                 best = cosines.argmax(axis=1)
                 known = best < len(prototypes)
                 chosen.extend(names[best])
                 scores.extend(np.where(known, cosines[np.arange(len(best)), best], 0).clip(0, 1).astype(float))
-            rest = [n for n in batch.schema.names if n != "text"]
+            rest = [n for n in batch.schema.names if n not in dropped]
             yield pa.RecordBatch.from_arrays(
                 [*batch.select(rest).columns, pa.array(chosen, pa.string()), pa.array(scores, pa.float64())],
                 names=[*rest, "lang_pred", "score"])
 
-    schema = rows.drop("text").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
+    schema = rows.drop(*dropped).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
     return rows.mapInArrow(predict, schema)
 
 

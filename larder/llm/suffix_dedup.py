@@ -17,7 +17,7 @@ from larder.llm.hashing import BYTE_VALUES
 from larder.llm.repeats import Passages, merge_spans, repeated_spans, whole_anchors
 from larder.llm.shared import Staging, keyed_texts, read_table
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def text_bytes(rows: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -32,28 +32,31 @@ def sort_suffixes(data: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarra
     ``wanted`` is a mask.  Places between a wanted one and the next directly sorted suffix are sorted too.
     """
     n = len(data)
-    place = np.arange(n)
+    place = np.arange(n, dtype=np.int32)
     changes = np.flatnonzero(np.r_[data[1:] != data[:-1], True])
-    next_change = changes[np.searchsorted(changes, place)]
+    next_change = changes[np.searchsorted(changes, place)].astype(np.int32)
     following = data[np.minimum(next_change + 1, n - 1)]
     direct = (data < following) | (next_change == n - 1)
     directs = np.flatnonzero(direct)
     wanted_places = np.flatnonzero(wanted)
     until = directs[np.searchsorted(directs, wanted_places)]
-    steps = np.zeros(n + 1, np.int64)
+    steps = np.zeros(n + 1, np.int32)
     np.add.at(steps, wanted_places, 1)
     np.add.at(steps, until + 1, -1)
-    needed = np.cumsum(steps[:-1]) > 0
+    needed = np.cumsum(steps[:-1], dtype=np.int32) > 0
 
     directs = np.flatnonzero(needed & direct)
     windows = np.lib.stride_tricks.sliding_window_view(np.r_[data, np.zeros(depth, np.uint8)], depth)
-    directs = directs[np.argsort(windows[directs].view(f"S{depth}").ravel(), kind="stable")]
+    # One bucket of first bytes at a time, so that only its suffixes are copied out.
+    buckets = [directs[data[directs] == value] for value in np.unique(data[directs])]
+    directs = np.concatenate([directs[:0], *[
+        bucket[np.argsort(windows[bucket].view(f"S{depth}").ravel(), kind="stable")] for bucket in buckets]])
 
     induced = np.flatnonzero(needed & ~direct)
     run_left = next_change[induced] - induced
     order = np.lexsort((run_left, data[induced]))
     induced, run_left = induced[order], run_left[order]
-    rank = np.zeros(n, np.int64)
+    rank = np.zeros(n, np.int32)
     result, total = [], 0
 
     def place_next(found: np.ndarray) -> None:
@@ -99,8 +102,8 @@ def later_passages(block: pa.RecordBatch, length: int) -> np.ndarray:
     sizes = np.array([len(p) for p in parts])
     data = np.frombuffer(b"".join(parts), np.uint8)
     begin = np.cumsum(sizes) - sizes
-    row = np.repeat(np.arange(len(parts)), sizes)
-    inside = np.arange(len(data)) - begin[row]
+    row = np.repeat(np.arange(len(parts), dtype=np.int32), sizes)
+    inside = (np.arange(len(data)) - begin[row]).astype(np.int32)
     order = sort_suffixes(data, inside + length <= sizes[row], length)
     new_class = common_prefixes(data, order, length) < length
     # Places in corpus order; the same place may lie in the neighbourhoods of several anchors.
