@@ -22,13 +22,13 @@ from larder.llm.suffix_dedup import remove_repeated_passages
 from larder.llm.tokens import tokenizer_dir
 
 
-def whole_row(docs: DataFrame) -> Column:
-    """All columns of a document in one, to carry them through an operator."""
-    return F.struct(*docs.columns).alias("document")
+def but_text(docs: DataFrame) -> Column:
+    """All columns of a document but its text in one, to carry them through an operator."""
+    return F.struct(*[c for c in docs.columns if c != "text"]).alias("document")
 
 
 def with_text(rows: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
-    """The carried documents with a new text and its length."""
+    """The carried documents with a text and its length."""
     new = {"text": text, "n_chars": F.length(text).cast("long")}
     return rows.select(*[new.get(c, F.col("document")[c]).alias(c) for c in docs.columns])
 
@@ -38,13 +38,13 @@ def drop_undetermined(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     labelled = docs.where(F.col("lang") != UNDETERMINED)
     # If no text has a known language, all texts with letters are as like one language without a profile.
     prototypes = learn_prototypes(labelled) or {"unknown": np.zeros(DIMENSIONS)}
-    found = identify_languages(docs, prototypes, whole_row(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("document.*")
+    found = identify_languages(docs, prototypes, but_text(docs), keep_text=True)
+    return with_text(found.where(F.col("lang_pred") != UNDETERMINED), docs, F.col("text"))
 
 
 def drop_known_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Remove lines that an earlier document has; every document stays."""
-    kept = drop_repeated_lines(docs, 10, whole_row(docs))
+    kept = drop_repeated_lines(docs, 10, but_text(docs))
     return with_text(kept, docs, F.col("kept_text"))
 
 
@@ -56,7 +56,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def drop_known_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Remove passages of 100 bytes or more that the corpus has earlier; every document stays."""
-    kept = remove_repeated_passages(docs, 100, whole_row(docs), whole_characters=True)
+    kept = remove_repeated_passages(docs, 100, but_text(docs), whole_characters=True)
     return with_text(kept, docs, F.col("kept").cast("string"))
 
 
