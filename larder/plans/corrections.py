@@ -195,7 +195,7 @@ def apply_late_snapshot(wh: Warehouse, x: Extracts, late: dt.date) -> MergeResul
         dim.limit(0), x.customers.join(named, "customer_id", "left_semi"), firsts)
     rebuilt = wh.pinned(scd2.apply_snapshots(first_versions, applied.join(named, "customer_id", "left_semi"), firsts)
                         .drop("customer_key"), "late-snapshot")
-    before = wh.pinned(dim.join(named, "customer_id", "left_semi"), "late-snapshot")
+    before = wh.pinned(dim.join(named, "customer_id", "left_semi").select(*dim.columns), "late-snapshot")
     keys = before.select("customer_id", "valid_from", "customer_key")
     known = rebuilt.join(keys, ["customer_id", "valid_from"])
     new = assign_surrogate_keys(rebuilt.join(keys, ["customer_id", "valid_from"], "left_anti"), "customer_key",

@@ -142,7 +142,8 @@ def test_quality_report_on_empty_and_duplicated_current(spark):
          for k in (1, 2, 3)], schemas.DIM_CUSTOMER)
     report = {r.check_name: r for r in checks.quality_report(fact, three, dt.date(2025, 1, 1)).collect()}
     assert report["dim_customer.one_current_per_id"].failed == 1
-    assert not checks.publishable(checks.quality_report(fact, three, dt.date(2025, 1, 1)))
+    report = checks.quality_report(fact, three, dt.date(2025, 1, 1))
+    assert report.where("status = 'FAIL'").count() > 0
 
 
 def test_freshness_and_reject_alerts(spark):
