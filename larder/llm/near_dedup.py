@@ -289,13 +289,17 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, words_per_shingle:
     shared = staging.write("shared-differences", each.join(often, ["centre", "shingle"]).withColumn(
         "rank", F.row_number().over(document.orderBy("times", "shingle")) + F.col("total")
         - F.count(F.lit(1)).over(document)).select("centre", "shingle", "node", "group", "far",
-                                                   F.expr("rank <= enough AS rare")))
-    meeting = staging.write("meeting", shared.where("far").alias("x").join(
-        shared.where("rare").alias("y"), ["centre", "shingle"])
-        .where("x.group != y.group AND (x.node > y.node OR NOT y.far)")
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
-    crossing = (meeting.join(signatures.alias("x"), F.col("x.node") == F.col("a"))
-                .join(signatures.alias("y"), F.col("y.node") == F.col("b")).where(near).select("a", "b"))
+                                                   F.expr("rank <= enough AS rare")).where("far OR rare"))
+    # A passage gives many differences with the same holders, of which one is enough; without two groups it shows nothing new.
+    holders = (shared.groupBy("centre", "shingle").agg(
+        F.count(F.lit(1)).alias("times"), F.bit_xor(F.xxhash64("node", "far", "rare")).alias("holders"),
+        F.min("group").alias("low"), F.max("group").alias("high"), F.bool_or("far").alias("asks"), F.bool_or("rare").alias("answers"))
+        .where("low < high AND asks AND answers").groupBy("centre", "times", "holders").agg(F.min("shingle").alias("shingle"))
+        .select("centre", "shingle"))
+    telling = staging.write("telling-differences", shared.join(holders, ["centre", "shingle"]).join(signatures, "node"))
+    crossing = (telling.where("far").alias("x").join(telling.where("rare").alias("y"), ["centre", "shingle"])
+                .where(near & F.expr("x.group != y.group AND (x.node > y.node OR NOT y.far)"))
+                .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     third = linked(crossing, "third-links")
     around_centres = unlike.where("NOT far").select(F.col("node").alias("a"), F.col("centre").alias("b"))
     every = links.unionByName(second).unionByName(third).unionByName(around_centres)

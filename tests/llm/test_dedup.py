@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 
 import corpus_pipeline
@@ -55,6 +56,30 @@ def test_near_duplicates(docs, texts, no_docs):
     assert group_near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_among_variants_of_common_texts(spark):
+    """Made-up families whose members differ by about as much as the limit allows, some sharing a second passage."""
+    chance = random.Random(9)
+    words = lambda n: [f"w{chance.randrange(10 ** 6)}" for _ in range(n)]
+    texts = {}
+    for _ in range(6):
+        base, passages = words(200), [words(chance.choice((15, 30))) for _ in range(3)]
+        for _ in range(25):
+            text, at, passage = list(base), chance.randrange(150), chance.choice(passages)
+            text[at:at + len(passage)] = passage
+            for _ in range(chance.randrange(5)):
+                text[chance.randrange(200)] = "changed"
+            texts[len(texts)] = " ".join(text)
+    sets = {i: {tuple(t.split()[j:j + 5]) for j in range(196)} for i, t in texts.items()}
+    component = {i: i for i in sets}
+    links = [(a, b) for a in sets for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in links:
+            component[a] = component[b] = min(component[a], component[b])
+    found = by_id(group_near_duplicates(spark.createDataFrame([*texts.items()], "doc_id long, text string")), "component_id")
+    assert len(set(component.values())) > 6
+    assert found == {i: (c,) for i, c in component.items()}
+
+
 def removed(sequences: dict, window: int, within: bool) -> dict[int, list[bool]]:
     """Which symbols lie in a window that also starts earlier (or, not ``within``, in an earlier document)."""
     first: dict = {}
