@@ -43,8 +43,8 @@ def flag_known(df: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFra
 
 
 def classify(staged: DataFrame, customers: DataFrame, products: DataFrame,
-             stores: DataFrame) -> DataFrame:
-    """Every staged row (repeats kept) plus ``violation``, NULL for a clean row."""
+             stores: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Every staged row (repeats kept) plus ``violation``, NULL for a clean row, and the columns named in ``more``."""
     looked_up = flag_known(staged, customers, "customer_id", "__c")
     looked_up = flag_known(looked_up, products, "product_id", "__p")
     looked_up = flag_known(looked_up, stores, "store_id", "__s")
@@ -59,7 +59,7 @@ def classify(staged: DataFrame, customers: DataFrame, products: DataFrame,
     violation = F.lit(None).cast("string")
     for name, failed in reversed(checks):
         violation = F.when(failed, F.lit(name)).otherwise(violation)
-    return looked_up.select(*STAGED_COLUMNS, violation.alias("violation"))
+    return looked_up.select(*STAGED_COLUMNS, violation.alias("violation"), *more)
 
 
 def clean_rows(classified: DataFrame) -> DataFrame:

@@ -16,16 +16,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.rows import JSON_OPTIONS
 from larder.operators import validation
 from larder.operators.keys import number_rows
-from larder.plans.warehouse import Warehouse
+from larder.plans.warehouse import RUN_AUDIT_SCHEMA, Warehouse
 from larder.session import shared_dir
 from larder.sources import schemas
-from larder.sources.catalog import REPLACE
+from larder.sources.catalog import APPEND, REPLACE
 from larder.sources.extracts import Extracts
 
 CLEAN_TABLE = "staged_sales_clean"
 STEP = "validate_staging_sales"
+REPLAY_STEP = "replay_dead_letters"
+BATCH_PREFIX = "staged_sales:"
 
 
 @dataclasses.dataclass
@@ -66,7 +69,7 @@ def validate_staged_batch(wh: Warehouse, staged: DataFrame, customers: DataFrame
     classified = validation.classify(staged, customers, products, stores).checkpoint(eager=True)
     counts = classified.agg(F.count(F.lit(1)).alias("n"),
                             F.count_if(F.col("violation").isNull()).alias("ok")).first()
-    part = f"staged_sales:{batch_id}"
+    part = f"{BATCH_PREFIX}{batch_id}"
     clean_path = wh.catalog.stage(CLEAN_TABLE, validation.clean_rows(classified))
     dead_path = wh.catalog.stage("dead_letter", keyed_dead_letters(wh, classified, now))
     wh.catalog.commit([(CLEAN_TABLE, part, REPLACE, clean_path),
@@ -79,6 +82,37 @@ def validate_staged_batch(wh: Warehouse, staged: DataFrame, customers: DataFrame
         wh.spark.read.schema(schemas.DEAD_LETTER).parquet(dead_path))
 
 
+def replay_dead_letters(wh: Warehouse, customers: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Check the stored dead letters of staged lines again and return those that now pass.
+
+    Rows are read back from ``raw_row``.  Those that pass move to the clean table; the others keep their id and
+    text and are stored under the first rule they break now.  Both tables and the audit row change in
+    one commit per batch, and a batch without any change is left alone, so a replay can stop and start again.
+    """
+    released = []
+    for part, paths in wh.catalog.part_paths("dead_letter").items():
+        if not part.startswith(BATCH_PREFIX):
+            continue
+        started = dt.datetime.now(dt.timezone.utc)
+        letters = wh.spark.read.schema(schemas.DEAD_LETTER).parquet(*paths)
+        rows = letters.withColumn("row", F.from_json("raw_row", schemas.STAGED_SALES, JSON_OPTIONS)).select("*", "row.*")
+        checked = wh.pinned(validation.classify(rows, customers, products, stores, tuple(letters.columns)), "dead-letter-replay")
+        read, passing, moved = checked.agg(
+            F.count(F.lit(1)), F.count_if(F.col("violation").isNull()), F.count_if(F.col("violation") != F.col("rule_violated"))).first()
+        if not passing and not moved:
+            continue
+        clean_path = wh.catalog.stage(CLEAN_TABLE, validation.clean_rows(checked))
+        rest = checked.where("violation IS NOT NULL").withColumn("rule_violated", F.col("violation")).select(*letters.columns)
+        audit = wh._audit_rows(REPLAY_STEP, started, dt.datetime.now(dt.timezone.utc), read, passing, read - passing, "success")
+        wh.catalog.commit([
+            (CLEAN_TABLE, part, APPEND, clean_path), ("dead_letter", part, REPLACE, wh.catalog.stage("dead_letter", rest)),
+            ("run_audit", "", APPEND, wh.catalog.stage("run_audit", wh.spark.createDataFrame(audit, RUN_AUDIT_SCHEMA)))])
+        released.append(clean_path)
+    if not released:
+        return wh.spark.createDataFrame([], schemas.STAGED_SALES)
+    return wh.spark.read.schema(schemas.STAGED_SALES).parquet(*released)
+
+
 def staged_batch_id(staged: DataFrame) -> str:
     """A batch's natural id: the arrival time of its latest row."""
     row = staged.agg(F.unix_micros(F.max("received_at"))).first()
