@@ -22,6 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from larder.llm.components import connected_components
+from larder.llm.near_dedup import stream_buckets
 from larder.llm.shared import Staging, keyed_texts, read_table
 
 SAMPLES = 256
@@ -228,15 +230,11 @@ def fingerprint_neighbours(docs: DataFrame) -> DataFrame:
             .unionByName(pairs.mapInArrow(close, RESULT_SCHEMA)))
 
 
-def near_in_bucket(band: int, prints: list[str], min_likeness: float) -> list[list[int]]:
-    """For each of the fingerprints that share ``band``: which others are near and share no smaller band with it."""
-    level = band >> 56
-    keys = [{key for key in bands(p).tolist() if key < band} for p in prints]
-    sharing: dict[int, list[int]] = {}
-    for i, own in enumerate(keys):
-        for key in own:
-            sharing.setdefault(key, []).append(i)
-    shared = {key: np.array(those) for key, those in sharing.items() if len(those) > 1}
+def links_between_groups(level: int, prints: list[str], groups: list[int], min_likeness: float) -> list[tuple[int, int]]:
+    """Places (i, j) of near fingerprints that join groups, enough to join all groups of a bucket that hold near ones.
+
+    The members of the largest group are only compared with the others, and groups once joined are one.
+    """
     # Two texts are compared at the sparser of their levels, which is the band's or the one below it.
     dense = np.array([int(p[:2], 16) < level for p in prints])
     tables = {}
@@ -246,70 +244,80 @@ def near_in_bucket(band: int, prints: list[str], min_likeness: float) -> list[li
         tables[at] = np.zeros((len(prints), sizes.max()), np.uint8), sizes
         for row, part in zip(tables[at][0], parts):
             row[:len(part)] = part
-    near: list[list[int]] = [[] for _ in prints]
-    for i in range(len(prints) - 1):
-        new = np.ones(len(prints), bool)
-        new[:i + 1] = False
-        for key in keys[i] & shared.keys():
-            new[shared[key]] = False
-        for at, those in ((level - 1, new & dense), (level, new & ~dense)) if dense[i] else ((level, new),):
-            others = np.flatnonzero(those)
-            if len(others):
-                digits, sizes = tables[at]
-                longer = np.maximum(sizes[others], sizes[i])
-                equal = ((digits[others] == digits[i]) & (digits[i] > 0)).sum(axis=1)
-                for j in others[equal >= min_likeness * longer].tolist():
-                    near[i].append(j)
-                    near[j].append(i)
-    return near
-
-
-def near_documents(prints: DataFrame, min_likeness: float = 0.8) -> DataFrame:
-    """fingerprint and near_documents: the sorted ids of all documents at least ``min_likeness`` like it, its own included.
-
-    ``prints`` has doc_id and fingerprint.  Only fingerprints that share a band are compared, each pair once, in
-    the bucket of the smallest band it shares; buckets with the same members are one.
+    group = np.unique(groups, return_inverse=True)[1]
+    found = []
+    for i in np.flatnonzero(group != np.bincount(group).argmax()).tolist():
+        for at, those in ((level - 1, dense), (level, ~dense)) if dense[i] else ((level, np.True_),):
+            others = np.flatnonzero(those & (group != group[i]))
+            digits, sizes = tables[at]
+            equal = ((digits[others] == digits[i]) & (digits[i] > 0)).sum(axis=1)
+            near = others[equal >= min_likeness * np.maximum(sizes[others], sizes[i])]
+            for joined, first in zip(*np.unique(group[near], return_index=True)):
+                found.append((i, int(near[first])))
+                group[group == joined] = group[i]
+    return found
+
+
+def near_groups(prints: DataFrame, min_likeness: float = 0.8) -> DataFrame:
+    """fingerprint and near_group: the smallest doc_id reachable over fingerprints at least ``min_likeness`` alike.
+
+    ``prints`` has doc_id and fingerprint; rows without a doc_id are left out, repeated rows count once.  Only
+    fingerprints that share a band are compared.  Each is first compared with the smallest of its bucket; only
+    buckets that then still hold several groups are searched for links between these.
     """
     staging = Staging(prints.sparkSession, "near-fingerprints")
-    held = staging.write("prints", prints.groupBy("fingerprint").agg(F.collect_set("doc_id").alias("documents"))
-                         .withColumn("print", F.xxhash64("fingerprint")))
+    held = staging.write("prints", prints.where("doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
 
     def cut(batches):
         for batch in batches:
-            keys = [bands(p) for p in batch.column("fingerprint").to_pylist()]
-            owners = np.repeat(batch.column("print").to_numpy(zero_copy_only=False), list(map(len, keys)))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(owners)], names=["band", "print"])
+            if batch.num_rows:
+                keys = [bands(p) for p in batch.column("fingerprint").to_pylist()]
+                owners = np.repeat(batch.column("node").to_numpy(), list(map(len, keys)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(owners)], names=["key", "node"])
+
+    def verify(batches):
+        for batch in batches:
+            one, other = batch.column("one").to_pylist(), batch.column("other").to_pylist()
+            near = pa.array([likeness(*pair) >= min_likeness for pair in zip(one, other)], pa.bool_())
+            yield batch.select(["a", "b"]).filter(near)
 
-    def compare(batches):
+    def search(batches):
         def rows():
             for batch in batches:
-                yield from zip(*(batch.column(c).to_pylist() for c in ("band", "fingerprint", "documents")))
-
-        for band, members in itertools.groupby(rows(), key=lambda row: row[0]):
-            _, own, documents = zip(*members)
-            documents = [np.array(d, np.int64) for d in documents]
-            found = [(p, np.concatenate([documents[j] for j in near]))
-                     for p, near in zip(own, near_in_bucket(band, own, min_likeness)) if near]
-            for at in range(0, len(found), 500):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([p for p, _ in found[at:at + 500]], pa.string()),
-                     pa.array([d for _, d in found[at:at + 500]], pa.list_(pa.int64()))], names=["fingerprint", "near"])
-
-    buckets = (held.select("fingerprint", "print").mapInArrow(cut, "band long, print long")
-               .groupBy("band").agg(F.sort_array(F.collect_list("print")).alias("prints")).where(F.size("prints") > 1)
-               .groupBy("prints").agg(F.min("band").alias("band")))
-    members = buckets.select("band", F.explode("prints").alias("print")).join(held, "print")
-    near = (members.select("band", "fingerprint", "documents").repartition("band").sortWithinPartitions("band")
-            .mapInArrow(compare, "fingerprint string, near array<long>")
-            .groupBy("fingerprint").agg(F.flatten(F.collect_list("near")).alias("near")))
-    every = F.concat("documents", F.coalesce("near", F.array().cast("array<long>")))
-    return staging.write("near", held.join(near, "fingerprint", "left").select(
-        "fingerprint", F.array_sort(F.array_distinct(every)).alias("near_documents")))
+                yield from zip(*(batch.column(c).to_pylist() for c in ("key", "node", "group", "fingerprint")))
+
+        for key, members in itertools.groupby(rows(), key=lambda row: row[0]):
+            _, nodes, groups, own = zip(*members)
+            links = links_between_groups(key >> 56, own, groups, min_likeness)
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array([nodes[i] for i in side], pa.int64()) for side in zip(*links)],
+                                                 names=["a", "b"])
+
+    buckets = staging.write("buckets", held.mapInArrow(cut, "key long, node long").repartitionByRange("key", "node")
+                            .sortWithinPartitions("key", "node")
+                            .mapInArrow(stream_buckets, "key long, node long, first_node long, edge boolean"))
+    # A bucket cut by partition bounds has several first nodes; all its rows go to the smallest one.
+    parted = buckets.where("edge").groupBy("key").agg(F.min("first_node").alias("smallest"))
+    stars = (buckets.join(parted, "key", "left").select(F.col("node").alias("a"), F.coalesce("smallest", "first_node").alias("b"))
+             .where("a != b").distinct())
+    links = staging.write("links", stars.join(held.select(F.col("node").alias("a"), F.col("fingerprint").alias("one")), "a")
+                          .join(held.select(F.col("node").alias("b"), F.col("fingerprint").alias("other")), "b")
+                          .mapInArrow(verify, "a long, b long"))
+    groups = connected_components(links, staging, "first").withColumnRenamed("component", "group")
+    members = staging.write("members", buckets.join(groups, "node", "left").select(
+        "key", "node", F.coalesce("group", "node").alias("group")))
+    # Buckets with the same members are searched once.
+    several = (members.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count(F.lit(1)).alias("size"),
+                                          F.bit_xor(F.xxhash64("node")).alias("content"))
+               .where("low < high").groupBy(F.shiftright("key", 56), "size", "content").agg(F.min("key").alias("key")).select("key"))
+    more = staging.write("more-links", members.join(several, "key").join(held, "node").repartition("key")
+                         .sortWithinPartitions("key").mapInArrow(search, "a long, b long"))
+    final = connected_components(links.unionByName(more), staging, "all")
+    return held.join(final, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("near_group"))
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fingerprints of all documents, their likeness to an edited copy and to the next document, and all near documents."""
+    """Fingerprints of all documents, their likeness to an edited copy and to the next document, and their near group."""
     found = fingerprint_neighbours(read_table(spark, source_dir, "documents"))
-    near = near_documents(found.select("doc_id", "fingerprint"))
-    others = F.filter("near_documents", lambda other: ~other.eqNullSafe(F.col("doc_id")))
-    return found.join(near, "fingerprint").select(*RESULT, others.alias("near_documents"))
+    groups = near_groups(found.select("doc_id", "fingerprint"))
+    return found.join(groups, "fingerprint", "left").select(*RESULT, "near_group")

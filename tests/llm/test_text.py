@@ -99,7 +99,7 @@ def test_fingerprints_follow_edits(docs, texts):
     assert edit_fingerprints.likeness(same, near) > 0.7 > 0.3 > edit_fingerprints.likeness(same, other)
 
 
-def test_near_documents_equal_a_comparison_of_all_pairs(spark):
+def test_near_groups_equal_a_comparison_of_all_pairs(spark):
     # Made-up texts around a step in sampling density, each with copies that differ in more and more places.
     chance = random.Random(3)
     texts = ["", "", "ab", "ab"]
@@ -113,10 +113,14 @@ def test_near_documents_equal_a_comparison_of_all_pairs(spark):
     expected = {(i, j) for i, a in enumerate(prints) for j, b in enumerate(prints)
                 if edit_fingerprints.likeness(a, b) >= 0.8}
     assert any(prints[i][:2] != prints[j][:2] for i, j in expected)
-    near = edit_fingerprints.near_documents(
-        spark.createDataFrame(list(enumerate(prints)), "doc_id long, fingerprint string")).collect()
-    found = {(i, j) for row in near for i in row.near_documents if prints[i] == row.fingerprint for j in row.near_documents}
-    assert found <= expected and len(found) >= 0.98 * len(expected)
+    group = list(range(len(prints)))
+    for _ in prints:
+        for i, j in expected:
+            group[i] = group[j] = min(group[i], group[j])
+    near = edit_fingerprints.near_groups(
+        spark.createDataFrame([*enumerate(prints), (None, "00")], "doc_id long, fingerprint string")).collect()
+    found = {row.fingerprint: row.near_group for row in near}
+    assert len(found) == len(near) and [found[p] for p in prints] == group and len(set(group)) > 5
 
 
 def test_archives_round_trip(spark, tmp_path):
