@@ -32,9 +32,11 @@ CLASSES = 64
 TEXTS_AT_ONCE = 2000
 #: Below this many unfinished texts, plain loops are faster than array steps.
 FEW = 16
-#: Samples in a band, and from one band's start to the next one's.
+#: Bands of a fingerprint at one level, and samples in a band.
+BANDS = 24
 BAND = 8
-STEP = 4
+#: Samples of a fingerprint that bands may draw from; it seldom has more than 300.
+BANDED = 512
 
 
 @functools.cache
@@ -132,20 +134,32 @@ def likeness(one: str, other: str) -> float:
     return float((parts[0][:shorter] == parts[1][:shorter]).sum() / longer) if longer else 0.0
 
 
-def bands(print_: str, width: int = BAND, step: int = STEP) -> np.ndarray:
-    """Keys of runs of ``width`` samples, at the fingerprint's own level and at the next sparser one.
+@functools.cache
+def band_places() -> np.ndarray:
+    """For each number of samples up to BANDED, which sample each draw of each band takes.
+
+    A draw takes the sample that comes first in a random order of its own, so texts of nearly equal length draw alike.
+    """
+    ranks = np.random.default_rng(13).random((BANDED, BANDS * BAND))
+    first = np.where(ranks == np.minimum.accumulate(ranks), np.arange(BANDED)[:, None], 0)
+    return np.maximum.accumulate(first)
+
+
+def bands(print_: str) -> np.ndarray:
+    """Keys of bands of randomly drawn samples, at the fingerprint's own level and at the next sparser one.
 
-    Texts of nearly equal length are at most one level apart, so they share a level.
+    Texts of nearly equal length are at most one level apart, so they share a level.  As draws are spread over
+    the whole text, a passage that many texts share does not bring them together.
     """
     keys = []
     for level in (int(print_[:2], 16), int(print_[:2], 16) + 1):
         digits = at_level(print_, level).astype(np.int64)
         digits = np.where(digits < 97, digits - 48, digits - 87)
-        starts = np.arange(0, max(len(digits) - width, 0) + 1, step)
-        run = np.zeros(len(starts), np.int64)
-        for k in range(min(width, len(digits))):
-            run = run << 4 | digits[starts + k]
-        keys.append(level << 56 | starts << 40 | run)
+        run = np.zeros(BANDS, np.int64)
+        if len(digits):
+            drawn = digits[band_places()[min(len(digits), BANDED) - 1]]
+            run = drawn.reshape(BANDS, BAND) @ (1 << 4 * np.arange(BAND))
+        keys.append(level << 56 | np.arange(BANDS) << 40 | run)
     return np.concatenate(keys)
 
 
