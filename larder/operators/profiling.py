@@ -30,27 +30,28 @@ def duplicated_key_count(df: DataFrame, keys: list[str], where=None) -> DataFram
 def column_statistics(df: DataFrame, table_name: str, approximate: bool = False) -> DataFrame:
     """Row count, NULL count and distinct count for every column of a table.
 
-    One aggregation pass: ``count(col)`` gives non-NULL counts and
-    ``count(DISTINCT col)`` exact distinct values, compared by value (case
-    and white space matter).  With ``approximate`` the distinct counts come
-    from fixed-size HyperLogLog++ sketches instead, as planner statistics do.
+    Each column is read by itself and counted by value (case and white space
+    matter), so no row is ever repeated for other columns.  With
+    ``approximate`` one pass over all columns fills fixed-size HyperLogLog++
+    sketches instead, as planner statistics do.
     """
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(c)).alias(f"__nn{i}"))
-        distinct = F.approx_count_distinct(F.col(c), 0.02) if approximate else F.count_distinct(F.col(c))
-        aggs.append(distinct.alias(f"__nd{i}"))
-    wide = df.agg(*aggs)
-    entries = ", ".join(f"'{c}', __rows - __nn{i}, __nd{i}" for i, c in enumerate(cols))
-    long = wide.selectExpr(
-        f"stack({len(cols)}, {entries}) as (column_name, null_count, distinct_count)", "__rows")
-    return long.select(
-        F.lit(table_name).alias("table_name"),
-        F.col("column_name"),
-        F.col("__rows").cast("bigint").alias("row_count"),
-        F.col("null_count").cast("bigint").alias("null_count"),
-        F.col("distinct_count").cast("bigint").alias("distinct_count"))
+    if approximate:
+        entries = [F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(c).isNull()).alias("null_count"),
+                            F.approx_count_distinct(c, 0.02).alias("distinct_count")) for c in df.columns]
+        counted = df.agg(F.count(F.lit(1)).alias("row_count"), F.array(*entries).alias("entries"))
+        return counted.select("row_count", F.inline("entries")).select(
+            F.lit(table_name).alias("table_name"), "column_name", "row_count", "null_count", "distinct_count")
+    counts = None
+    for c in df.columns:
+        values = df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        none = F.lit(0).cast("bigint")
+        column = values.agg(F.coalesce(F.sum("n"), none).alias("row_count"),
+                            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), none).alias("null_count"),
+                            F.count("value").alias("distinct_count"))
+        column = column.select(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
+                               "row_count", "null_count", "distinct_count")
+        counts = column if counts is None else counts.unionByName(column)
+    return counts
 
 
 def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
