@@ -37,6 +37,11 @@ def one_per_key(df: DataFrame, key: str) -> DataFrame:
     return picked.select(key, *[F.col("__row")[c].alias(c) for c in others])
 
 
+def without_current_version(dim: DataFrame, source: DataFrame, key: str) -> DataFrame:
+    """Natural keys of ``source`` that have no current version in ``dim``, each once."""
+    return source.select(key).join(dim.filter("is_current").select(key), key, "left_anti").distinct()
+
+
 # Stores ---------------------------------------------------------------------
 
 def store_dimension(dim: DataFrame, stores: DataFrame, overwrite: bool = False) -> DataFrame:

@@ -242,10 +242,14 @@ class Warehouse:
 
     def next_products(self, products: DataFrame, orders: DataFrame, lines: DataFrame,
                       as_of: dt.date):
+        """New products; without any, orders and lines are not read, else only the lines of new products."""
         dim = self.table("dim_product")
-        firsts = dimensions.first_product_order_dates(orders, lines)
+        new = dimensions.without_current_version(dim, products, "product_id")
+        if new.isEmpty():
+            return None
+        firsts = dimensions.first_product_order_dates(orders, lines.join(new, "product_id", "left_semi"))
         added = dimensions.product_dimension_additions(dim, products, firsts, as_of)
-        return None if added.isEmpty() else ("dim_product", APPEND, added.select(*dim.columns))
+        return ("dim_product", APPEND, added.select(*dim.columns))
 
     def next_promotions(self, promotions: DataFrame):
         """Type 1: the next promotion dimension when any row differs, NULLs compared as values."""
@@ -264,15 +268,22 @@ class Warehouse:
         Returns the changes (next ``dim_customer`` and, after snapshots, the
         next control table with the last applied snapshot date).  ``firsts``
         (first order date per customer) may be passed in when a caller
-        applies many snapshots against the same orders.
+        applies many snapshots against the same orders; otherwise orders are
+        read only for customers without a current version, if there are any.
         """
         dim = self.table("dim_customer")
-        if firsts is None:
-            firsts = dimensions.first_customer_order_dates(orders)
+
+        def first_orders(new: DataFrame) -> DataFrame:
+            if firsts is not None:
+                return firsts
+            wanted = orders.limit(0) if new.isEmpty() else orders.join(new, "customer_id", "left_semi")
+            return dimensions.first_customer_order_dates(wanted)
+
         changed = False
         if customers is not None:
-            added = dimensions.customer_initial_additions(dim, customers, firsts)
-            if not added.isEmpty():
+            new = dimensions.without_current_version(dim, customers, "customer_id")
+            if not new.isEmpty():
+                added = dimensions.customer_initial_additions(dim, customers, first_orders(new))
                 dim = dim.unionByName(added.select(*dim.columns))
                 changed = True
         control = None
@@ -285,7 +296,8 @@ class Warehouse:
                 pending = pending.filter(F.col("snapshot_date") == F.lit(only))
             last = pending.agg(F.max("snapshot_date")).first()[0]
             if last is not None:
-                dim = scd2.apply_snapshots(dim, pending, firsts)
+                new = dimensions.without_current_version(dim, pending, "customer_id")
+                dim = scd2.apply_snapshots(dim, pending, first_orders(new))
                 mark_df = self.spark.createDataFrame([(utc_timestamp(last),)],
                                                      "high_water_mark timestamp")
                 control = ("etl_control", REPLACE,

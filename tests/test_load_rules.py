@@ -45,6 +45,21 @@ def loaded(spark, tmp_path):
     return wh
 
 
+def test_a_night_without_new_members_reads_no_orders(spark, loaded):
+    def unreadable(df):
+        return df.select(*[F.raise_error("was read").cast(f.dataType).alias(f.name) for f in df.schema])
+
+    orders, lines = unreadable(orders_of(spark, {1: 5})), unreadable(lines_of(spark, [1]))
+    products = spark.createDataFrame([(1, "P", "Dairy", D("2.50"))], schemas.PRODUCTS)
+    customers = spark.createDataFrame([(1, "A", None, "X", "Standard", dt.date(2024, 1, 1))], schemas.CUSTOMERS)
+    moved = customers.withColumn("city", F.lit("Y")).withColumn("snapshot_date", F.lit(dt.date(2025, 1, 8)))
+    assert loaded.next_products(products, orders, lines, dt.date(2025, 1, 20)) is None
+    changes = loaded.next_customers(customers, moved, orders)
+    assert sorted((r.city, r.is_current) for r in changes[0][2].collect()) == [("X", False), ("Y", True)]
+    with pytest.raises(Exception, match="was read"):
+        loaded.next_products(products.withColumn("product_id", F.lit(2).cast("bigint")), orders, lines, dt.date(2025, 1, 20))
+
+
 def test_a_line_whose_order_was_redated_is_loaded_once(spark, loaded):
     loaded.load_facts(orders_of(spark, {1: 5}), lines_of(spark, [1]))
     loaded.load_facts(orders_of(spark, {1: 12, 2: 9}), lines_of(spark, [1, 2]))
