@@ -14,6 +14,9 @@ the staged schema.  Each micro-batch is handled in ``foreachBatch``:
   row instead of adding to it - and sums valid lines per store and UTC hour.
   Late rows are processed like any other; nothing is dropped, so no
   watermark evicts a line that may still be corrected.
+
+Every micro-batch looks its keys up in all extracts, so micro-batches are cut by
+size and not by number of files: many small files share one lookup.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ from larder.session import shared_dir
 from larder.sources import schemas
 from larder.sources.extracts import Extracts
 
+BATCH_BYTES = 1 << 30
+
 LINE_ROWS_TABLE = "staged_line_rows"
 LINE_ROWS_SCHEMA = ("order_line_id bigint, received_at timestamp, store_id bigint, "
                     "window_start timestamp, line_amount decimal(12,2), counted boolean, "
@@ -38,10 +43,13 @@ LINE_ROWS_SCHEMA = ("order_line_id bigint, received_at timestamp, store_id bigin
 
 
 def staged_stream(spark: SparkSession, landing_dir: str, glob: str = "staged_sales*.parquet",
-                  max_files_per_trigger: int = 1) -> DataFrame:
-    """Staged lines as a stream over ``landing_dir``, whose extracts are files or folders of part files."""
+                  max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """Staged lines as a stream over ``landing_dir``, whose extracts are files or folders of part files.
+
+    A micro-batch takes files up to ``max_bytes_per_trigger``, and one file at least.
+    """
     return (spark.readStream.schema(schemas.STAGED_SALES)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxBytesPerTrigger", max_bytes_per_trigger)
             .parquet(f"{landing_dir.rstrip('/')}/{glob}"))
 
 

@@ -200,6 +200,22 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf_small):
     assert dead + len(clean) == staged.num_rows
 
 
+def test_small_files_share_a_micro_batch(spark, sf_small, tmp_path):
+    staged = pq.read_table(os.path.join(sf_small, "staged_sales.parquet"))
+    size = -(-staged.num_rows // 4)
+    for i in range(4):
+        pq.write_table(staged.slice(i * size, size), str(tmp_path / f"staged_sales-{i}.parquet"))
+    x = Extracts(spark, sf_small)
+    clean = []
+    for options, batches in (({}, 1), ({"max_bytes_per_trigger": 1}, 4)):
+        wh = Warehouse(spark, str(tmp_path / f"warehouse-{batches}"))
+        stream = streams.staged_stream(spark, str(tmp_path), **options)
+        streams.validate_stream(stream, wh, x.customers, x.products, x.stores, f"{wh.root}/_checkpoint")
+        assert len(wh.catalog.part_paths("staged_sales_clean")) == batches
+        clean.append(sorted(map(tuple, wh.table("staged_sales_clean").collect())))
+    assert clean[0] == clean[1]
+
+
 def test_split_load_equals_one_load(spark, sf_small):
     x = Extracts(spark, sf_small)
     whole = {r.order_line_id: tuple(r)[1:] for r in star.fact_sales_incremental_load(spark, sf_small).collect()}
