@@ -351,6 +351,16 @@ def test_hourly_stream_restart_counts_each_line_once(spark, sf_small):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_hourly_revenue_keeps_small_files_in_one_part(spark, sf_small, tmp_path):
+    staged = pq.read_table(os.path.join(sf_small, "staged_sales.parquet"))
+    for i in range(2):
+        pq.write_table(staged.slice(i * 1000, 1000), str(tmp_path / f"staged_sales-{i}.parquet"))
+    x, wh = Extracts(spark, sf_small), Warehouse(spark, str(tmp_path / "warehouse"))
+    streams.track_latest_lines(streams.staged_stream(spark, str(tmp_path)), wh, x.customers, x.products, x.stores,
+                               f"{wh.root}/_checkpoint")
+    assert len(wh.catalog.part_paths(streams.LINE_ROWS_TABLE)) == 1
+
+
 def test_dashboard_refresh_replaces_its_contents(spark, sf_small, tmp_path):
     from larder.sources.catalog import TableCatalog
     root = str(tmp_path / "dashboards")
