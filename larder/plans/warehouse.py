@@ -30,7 +30,7 @@ from larder.operators import calendar, checks, dimensions, evolve, facts, profil
 from larder.operators.keys import assign_surrogate_keys, max_key, number_rows
 from larder.session import shared_dir
 from larder.sources import schemas
-from larder.sources.catalog import APPEND, REPLACE, TableCatalog
+from larder.sources.catalog import APPEND, COMPRESSION, REPLACE, TableCatalog
 from larder.sources.extracts import Extracts
 
 FACT_TABLE = "fact_sales"
@@ -134,7 +134,7 @@ class Warehouse:
     def pinned(self, df: DataFrame, label: str) -> DataFrame:
         """``df`` written once as Parquet: later passes read the same rows, and only the columns they need."""
         path = shared_dir(self.spark, label)
-        df.write.parquet(path)
+        df.write.parquet(path, compression=COMPRESSION)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def stage_facts(self, rows: DataFrame, replaced: set[int] = frozenset(),

@@ -35,6 +35,9 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
 ])
 
+# About a quarter smaller than Spark's default, for every table and every batch kept between steps.
+COMPRESSION = "zstd"
+
 REPLACE = "replace"
 APPEND = "append"
 DROP = "drop"
@@ -121,7 +124,7 @@ class TableCatalog:
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        writer.parquet(path, compression=COMPRESSION)
         self._staged.add(path)
         return path
 

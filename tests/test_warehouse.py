@@ -373,6 +373,16 @@ def test_dashboard_refresh_replaces_its_contents(spark, sf_small, tmp_path):
     assert len(keys) == len(set(keys))
 
 
+def test_tables_and_kept_batches_are_stored_small(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    frame = spark.range(10).coalesce(1)
+    wh.catalog.replace("t", frame)
+    for stored in (wh.catalog.read("t", frame.schema), wh.pinned(frame, "batch")):
+        for file in stored.inputFiles():
+            column = pq.ParquetFile(file.removeprefix("file://")).metadata.row_group(0).column(0)
+            assert column.compression == "ZSTD"
+
+
 def test_compaction_keeps_rows_and_swaps_in_one_commit(spark, tmp_path):
     from larder.sources.catalog import TableCatalog
     catalog = TableCatalog(spark, str(tmp_path / "wh"))
