@@ -17,7 +17,7 @@ from larder.functions.dates import date_from_key, utc_date
 from larder.functions.numeric import growth_percent
 from larder.operators import calendar, checks, dimensions, facts, keys, scd2
 from larder.plans.publishing import POINTER_TABLE, offer_version
-from larder.plans.warehouse import (Warehouse, daily_replay, nightly_refresh, refresh_summary,
+from larder.plans.warehouse import (Warehouse, daily_replay, load_dimensions, nightly_refresh, refresh_summary,
                                     replay_customer_history)
 from larder.session import shared_dir
 from larder.sources import schemas
@@ -59,6 +59,16 @@ def built_warehouse(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF
     return Warehouse(spark, _BUILT[key])
 
 
+def built_dimensions(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> Warehouse:
+    """A warehouse with its dimensions loaded, for jobs that load a fact of their own; its fact may be empty."""
+    key = _memo_key(spark, source_dir, as_of)
+    if key in _BUILT:
+        return Warehouse(spark, _BUILT[key])
+    wh = fresh_warehouse(spark, "dimensions")
+    load_dimensions(wh, Extracts(spark, source_dir), as_of)
+    return wh
+
+
 def warehouse_copy(wh: Warehouse, label: str, tables: tuple[str, ...] | None = None) -> Warehouse:
     """A new warehouse that starts from the current tables of ``wh``.
 
@@ -355,7 +365,7 @@ def promotion_sales_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the fact with its promotions and report the sales of each."""
     x = Extracts(spark, source_dir)
     dimension_tables = ("dim_store", "dim_product", "dim_promotion", "dim_customer")
-    wh = warehouse_copy(built_warehouse(spark, source_dir), "promotions", dimension_tables)
+    wh = warehouse_copy(built_dimensions(spark, source_dir), "promotions", dimension_tables)
     wh.load_facts(x.orders, x.order_lines, line_promotions=x.table("line_promotions"))
     return promotion_sales(wh.table("fact_sales"), wh.table("dim_promotion"))
 

@@ -383,6 +383,14 @@ def test_tables_and_kept_batches_are_stored_small(spark, tmp_path):
             assert column.compression == "ZSTD"
 
 
+def test_jobs_with_a_fact_of_their_own_load_only_dimensions(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(star, "_BUILT", {})
+    wh = star.built_dimensions(spark, sf_small)
+    assert wh.table("dim_customer").count() and not wh.catalog.exists("fact_sales")
+    built = star.built_warehouse(spark, sf_small)
+    assert star.built_dimensions(spark, sf_small).root == built.root
+
+
 def test_compaction_keeps_rows_and_swaps_in_one_commit(spark, tmp_path):
     from larder.sources.catalog import TableCatalog
     catalog = TableCatalog(spark, str(tmp_path / "wh"))
