@@ -173,7 +173,7 @@ def load_staged_sales(wh: Warehouse, clean: DataFrame) -> MergeResult:
 
 def staged_sales_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sales fact as the validated point-of-sale feed alone gives it."""
-    wh = star.warehouse_copy(star.built_warehouse(spark, source_dir), "staged-facts", ("dim_store", "dim_product", "dim_customer"))
+    wh = star.warehouse_copy(star.built_dimensions(spark, source_dir), "staged-facts", ("dim_store", "dim_product", "dim_customer"))
     load_staged_sales(wh, run_staged_validation(spark, source_dir, root=wh.root).clean)
     return Warehouse(spark, wh.root).table(FACT_TABLE)
 

@@ -101,3 +101,10 @@ def test_nightly_replay_and_retry(spark, sf_small, extracts):
     assert result.inserted == len(late)
     assert by_line(plain.table("fact_sales")) == again
     assert corrections.retry_unresolved(plain).changed == 0
+
+
+def test_staged_load_needs_no_other_fact(spark, built, sf_small, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("the fact of the order system is not needed")
+    monkeypatch.setattr(star, "built_warehouse", refuse)
+    assert corrections.staged_sales_fact_load(spark, sf_small).count()
