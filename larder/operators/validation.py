@@ -34,10 +34,11 @@ def flag_known(df: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFra
     """Add ``flag``, true where ``df.key`` exists in ``parent`` and NULL elsewhere.
 
     The distinct keys of ``df`` are looked up once; only those without a parent, usually few, are joined back.  So
-    a key with a large share of the rows is one row in the lookup.
+    a key with a large share of the rows is one row in the lookup.  Parents are joined by a merge, never broadcast:
+    they grow with the business, and a stream looks them up once per micro-batch.
     """
     keys = df.select(key).filter(F.col(key).isNotNull()).distinct()
-    missing = keys.join(parent.select(key), key, "left_anti").withColumn("__missing", F.lit(True))
+    missing = keys.join(parent.select(key).hint("merge"), key, "left_anti").withColumn("__missing", F.lit(True))
     known = F.when(F.col(key).isNotNull() & F.col("__missing").isNull(), F.lit(True))
     return df.join(missing, key, "left").select(*df.columns, known.alias(flag))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.numeric import growth_percent, rounded_ratio
 from larder.operators.evolve import RuleViolation
+from larder.operators.validation import flag_known
 from larder.plans import star
 from larder.plans.layouts import export_csv
 from larder.plans.warehouse import Warehouse
@@ -134,3 +135,13 @@ def test_a_changed_extract_changes_the_warehouse(spark, split_extracts):
     half = spark.createDataFrame(lines.toPandas(), lines.schema)
     half.write.mode("overwrite").parquet(f"{split_extracts}/order_lines.parquet")
     assert star.fact_sales_totals(spark, split_extracts).first()[0] < before[0]
+
+
+def test_key_lookups_broadcast_no_parent_table(spark, tmp_path, capsys):
+    lines = spark.createDataFrame([(1, 7), (2, 7), (3, 8), (4, None)], "line int, customer_id bigint")
+    spark.createDataFrame([(7,), (9,)], "customer_id bigint").write.parquet(str(tmp_path / "customers"))
+    flagged = flag_known(lines, spark.read.parquet(str(tmp_path / "customers")), "customer_id", "known")
+    flagged.explain()
+    lookups = [row for row in capsys.readouterr().out.splitlines() if "LeftAnti" in row]
+    assert lookups and not any("Broadcast" in row for row in lookups)
+    assert sorted(map(tuple, flagged.select("line", "known").collect())) == [(1, True), (2, True), (3, None), (4, None)]
