@@ -74,6 +74,28 @@ def number_rows(pinned: DataFrame, key_name: str, start_after: int = 0) -> DataF
     return tagged.select(key, *[F.col(c) for c in pinned.columns])
 
 
+# Bits that tell which hashed ids are wanted; their number, and so what is broadcast, does not grow with the ids.
+_ID_BITS = 25
+
+
+def flag_possible(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """Add ``possible``: false only where ``column`` is surely not in the column of that name in ``wanted``.
+
+    An id sets one of 2^25 bits, 64 to a broadcast row.  So a join of few ids with a large table shuffles the
+    possible rows alone.
+    """
+    place = F.expr(f"shiftrightunsigned(xxhash64({column}), {64 - _ID_BITS + 6})")
+    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64({column}), {64 - _ID_BITS}) & 63 as int))")
+    places = wanted.groupBy(place.alias("__place")).agg(F.bit_or(bit).alias("__bits"))
+    found = F.coalesce(F.col("__bits").bitwiseAND(bit) != 0, F.lit(False))
+    return df.join(F.broadcast(places), place == F.col("__place"), "left").select(*df.columns, found.alias("possible"))
+
+
+def possible_rows(df: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is in ``wanted``, and a few others, without a shuffle of ``df``."""
+    return flag_possible(df, column, wanted).where("possible").drop("possible")
+
+
 def max_key(df: DataFrame, key_name: str, ignore: tuple[int, ...] = (-1,)) -> int:
     """Largest existing key, ignoring placeholder members; 0 for an empty table."""
     row = df.filter(~F.col(key_name).isin(list(ignore))).agg(F.max(key_name)).first()

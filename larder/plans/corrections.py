@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from larder.functions.dates import utc_date
 from larder.functions.rows import row_to_json
 from larder.operators import dimensions, facts, scd2, validation
-from larder.operators.keys import assign_surrogate_keys, max_key, number_rows
+from larder.operators.keys import assign_surrogate_keys, flag_possible, max_key, number_rows, possible_rows
 from larder.plans import star
 from larder.plans.validation import run_staged_validation
 from larder.plans.warehouse import FACT_TABLE, INITIAL_MARK, RUN_AUDIT_SCHEMA, Warehouse
@@ -57,8 +57,8 @@ def merge_facts(wh: Warehouse, rows: DataFrame, step: str, gone: DataFrame | Non
         (gone if gone is not None else rows.limit(0)).select(
             "order_line_id", *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in VALUES], F.lit(True).alias("gone"))),
         "fact-merge")
-    # The stored ids are small beside the fact, so Spark broadcasts them and the fact is not shuffled.
-    stored = wh.pinned(wh.table(FACT_TABLE).join(incoming.select("order_line_id"), "order_line_id", "left_semi"), "fact-merge")
+    # Of the fact, only rows that may match are shuffled, here and below.
+    stored = wh.pinned(possible_rows(wh.table(FACT_TABLE), "order_line_id", incoming).join(incoming.select("order_line_id"), "order_line_id", "left_semi"), "fact-merge")
     old = stored.select("order_line_id", "sales_key", F.struct(*VALUES).alias("old"))
     same = F.struct(*VALUES).eqNullSafe(F.col("old"))
     changed = wh.pinned(incoming.join(old, "order_line_id", "left").where(
@@ -71,11 +71,12 @@ def merge_facts(wh: Warehouse, rows: DataFrame, step: str, gone: DataFrame | Non
         months = {int(month) for month in counts[3]}
         start = wh.max_of(FACT_TABLE, "sales_key")
         new = number_rows(changed.where(F.col("sales_key").isNull()).drop("sales_key"), "sales_key", start_after=start)
-        kept = wh.fact_months(months).join(changed.select("order_line_id"), "order_line_id", "left_anti")
+        before = flag_possible(wh.fact_months(months).select(*facts.FACT_COLUMNS), "order_line_id", changed)
+        kept = before.where("possible").join(changed.select("order_line_id"), "order_line_id", "left_anti")
         written = (kept.select(*facts.FACT_COLUMNS)
                    .unionByName(changed.where("sales_key IS NOT NULL AND NOT gone").select(*facts.FACT_COLUMNS))
                    .unionByName(new.select(*facts.FACT_COLUMNS)))
-        changes = wh.stage_facts(written, months) + changes
+        changes = wh.stage_facts(written, months, in_place=before.where("NOT possible").drop("possible")) + changes
     if changes:
         audit = wh._audit_rows(step, started, dt.datetime.now(dt.timezone.utc), result.changed + rejected,
                                result.inserted + result.replaced, rejected, "success")
@@ -118,11 +119,14 @@ def correct_order_statuses(wh: Warehouse, orders: DataFrame, lines: DataFrame, c
     Lines of orders that are no longer completed are removed, lines of orders completed since are loaded, however old
     they are.  Only the months of those orders are read and rewritten.
     """
-    changed = wh.pinned(orders.drop("status").join(latest_statuses(changes), "order_id"), "status-changes")
+    latest = latest_statuses(changes)
+    changed = wh.pinned(possible_rows(orders.drop("status"), "order_id", latest).join(latest, "order_id"), "status-changes")
+    lines = possible_rows(lines, "order_id", changed)
     resolved = wh.pinned(facts.resolve_batch(changed, lines, INITIAL_MARK, wh.table("dim_store"), wh.table("dim_product"),
                                              wh.table("dim_customer")), "status-changes")
     retracted = changed.where(~F.col("status").eqNullSafe("completed"))
-    gone = wh.table(FACT_TABLE).join(retracted.select("order_id"), "order_id", "left_semi").select("order_line_id")
+    gone = (possible_rows(wh.table(FACT_TABLE).select("order_id", "order_line_id"), "order_id", retracted)
+            .join(retracted.select("order_id"), "order_id", "left_semi").select("order_line_id"))
     looked_at = lines.join(changed.select("order_id"), "order_id", "left_semi")
     others, rejected = next_unresolved(wh, looked_at, resolved)
     return merge_facts(wh, facts.fact_rows(resolved), STATUS_STEP, gone, others, rejected)

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,10 @@ FACT_TABLE = "fact_sales"
 
 SALE_MONTH = "sale_month"
 
+# Loads up to this size are gathered by month of sale, for one file a month.  In larger ones each task has rows enough
+# for a file of its own in every month, and the load is written without a shuffle.
+GATHERED_ROWS = 1_000_000
+
 
 def _micros(ts: dt.datetime) -> int:
     delta = ts - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
@@ -137,16 +142,20 @@ class Warehouse:
         df.write.parquet(path, compression=COMPRESSION)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def stage_facts(self, rows: DataFrame, replaced: set[int] = frozenset(),
-                    nights: bool = False) -> list[tuple]:
+    def stage_facts(self, rows: DataFrame | None, replaced: set[int] = frozenset(),
+                    nights: bool = False, in_place: DataFrame | None = None) -> list[tuple]:
         """Write fact rows, one part of the fact per month of sale, and return the changes that publish them.
 
-        Months in ``replaced`` get the rows as their new contents, others gain them.  With ``nights`` the rows
+        ``rows`` are gathered by month first.  Those of ``in_place``, which lie by month already or are very many, are
+        written by the tasks that read them.  Months in ``replaced`` get the rows as their new contents, others gain them.  With ``nights`` the rows
         carry ``load_night`` and each night's rows are a change of their own, led by the night.
         """
         folders = [SALE_MONTH, *(["load_night"] if nights else [])]
-        monthly = rows.withColumn(SALE_MONTH, F.expr("date_key div 100").cast("int"))
-        path = self.catalog.stage(FACT_TABLE, monthly.hint("rebalance", *folders), folders)
+        month = F.expr("date_key div 100").cast("int").alias(SALE_MONTH)
+        parts = [] if rows is None else [rows.select("*", month).hint("rebalance", *folders)]
+        parts += [] if in_place is None else [in_place.select("*", month)]
+        monthly = reduce(DataFrame.unionByName, parts)
+        path = self.catalog.stage(FACT_TABLE, monthly, folders)
         found = self.spark.read.schema(monthly.schema).parquet(path).select(*folders).distinct().collect()
         changes = []
         for row in sorted(found):
@@ -454,7 +463,8 @@ class Warehouse:
         if rows_ok:
             added = number_rows(facts.fact_rows(pinned), "sales_key",
                                 start_after=self.max_of(FACT_TABLE, "sales_key"))
-            changes += self.stage_facts(added.select(*facts.FACT_COLUMNS))
+            added = added.select(*facts.FACT_COLUMNS)
+            changes += self.stage_facts(added) if rows_ok <= GATHERED_ROWS else self.stage_facts(None, in_place=added)
         if rows_new - rows_ok:
             known_unresolved = self.table("unresolved_sales_lines").select("order_line_id")
             new_unresolved = unresolved.join(known_unresolved, "order_line_id", "left_anti")

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from larder.functions.numeric import growth_percent, rounded_ratio
 from larder.operators.evolve import RuleViolation
+from larder.operators.keys import possible_rows
 from larder.operators.validation import flag_known
-from larder.plans import star
+from larder.plans import star, warehouse
+from larder.plans.corrections import merge_facts
 from larder.plans.layouts import export_csv
 from larder.plans.warehouse import Warehouse
 from larder.sources import schemas
+from larder.sources.catalog import TableCatalog
 from larder.streaming.staged_sales import staged_sales_stream_validation
 
 UTC = dt.timezone.utc
@@ -137,6 +140,51 @@ def test_a_changed_extract_changes_the_warehouse(spark, split_extracts):
     assert star.fact_sales_totals(spark, split_extracts).first()[0] < before[0]
 
 
+def shuffled_columns(spark, write, capsys) -> list[str]:
+    """Plan rows of the shuffles in the frame that ``write`` stages as facts."""
+    staged = []
+    keep = TableCatalog.stage
+
+    def explained(catalog, table, df, *more):
+        if table == "fact_sales":
+            capsys.readouterr()
+            df.explain()
+            staged.extend(row for row in capsys.readouterr().out.splitlines() if "Exchange" in row)
+        return keep(catalog, table, df, *more)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(TableCatalog, "stage", explained)
+        write()
+    return staged
+
+
+def test_a_large_load_is_written_without_a_shuffle(spark, loaded, capsys, monkeypatch):
+    monkeypatch.setattr(warehouse, "GATHERED_ROWS", 1, raising=False)
+    orders, lines = orders_of(spark, {1: 5, 2: 9}), lines_of(spark, [1, 2])
+    assert shuffled_columns(spark, lambda: loaded.load_facts(orders, lines), capsys) == []
+    assert sorted(r.order_line_id for r in loaded.table("fact_sales").collect()) == [11, 12]
+
+
+def test_possible_rows_lose_no_wanted_id(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("order_line_id"), (F.col("id") % 7).alias("more"))
+    wanted = rows.where("order_line_id % 100 = 3").select("order_line_id")
+    found = possible_rows(rows, "order_line_id", wanted)
+    assert found.columns == rows.columns and found.join(wanted, "order_line_id").count() == 200
+    assert found.count() < 400
+
+
+def test_a_merge_shuffles_only_rows_that_may_match(spark, loaded, capsys):
+    orders, lines = orders_of(spark, {i: 5 for i in range(1, 301)}), lines_of(spark, range(1, 301))
+    loaded.load_facts(orders, lines)
+    # A made-up correction of one line.
+    fixed = loaded.table("fact_sales").where("order_line_id = 20").drop("sales_key").withColumn("quantity", F.lit(9))
+    shuffles = []
+    shuffles += shuffled_columns(spark, lambda: merge_facts(loaded, fixed, "fix"), capsys)
+    assert any("__place" in row or "Broadcast" in row for row in shuffles)
+    quantities = {r.order_line_id: r.quantity for r in loaded.table("fact_sales").collect()}
+    assert len(quantities) == 300 and {i for i, n in quantities.items() if n == 9} == {20}
+
+
 def test_key_lookups_broadcast_no_parent_table(spark, tmp_path, capsys):
     lines = spark.createDataFrame([(1, 7), (2, 7), (3, 8), (4, None)], "line int, customer_id bigint")
     spark.createDataFrame([(7,), (9,)], "customer_id bigint").write.parquet(str(tmp_path / "customers"))
