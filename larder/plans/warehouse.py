@@ -444,15 +444,12 @@ class Warehouse:
         if line_promotions is not None:
             resolved = facts.with_promotions(resolved, line_promotions, self.table("dim_promotion"))
         # Pinned so facts, unresolved lines, mark and counts see one batch.
-        batch = self.pinned(resolved, "fact-batch")
+        pinned = self.pinned(resolved, "fact-batch")
+        latest = pinned.agg(F.unix_micros(F.max("order_ts"))).first()[0]
         if self.catalog.exists(FACT_TABLE):
-            batch = self.pinned(facts.flag_loaded(batch, self.table(FACT_TABLE)), "fact-batch")
-        else:
-            batch = batch.withColumn("already_loaded", F.lit(False))
-        pinned = batch.filter(~F.col("already_loaded")).drop("already_loaded")
-        new = ~F.col("already_loaded")
-        rows_new, rows_ok, latest = batch.agg(
-            F.count_if(new), F.count_if(new & F.col("unresolved_reason").isNull()), F.unix_micros(F.max("order_ts"))).first()
+            flagged = facts.flag_loaded(pinned, self.table(FACT_TABLE))
+            pinned = self.pinned(flagged.where("NOT already_loaded").drop("already_loaded"), "fact-batch")
+        rows_new, rows_ok = pinned.agg(F.count(F.lit(1)), F.count_if(F.col("unresolved_reason").isNull())).first()
         new_mark = mark if latest is None else max(
             mark, dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=latest))
 

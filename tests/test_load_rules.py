@@ -193,3 +193,11 @@ def test_key_lookups_broadcast_no_parent_table(spark, tmp_path, capsys):
     lookups = [row for row in capsys.readouterr().out.splitlines() if "LeftAnti" in row]
     assert lookups and not any("Broadcast" in row for row in lookups)
     assert sorted(map(tuple, flagged.select("line", "known").collect())) == [(1, True), (2, True), (3, None), (4, None)]
+
+
+def test_a_second_load_keeps_only_lines_that_are_new(spark, loaded, monkeypatch):
+    loaded.load_facts(orders_of(spark, {1: 5}), lines_of(spark, [1]))
+    kept, pinned = [], Warehouse.pinned
+    monkeypatch.setattr(Warehouse, "pinned", lambda wh, df, label: kept.append(pinned(wh, df, label)) or kept[-1])
+    loaded.load_facts(orders_of(spark, {1: 12, 2: 9}), lines_of(spark, [1, 2]))
+    assert [r.order_line_id for r in kept[-1].collect()] == [12] and loaded.mark() == day(12)
