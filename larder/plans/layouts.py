@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from larder.operators import checks, profiling, sales
 from larder.plans.star import built_warehouse
-from larder.session import shared_dir
+from larder.session import COMPRESSION, shared_dir
 from larder.sources import schemas
 from larder.sources.catalog import TableCatalog
 from larder.sources.extracts import Extracts
@@ -31,16 +31,17 @@ ROWS_PER_TASK = 5_000_000
 
 
 def write_partitioned(df: DataFrame, path: str, column: str,
-                      rows_per_file: int = ROWS_PER_TASK) -> None:
+                      rows_per_file: int = ROWS_PER_TASK, gather: bool = True) -> None:
     """Write ``df`` partitioned by ``column``.
 
     Rows are rebalanced on the column: Spark gathers small values into common
     tasks and splits a value that holds a large share of the rows over several.
+    Without ``gather`` they are written as they lie, for files that hold few values each.
     """
-    (df.hint("rebalance", column)
+    ((df.hint("rebalance", column) if gather else df)
      .write.mode("errorifexists")
      .option("maxRecordsPerFile", rows_per_file)
-     .partitionBy(column).parquet(path))
+     .partitionBy(column).parquet(path, compression=COMPRESSION))
 
 
 def fact_sales_partitioned_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def fact_sales_partitioned_by_year(spark: SparkSession, source_dir: str) -> Data
     wh = built_warehouse(spark, source_dir)
     fact = wh.table("fact_sales").withColumn("sale_year", (F.col("date_key") / 10000).cast("int"))
     path = wh.catalog.new_path("fact_sales_by_year")
-    write_partitioned(fact, path, "sale_year")
+    write_partitioned(fact, path, "sale_year", gather=False)  # the fact lies by month
     schema = fact.schema
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 

@@ -29,9 +29,9 @@ from larder.functions.dates import utc_timestamp
 from larder.functions.rows import row_to_json
 from larder.operators import calendar, checks, dimensions, evolve, facts, profiling, scd2
 from larder.operators.keys import assign_surrogate_keys, max_key, number_rows
-from larder.session import shared_dir
+from larder.session import COMPRESSION, shared_dir
 from larder.sources import schemas
-from larder.sources.catalog import APPEND, COMPRESSION, REPLACE, TableCatalog
+from larder.sources.catalog import APPEND, REPLACE, TableCatalog
 from larder.sources.extracts import Extracts
 
 FACT_TABLE = "fact_sales"

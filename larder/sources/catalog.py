@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.session import COMPRESSION
+
 COMMIT_SCHEMA = T.StructType([
     T.StructField("commit_seq", T.LongType(), False),
     T.StructField("committed_at", T.TimestampType(), False),
@@ -35,9 +37,6 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
 ])
 
-# About a quarter smaller than Spark's default, for every table and every batch kept between steps.
-COMPRESSION = "zstd"
-
 REPLACE = "replace"
 APPEND = "append"
 DROP = "drop"

@@ -14,7 +14,7 @@ from larder.operators.keys import possible_rows
 from larder.operators.validation import flag_known
 from larder.plans import star, warehouse
 from larder.plans.corrections import merge_facts
-from larder.plans.layouts import export_csv
+from larder.plans.layouts import export_csv, fact_sales_partitioned_by_year
 from larder.plans.warehouse import Warehouse
 from larder.sources import schemas
 from larder.sources.catalog import TableCatalog
@@ -201,3 +201,8 @@ def test_a_second_load_keeps_only_lines_that_are_new(spark, loaded, monkeypatch)
     monkeypatch.setattr(Warehouse, "pinned", lambda wh, df, label: kept.append(pinned(wh, df, label)) or kept[-1])
     loaded.load_facts(orders_of(spark, {1: 12, 2: 9}), lines_of(spark, [1, 2]))
     assert [r.order_line_id for r in kept[-1].collect()] == [12] and loaded.mark() == day(12)
+
+
+def test_partitioned_copies_are_compressed_like_the_fact(spark, sf_small):
+    copy = fact_sales_partitioned_by_year(spark, sf_small)
+    assert copy.inputFiles() and all("zstd" in path for path in copy.inputFiles())
