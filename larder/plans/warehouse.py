@@ -653,7 +653,8 @@ def daily_replay(wh: Warehouse, x: Extracts, as_of: dt.date,
     rows = facts.fact_rows(loaded, also=("load_night",))
     keyed = assign_surrogate_keys(rows, "sales_key", ["load_night", "order_line_id"], start_after=wh.max_of(FACT_TABLE, "sales_key"))
     by_night: dict[dt.date, list] = {}
-    for night, change in wh.stage_facts(keyed, nights=True):
+    # Keys follow the nights, so the rows lie by night already.
+    for night, change in wh.stage_facts(None, nights=True, in_place=keyed):
         by_night.setdefault(night, []).append(change)
     read = {r[0]: r for r in batch.groupBy("sale_night").agg(F.count(F.lit(1)), F.unix_micros(F.max("order_ts"))).collect()}
     done = {r[0]: r for r in loaded.groupBy("load_night").agg(

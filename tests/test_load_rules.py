@@ -18,6 +18,7 @@ from larder.plans.layouts import export_csv, fact_sales_partitioned_by_year
 from larder.plans.warehouse import Warehouse
 from larder.sources import schemas
 from larder.sources.catalog import TableCatalog
+from larder.sources.extracts import Extracts
 from larder.streaming.staged_sales import staged_sales_stream_validation
 
 UTC = dt.timezone.utc
@@ -206,3 +207,11 @@ def test_a_second_load_keeps_only_lines_that_are_new(spark, loaded, monkeypatch)
 def test_partitioned_copies_are_compressed_like_the_fact(spark, sf_small):
     copy = fact_sales_partitioned_by_year(spark, sf_small)
     assert copy.inputFiles() and all("zstd" in path for path in copy.inputFiles())
+
+
+def test_a_replay_writes_its_nights_without_another_shuffle(spark, sf_small, tmp_path, capsys):
+    wh = Warehouse(spark, str(tmp_path / "replay"))
+    nights = dt.date(2024, 6, 1), dt.date(2024, 6, 20)
+    assert not any("REBALANCE" in row for row in shuffled_columns(
+        spark, lambda: warehouse.daily_replay(wh, Extracts(spark, sf_small), star.AS_OF, *nights), capsys))
+    assert wh.table("fact_sales").count() > 0
