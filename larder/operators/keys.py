@@ -3,9 +3,9 @@
 A global ``row_number()`` runs in a single task, and
 ``monotonically_increasing_id()`` alone changes with partitioning.  Instead
 the new rows are range-partitioned on the ordering columns, sorted within
-partitions and pinned with a reliable checkpoint (so a lost executor cannot
-reshuffle them differently).  The rows of each pinned partition are then
-numbered from their position (``monotonically_increasing_id`` carries the
+partitions and stored with their position (so a lost executor cannot
+reshuffle them differently).  The rows of each stored partition are then
+numbered from that position (``monotonically_increasing_id`` carries the
 partition index in its upper bits and the position in its lower 33 bits),
 and each partition's offset - the number of rows in the partitions before it
 - comes from one small per-partition count.  Only those counts, one number
@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from larder.session import COMPRESSION, shared_dir
+
 _POSITION_BITS = 33
 
 
@@ -43,8 +45,10 @@ def assign_surrogate_keys(df: DataFrame, key_name: str, order_by, start_after: i
     order = _columns(order_by)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(max(n, 1), *order).sortWithinPartitions(*order)
-    pinned = ranged.checkpoint(eager=True)
-    return number_rows(pinned, key_name, start_after)
+    path = shared_dir(spark, "keyed")
+    ranged.withColumn("__rowid", F.monotonically_increasing_id()).write.parquet(path, compression=COMPRESSION)
+    schema = ranged.schema.add("__rowid", "long")
+    return _numbered(spark.read.schema(schema).parquet(path), ranged.columns, key_name, start_after)
 
 
 def number_rows(pinned: DataFrame, key_name: str, start_after: int = 0) -> DataFrame:
@@ -56,7 +60,10 @@ def number_rows(pinned: DataFrame, key_name: str, start_after: int = 0) -> DataF
     sees the same rows in the same partitions.  No shuffle: one small count
     per partition gives each partition's offset.
     """
-    tagged = pinned.withColumn("__rowid", F.monotonically_increasing_id())
+    return _numbered(pinned.withColumn("__rowid", F.monotonically_increasing_id()), pinned.columns, key_name, start_after)
+
+
+def _numbered(tagged: DataFrame, columns: list[str], key_name: str, start_after: int) -> DataFrame:
     partition = F.shiftright(F.col("__rowid"), _POSITION_BITS)
     position = F.col("__rowid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))
     counts = dict(
@@ -66,12 +73,11 @@ def number_rows(pinned: DataFrame, key_name: str, start_after: int = 0) -> DataF
         offsets.append(running)
         running += counts.get(p, 0)
     if not offsets:
-        return pinned.withColumn(key_name, F.lit(None).cast("bigint")).limit(0).select(
-            key_name, *pinned.columns)
+        return tagged.withColumn(key_name, F.lit(None).cast("bigint")).limit(0).select(key_name, *columns)
     offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]),
                           (partition + 1).cast("int"))
     key = (F.lit(start_after).cast("bigint") + offset + position + 1).alias(key_name)
-    return tagged.select(key, *[F.col(c) for c in pinned.columns])
+    return tagged.select(key, *[F.col(c) for c in columns])
 
 
 # Bits that tell which hashed ids are wanted; their number, and so what is broadcast, does not grow with the ids.

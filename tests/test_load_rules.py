@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.numeric import growth_percent, rounded_ratio
 from larder.operators.evolve import RuleViolation
-from larder.operators.keys import possible_rows
+from larder.operators.keys import assign_surrogate_keys, possible_rows
 from larder.operators.validation import flag_known
 from larder.plans import star, warehouse
 from larder.plans.corrections import merge_facts
@@ -215,3 +215,9 @@ def test_a_replay_writes_its_nights_without_another_shuffle(spark, sf_small, tmp
     assert not any("REBALANCE" in row for row in shuffled_columns(
         spark, lambda: warehouse.daily_replay(wh, Extracts(spark, sf_small), star.AS_OF, *nights), capsys))
     assert wh.table("fact_sales").count() > 0
+
+
+def test_keyed_rows_are_stored_compressed(spark):
+    keyed = assign_surrogate_keys(spark.range(50).select((F.col("id") * 3).alias("n")), "key", ["n"], start_after=10)
+    assert keyed.inputFiles() and all("zstd" in path for path in keyed.inputFiles())
+    assert sorted((r.n, r.key) for r in keyed.collect()) == [(3 * i, 11 + i) for i in range(50)]
