@@ -194,7 +194,8 @@ def apply_late_snapshot(wh: Warehouse, x: Extracts, late: dt.date) -> MergeResul
     dim = wh.table("dim_customer")
     named = x.customer_snapshots.where(F.col("snapshot_date") == F.lit(late)).select("customer_id").distinct()
     applied = x.customer_snapshots.where(F.col("snapshot_date") <= F.lit(max(wh.mark("dim_customer").date(), late)))
-    firsts = dimensions.first_customer_order_dates(x.orders.join(named, "customer_id", "left_semi"))
+    orders = possible_rows(x.orders, "customer_id", named)
+    firsts = dimensions.first_customer_order_dates(orders.join(named, "customer_id", "left_semi"))
     first_versions = dimensions.customer_initial_load(
         dim.limit(0), x.customers.join(named, "customer_id", "left_semi"), firsts)
     rebuilt = wh.pinned(scd2.apply_snapshots(first_versions, applied.join(named, "customer_id", "left_semi"), firsts)
@@ -210,7 +211,10 @@ def apply_late_snapshot(wh: Warehouse, x: Extracts, late: dt.date) -> MergeResul
     others = dim.join(named, "customer_id", "left_anti")
     wh.publish([("dim_customer", REPLACE, others.select(*dim.columns).unionByName(after))])
     versions = after.select("customer_id", F.col("customer_key").alias("new_key"), "valid_from", "valid_to")
-    sold = (wh.table(FACT_TABLE).join(before.select("customer_key", "customer_id"), "customer_key")
+    # A sale moves only if its version got other dates or is gone.
+    dates = ["customer_key", "customer_id", "valid_from", "valid_to"]
+    altered = wh.pinned(before.select(*dates).subtract(after.select(*dates)).select("customer_key", "customer_id"), "late-snapshot")
+    sold = (possible_rows(wh.table(FACT_TABLE), "customer_key", altered).join(altered, "customer_key")
             .withColumn("sale_date", F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")))
     moved = (sold.join(versions, "customer_id").where("sale_date >= valid_from AND sale_date < valid_to AND customer_key != new_key")
              .drop("customer_key").withColumnRenamed("new_key", "customer_key"))
