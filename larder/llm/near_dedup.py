@@ -13,7 +13,8 @@ whole are done, however large they are.
 In the others, documents are told apart by how they differ from one of them, the centre.
 If x is similar to y but not to the centre, more than about half of y's differences are also x's.  So x
 must share one of the rarest half of y's differences, and only such pairs are compared.  Documents that vary a
-common text, each in its own way, thus never meet, although they have most of the text in common.
+common text, each in its own way, thus never meet, although they have most of the text in common.  Two that meet are
+compared only if enough of their differences are left to be shared, counted from the one where they meet.
 """
 
 from __future__ import annotations
@@ -189,6 +190,16 @@ def signature_distance(a: str, b: str) -> Column:
     return total
 
 
+def may_share_enough(percent: int) -> Column:
+    """Whether the aliased rows x and y can be similar if ``shingle`` is the first difference from the centre that they share.
+
+    Similar sets differ in at most k (|x| + |y|) shingles, k = (100 - percent) / (100 + percent).  These are the differences
+    from the centre that only one of them has.  All shared ones have this ``rank`` or a later one, of ``total`` in all.
+    """
+    return F.expr(f"""{100 + percent} * (x.total + y.total - 2 * (1 + least(x.total - x.rank, y.total - y.rank)))
+                      <= {100 - percent} * (x.n_shingles + y.n_shingles)""")
+
+
 def group_near_duplicates(docs: DataFrame, percent: int = 75, words_per_shingle: int = 5) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of ``docs``.
 
@@ -288,17 +299,17 @@ def group_near_duplicates(docs: DataFrame, percent: int = 75, words_per_shingle:
     document = Window.partitionBy("centre", "node")
     shared = staging.write("shared-differences", each.join(often, ["centre", "shingle"]).withColumn(
         "rank", F.row_number().over(document.orderBy("times", "shingle")) + F.col("total")
-        - F.count(F.lit(1)).over(document)).select("centre", "shingle", "node", "group", "far",
+        - F.count(F.lit(1)).over(document)).select("centre", "shingle", "node", "group", "far", "total", "rank",
                                                    F.expr("rank <= enough AS rare")).where("far OR rare"))
     # A passage gives many differences with the same holders, of which one is enough; without two groups it shows nothing new.
     holders = (shared.groupBy("centre", "shingle").agg(
-        F.count(F.lit(1)).alias("times"), F.bit_xor(F.xxhash64("node", "far", "rare")).alias("holders"),
+        F.count(F.lit(1)).alias("times"), F.sum(F.xxhash64("node", "far", "rare").cast("decimal(20,0)")).alias("holders"),
         F.min("group").alias("low"), F.max("group").alias("high"), F.bool_or("far").alias("asks"), F.bool_or("rare").alias("answers"))
         .where("low < high AND asks AND answers").groupBy("centre", "times", "holders").agg(F.min("shingle").alias("shingle"))
         .select("centre", "shingle"))
     telling = staging.write("telling-differences", shared.join(holders, ["centre", "shingle"]).join(signatures, "node"))
     crossing = (telling.where("far").alias("x").join(telling.where("rare").alias("y"), ["centre", "shingle"])
-                .where(near & F.expr("x.group != y.group AND (x.node > y.node OR NOT y.far)"))
+                .where(F.expr("x.group != y.group AND (x.node > y.node OR NOT y.far)") & may_share_enough(percent) & near)
                 .select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct())
     third = linked(crossing, "third-links")
     around_centres = unlike.where("NOT far").select(F.col("node").alias("a"), F.col("centre").alias("b"))

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 
 import corpus_pipeline
 from larder.llm.line_dedup import drop_repeated_lines
-from larder.llm.near_dedup import group_near_duplicates
+from larder.llm.near_dedup import group_near_duplicates, may_share_enough
 from larder.llm.passage_dedup import remove_known_passages
 from larder.llm.suffix_dedup import remove_repeated_passages
 
@@ -80,6 +81,25 @@ def test_near_duplicates_among_variants_of_common_texts(spark):
     assert found == {i: (c,) for i, c in component.items()}
 
 
+def test_few_pairs_that_share_a_difference_are_worth_comparing(spark):
+    """Made-up sets of 100 numbers that replace 40 of a common 100; all share one replacement, and each has a twin with 35."""
+    chance = random.Random(2)
+    sets = []
+    for family in range(20):
+        gone, own = chance.sample(range(100), 40), [1000 * family + i for i in range(101, 140)]
+        sets += [{*range(100)} - {*gone} | {-1, *own}, {*range(100)} - {*gone[5:], 0} | {-1, *own[5:]}]
+    apart = [one ^ {*range(100)} for one in sets]
+    times = Counter(d for one in apart for d in one)
+    rows = [(node, d, rank, len(apart[node]), len(one)) for node, one in enumerate(sets)
+            for rank, d in enumerate(sorted(apart[node], key=lambda d: (times[d], d)), 1)]
+    table = spark.createDataFrame(rows, "node long, shingle long, rank long, total long, n_shingles long")
+    pairs = table.alias("x").join(table.alias("y"), "shingle").where("x.node < y.node")
+    found = {tuple(row) for row in pairs.where(may_share_enough(75)).select("x.node", "y.node").collect()}
+    similar = {(a, b) for b in range(len(sets)) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert len(similar) == 20 and similar <= found
+    assert len(found) < 3 * len(similar) < pairs.select("x.node", "y.node").distinct().count() / 10
+
+
 def removed(sequences: dict, window: int, within: bool) -> dict[int, list[bool]]:
     """Which symbols lie in a window that also starts earlier (or, not ``within``, in an earlier document)."""
     first: dict = {}
