@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from larder.session import shared_dir
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -45,7 +46,7 @@ class Staging:
     def write(self, name: str, df: DataFrame, *partition_by: str) -> DataFrame:
         """Write ``df`` as a table of this run, in a folder for each value of ``partition_by``, and return it read back."""
         path = f"{self.root}/{name}"
-        with finished_shuffles_removed(self.spark):
+        with finished_shuffles_removed(self.spark), small_batches(self.spark):
             df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
         self._written.add(path)
         return self.spark.read.schema(df.schema).parquet(path)
@@ -62,11 +63,24 @@ class Staging:
 
 
 @contextmanager
-def finished_shuffles_removed(spark: SparkSession):
-    """Let Spark drop a write's shuffle files as soon as the write is done."""
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def changed_setting(spark: SparkSession, name: str, value: str):
+    """A Spark setting that holds for one write."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def finished_shuffles_removed(spark: SparkSession):
+    """Let Spark drop a write's shuffle files as soon as the write is done."""
+    return changed_setting(spark, SHUFFLE_CLEANUP, "true")
+
+
+def small_batches(spark: SparkSession):
+    """Hand texts to Python by 8 MB, not by 10,000 rows, which an executor and its workers each hold several times."""
+    return changed_setting(spark, BATCH_BYTES, "8m")

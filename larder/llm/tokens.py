@@ -17,7 +17,7 @@ from array import array
 import tiktoken
 from tokenizers import Tokenizer
 
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 100_000
 INNER_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: How byte-level BPE vocabularies of this family split a text into words.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -69,10 +69,10 @@ class WordCachedEncoder:
         return b"".join([array("I", self.words.encode_ordinary(p)).tobytes() for p in pieces])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.cache) > CACHE_ENTRIES:
-            self.cache.clear()
         cache, out = self.cache, []
         for text in texts:
+            if len(cache) > CACHE_ENTRIES:
+                cache.clear()
             if any(token in text for token in self.special):
                 ids = self.tokenizer.encode(text, add_special_tokens=False).ids
                 out.append(array("I", ids).tobytes())

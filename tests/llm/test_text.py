@@ -7,14 +7,16 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from larder.llm import edit_fingerprints, packing, quality, warc
+from larder.llm import edit_fingerprints, packing, quality, tokens, warc
 from larder.llm.boosted_trees import fit_boosted_trees
 from larder.llm.language_id import document_languages, identify_languages
+from larder.llm.shared import BATCH_BYTES, Staging
 from larder.llm.tokens import encoder, tokenizer_dir
 from larder.llm.word_bpe import encode_texts
 
@@ -32,6 +34,25 @@ def test_cached_words_encode_like_whole_texts(texts):
         assert ids == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_many_texts_do_not_fill_the_cache(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_ENTRIES", 100)
+    cached = tokens.WordCachedEncoder(vocabulary("byte_bpe_50k.json"))
+    made_up = [" ".join(f"w{i}x{j}" for j in range(20)) for i in range(60)]
+    assert cached.encode(made_up) == [encoder(vocabulary("byte_bpe_50k.json")).encode([text])[0] for text in made_up]
+    assert len(cached.cache) <= 120
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+    before = spark.conf.get(BATCH_BYTES)
+    long_texts = spark.range(0, 3000, 1, 1).select(F.expr("repeat('made up ', 1000)").alias("text"))
+    found = [row["size"] for row in Staging(spark, "batches").write("sizes", long_texts.mapInArrow(sizes, "size long")).collect()]
+    assert sum(found) >= 24_000_000 and max(found) < 9_000_000
+    assert spark.conf.get(BATCH_BYTES) == before
+
+
 def test_word_bpe_equals_the_tokenizers_library(docs, texts):
     path = vocabulary("word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
