@@ -105,11 +105,10 @@ def count_phrases(frequent: np.ndarray, settled: np.ndarray, count_words: bool):
 
     def run(batches):
         for batch in batches:
-            column = batch.column("words")
-            for start, end in blocks(column.to_pylist(), 8 * CHUNK_WORDS):
-                texts = column.slice(start, end - start).to_pylist()
-                words = np.frombuffer(b"".join(texts), np.uint64)
-                bounds = np.cumsum([len(text) // 8 for text in texts])
+            texts = batch.column("words").to_pylist()
+            for start, end in blocks(texts, 8 * CHUNK_WORDS):
+                words = np.frombuffer(b"".join(texts[start:end]), np.uint64)
+                bounds = np.cumsum([len(text) // 8 for text in texts[start:end]])
                 for size, phrases, places, times in counts(words):
                     rows = np.searchsorted(bounds, places, side="right") + start
                     yield pa.RecordBatch.from_arrays(

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 #: ASCII white space and NUL separate words; NUL also separates texts.
 SEPARATES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from larder.llm.collocations import mine_collocations
+from larder.llm.collocations import hash_texts, mine_collocations
+from larder.llm.hashing import powers
 
 
 def expected(rows, threshold, most):
@@ -54,5 +57,15 @@ def test_phrases_equal_full_counts(spark, threshold, most, shards):
     assert sorted(map(tuple, found.collect())) == expected(rows, threshold, most)
 
 
+def test_hashing_texts_takes_little_memory():
+    made_up = pa.record_batch({"text": ["made up words " * 150] * 2000, "lang": ["en"] * 2000, "lang_key": [1] * 2000})
+    powers.cache_clear()
+    tracemalloc.start()
+    assert sum(batch.num_rows for batch in hash_texts(iter([made_up]))) == 2000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40_000_000
+
+
 def test_no_documents(spark):
     assert mine_collocations(spark.createDataFrame([], "text string, lang string")).collect() == []
